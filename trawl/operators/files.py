@@ -40,8 +40,8 @@ def normalize_listing(listing: DataFrame, path_col: str = "path") -> DataFrame:
 def ancestors(path: Column) -> Column:
     """All proper ancestor folders of an absolute path: '/a/b/c' gives ['/a', '/a/b']."""
     parts = F.split(path, "/", -1)
-    return F.transform(F.sequence(F.lit(2), F.greatest(F.size(parts) - 1, F.lit(1))),
-                       lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    ends = F.filter(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: i >= 2)
+    return F.transform(ends, lambda i: F.array_join(F.slice(parts, 1, i), "/"))
 
 
 def directory_sizes(listing: DataFrame, snapshot: str = "snapshot_time") -> DataFrame:
