@@ -15,12 +15,11 @@ def ipv4_number(ip: Column | str) -> Column:
     Each octet must be 1-3 decimal digits with a value of at most 255.
     """
     c = F.col(ip) if isinstance(ip, str) else ip
-    octets = [F.regexp_extract(c, _DOTTED_QUAD, i).cast("long") for i in range(1, 5)]
+    parts = F.split(c, "\\.", 4)
+    octets = [F.get(parts, i).cast("long") for i in range(4)]
     valid = c.rlike(_DOTTED_QUAD)
-    for o in octets:
-        valid = valid & (o <= F.lit(255))
     number = octets[0] * F.lit(1 << 24) + octets[1] * F.lit(1 << 16) + octets[2] * F.lit(1 << 8) + octets[3]
-    return F.when(valid, number)
+    return F.when(valid, F.when(F.greatest(*octets) <= F.lit(255), number))
 
 
 def ipv4_block(number: Column) -> Column:

@@ -42,11 +42,13 @@ MAX_BROADCAST_RANGE_ROWS = 2_000_000
 def distinct_lines(access_log: DataFrame, **derived: Column) -> DataFrame:
     """One row per line_id, keeping only the columns a job needs.
 
-    Redelivered lines repeat with identical values, so duplicates are removed
-    on the id alone; projecting first keeps the shuffle narrow.
+    Redelivered lines repeat with identical values, so a plain ``distinct``
+    over the id and values derived from the line removes exactly the copies.
+    It plans as a hash aggregate with a map-side pre-dedup (no sort), and
+    projecting first keeps the shuffle narrow.
     """
     cols = [F.col("line_id")] + [c.alias(name) for name, c in derived.items()]
-    return access_log.select(*cols).dropDuplicates(["line_id"])
+    return access_log.select(*cols).distinct()
 
 
 def ip_field(line: Column | str = "line", trim: bool = False) -> Column:
