@@ -70,3 +70,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, not yet existing path under the checkpoint folder for one job output."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/out/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(*modules) -> None:
+    """Send this package's Python code along with the tasks that run it.
+
+    Functions run by executors (``mapInPandas`` bodies, data sources, RDD
+    lambdas) are then pickled by value, so executors need no installed copy
+    of the package.  Extra ``modules`` are shipped the same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["trawl"])
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

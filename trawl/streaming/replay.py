@@ -140,11 +140,9 @@ class ReplayLogSource(DataSource):
 
 def register(spark: SparkSession) -> None:
     """Register the source; its classes travel by value, so workers need no installed package."""
-    import sys
+    from trawl.session import ship_code
 
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_code()
     spark.dataSource.register(ReplayLogSource)
 
 
