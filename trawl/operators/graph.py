@@ -3,8 +3,11 @@
 Iterative jobs are driver loops over DataFrames.  Each round's result is
 checkpointed to the session's checkpoint folder, which cuts the lineage (the
 plan does not grow with the number of rounds) and lets a lost executor's work
-be re-read instead of recomputed from the first round.  Only scalars reach the
-driver.
+be re-read instead of recomputed from the first round.  The link tables that
+every round joins against are hash-partitioned on the join key and persisted:
+a persisted table keeps its partitioning, so each round shuffles only the
+(much smaller) rank vector, and a lost block is rebuilt from the short scan
+lineage.  Only scalars reach the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,13 @@ from trawl.session import checkpoint_dir
 log = logging.getLogger(__name__)
 
 
+def _pinned(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition on ``key`` and persist (memory, spilling to disk); materialised now."""
+    pinned = df.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
+
+
 def distinct_edges(*edge_sets: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Union of edge sets without repeated edges."""
     edges = edge_sets[0].select(src, dst)
@@ -61,15 +72,17 @@ def link_pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     per-round join needs no further shuffle of the links.
     """
     checkpoint_dir(edges.sparkSession)
-    links = (_weighted_links(distinct_edges(edges, src=src, dst=dst), src, dst)
-             .repartition(src).checkpoint(eager=True))
+    links = _pinned(_weighted_links(distinct_edges(edges, src=src, dst=dst), src, dst), src)
     ranks = links.select(F.col(src).alias("id")).distinct().withColumn("rank", F.lit(1.0))
-    for _ in range(iterations):
-        received = (links.join(ranks, links[src] == ranks["id"])
-                    .groupBy(F.col(dst).alias("id"))
-                    .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        ranks = received.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"))
-        ranks = ranks.checkpoint(eager=True)
+    try:
+        for _ in range(iterations):
+            received = (links.join(ranks, links[src] == ranks["id"])
+                        .groupBy(F.col(dst).alias("id"))
+                        .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
+            ranks = received.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"))
+            ranks = ranks.checkpoint(eager=True)
+    finally:
+        links.unpersist()
     return ranks
 
 
@@ -103,9 +116,9 @@ class MatrixRanker:
         checkpoint_dir(self.edges.sparkSession)
         self.n = self.nodes.count()
         weights = transition_weights(self.edges, max(self.n, 1), self.damping)
-        self.links = (weights.select("src", "dst", (F.lit(self.damping) / F.col("_deg")).alias("_w"))
-                      .repartition("src").checkpoint(eager=True))
-        self.sources = self.edges.select(F.col("src").alias("node_id")).distinct()
+        self.links = _pinned(weights.select("src", "dst", (F.lit(self.damping) / F.col("_deg")).alias("_w")), "src")
+        # Partitioned on src already, so this distinct needs no shuffle.
+        self.sources = self.links.select(F.col("src").alias("node_id")).distinct()
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One product ``r -> r'`` for a vector of ``(node_id, rank)`` over all nodes."""
@@ -126,6 +139,9 @@ class MatrixRanker:
             ranks = self.step(ranks).checkpoint(eager=True)
         return ranks
 
+    def close(self) -> None:
+        self.links.unpersist()
+
 
 @dataclass
 class Closure:
@@ -144,7 +160,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     checkpoint_dir(edges.sparkSession)
     base = distinct_edges(edges, src=src, dst=dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     base = base.checkpoint(eager=True)
-    step = base.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    step = _pinned(base.select(F.col("src").alias("_via"), F.col("dst").alias("_to")), "_via")
     closure, frontier, rounds = base, base, 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
@@ -155,6 +171,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
             break
         closure = closure.unionByName(new).checkpoint(eager=True)
         frontier = new
+    step.unpersist()
     count = closure.count()
     log.info("transitive closure: %d pairs after %d rounds", count, rounds)
     return Closure(closure, count, rounds)

@@ -59,13 +59,16 @@ def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_vector_step(spark: SparkSession, folder: str) -> DataFrame:
     """The starting rank vector multiplied once by the damped transition matrix."""
     ranker, vector = _ranker(spark, folder)
-    return ranker.step(vector.select("node_id", "rank")).select("node_id", F.col("rank").alias("value"))
+    step = ranker.step(vector.select("node_id", "rank")).checkpoint(eager=True)
+    ranker.close()
+    return step.select("node_id", F.col("rank").alias("value"))
 
 
 def matrix_pagerank(spark: SparkSession, folder: str, iterations: int = ITERATIONS) -> DataFrame:
     """Ten damped matrix-vector steps from the given vector, then shares of the total."""
     ranker, vector = _ranker(spark, folder)
     ranks = ranker.run(vector.select("node_id", "rank"), iterations)
+    ranker.close()
     return ranking.share_of_total(ranks, "rank").select("node_id", "share", "share6")
 
 
