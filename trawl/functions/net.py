@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated decimal octets of one to three digits, nothing before or after.
-_DOTTED_QUAD = "^([0-9]{1,3})\\.([0-9]{1,3})\\.([0-9]{1,3})\\.([0-9]{1,3})\\z"
+# One octet: one to three ASCII digits with a value of at most 255 (leading zeros allowed).
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# Exactly four octets separated by dots, nothing before or after.
+DOTTED_QUAD = f"^{_OCTET}\\.{_OCTET}\\.{_OCTET}\\.{_OCTET}\\z"
 
 
 def ipv4_number(ip: Column | str) -> Column:
     """The 32-bit number of a dotted-quad IPv4 address, or null when the text is not one.
 
-    Each octet must be 1-3 decimal digits with a value of at most 255.
+    Validity is one anchored regex and the number one fold over the octets.
+    The expression stays small on purpose: the optimizer copies it into
+    inferred join filters, and a large generated method would not be
+    JIT-compiled.
     """
     c = F.col(ip) if isinstance(ip, str) else ip
-    parts = F.split(c, "\\.", 4)
-    octets = [F.get(parts, i).cast("long") for i in range(4)]
-    valid = c.rlike(_DOTTED_QUAD)
-    number = octets[0] * F.lit(1 << 24) + octets[1] * F.lit(1 << 16) + octets[2] * F.lit(1 << 8) + octets[3]
-    return F.when(valid, F.when(F.greatest(*octets) <= F.lit(255), number))
+    number = F.aggregate(F.split(c, "\\.", 4), F.lit(0).cast("long"),
+                         lambda acc, octet: acc * F.lit(256) + octet.cast("long"))
+    return F.when(c.rlike(DOTTED_QUAD), number)
 
 
 def ipv4_block(number: Column) -> Column:

@@ -21,6 +21,7 @@ def top_k(df: DataFrame, order: list[Column], k: int = 10, rank_col: str = "rank
     merge of k rows per partition, never a full sort.
     """
     top = df.orderBy(*order).limit(k)
+    # The window runs over the k kept rows only.
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w))
 
@@ -53,10 +54,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    positioned = (tagged.join(F.broadcast(offsets), "_part")
+    # One small row per partition: its row count and first row id.
+    sizes = sorted((r["_part"], r["_n"], r["_first"]) for r in
+                   tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")).collect())
+    offsets, running = [], 0
+    for part, n, first in sizes:
+        offsets.append((part, first, running))
+        running += n
+    offsets_df = df.sparkSession.createDataFrame(offsets, "_part int, _first long, _offset long")
+    positioned = (tagged.join(F.broadcast(offsets_df), "_part")
                   .withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long")))
     if restart_on:
         starts = positioned.groupBy(*restart_on).agg(F.min(name).alias("_start"))
@@ -86,11 +92,13 @@ def key_length_bucket(key: Column, low: int = 1, high: int = 5) -> Column:
 def share_of_total(df: DataFrame, value: str, scale: int = 6, share_col: str = "share") -> DataFrame:
     """Divide each value by the column total; also a half-even rounded copy.
 
-    The total is a one-row aggregate joined back by broadcast, so no window
-    over all rows forces the data into one partition.  A zero total gives nulls.
+    The total is a one-row aggregate fetched as a scalar, so no window over
+    all rows forces the data into one partition.  A zero total gives nulls.
     """
-    total = df.agg(F.sum(value).cast("double").alias("_total"))
-    out = df.crossJoin(F.broadcast(total)).withColumn(
-        share_col, F.try_divide(F.col(value).cast("double"), F.col("_total")))
-    out = out.withColumn(share_col, F.when(F.col("_total") != 0, F.col(share_col)))
-    return out.withColumn(f"{share_col}{scale}", F.bround(F.col(share_col), scale)).drop("_total")
+    total = df.agg(F.sum(value).cast("double")).first()[0]
+    if not total:
+        share = F.lit(None).cast("double")
+    else:
+        share = F.col(value).cast("double") / F.lit(float(total))
+    out = df.withColumn(share_col, share)
+    return out.withColumn(f"{share_col}{scale}", F.bround(F.col(share_col), scale))
