@@ -6,7 +6,7 @@ code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters removed by "trim": every code point from U+0000 to U+0020, the
@@ -65,26 +65,40 @@ def utf16_length(s: Column | str) -> Column:
 
 
 SEPARATOR = "\u0001"
+MATCH_MARK = "\u0000\u0001"
 
 
-def regexp_groups(s: Column | str, pattern: str, n_groups: int) -> tuple[Column, list[Column]]:
-    """Match ``pattern`` once and return (matched, [group 1 .. group n]).
+def with_regexp_groups(df: DataFrame, source: str, pattern: str, names: list[str],
+                       matched_name: str = "matched") -> DataFrame:
+    """Add ``matched`` and one column per group of ``pattern`` matched against ``source``.
 
-    The groups come from a single ``regexp_replace`` that rewrites the match to
-    its groups joined by U+0001, instead of running the regex once per group.
-    When a group itself holds U+0001 (junk lines do), the row falls back to one
-    ``regexp_extract`` per group, so the result is always exact.  Groups are
-    null when the text does not match.
+    A single ``regexp_replace`` rewrites a matching text to a marker followed
+    by its groups joined by U+0001, so one regex pass yields both the match
+    flag and every group, instead of one pass per group.  A text that does
+    not match comes back unchanged, without the marker.  Rare texts that
+    already start with the marker are settled by ``rlike``, and texts whose
+    groups hold U+0001 fall back to one ``regexp_extract`` per group, so the
+    result is always exact.  Groups are null when the text does not match.
+
+    The rewrite is kept in its own column so the optimizer cannot inline it
+    into every group expression.
     """
-    c = _col(s)
-    matched = c.rlike(pattern)
-    whole = pattern + "(?s:.*)"
-    joined = F.regexp_replace(c, whole, SEPARATOR.join(f"${i}" for i in range(1, n_groups + 1)))
-    parts = F.split(joined, SEPARATOR, -1)
-    clean = F.size(parts) == F.lit(n_groups)
+    n = len(names)
+    c = F.col(source)
+    joined = F.regexp_replace(c, pattern + "(?s:.*)", MATCH_MARK + SEPARATOR.join(f"${i}" for i in range(1, n + 1)))
+    staged = df.withColumn("_rx", joined)
+    rewritten = F.col("_rx").startswith(MATCH_MARK)
+    staged = staged.select(
+        "*",
+        F.when(~rewritten, F.lit(False)).when(~c.startswith(MATCH_MARK), F.lit(True))
+        .otherwise(c.rlike(pattern)).alias("_rx_ok"),
+        F.when(rewritten, F.split(F.substring(F.col("_rx"), len(MATCH_MARK) + 1, 1 << 30), SEPARATOR, -1))
+        .alias("_rx_parts"),
+    )
+    clean = F.col("_rx_ok") & (F.size("_rx_parts") == F.lit(n))
     groups = [
-        F.when(matched & clean, F.get(parts, i - 1))
-        .when(matched, F.regexp_extract(c, pattern, i))
-        for i in range(1, n_groups + 1)
+        F.when(clean, F.get(F.col("_rx_parts"), i)).when(F.col("_rx_ok"), F.regexp_extract(c, pattern, i + 1)).alias(name)
+        for i, name in enumerate(names)
     ]
-    return matched, groups
+    keep = [x for x in df.columns]
+    return staged.select(*keep, F.col("_rx_ok").alias(matched_name), *groups)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawl.functions.net import ipv4_block, ipv4_number
-from trawl.functions.text import first_field, regexp_groups, trim_control
+from trawl.functions.text import first_field, trim_control, with_regexp_groups
 
 # Apache combined log format: host, identity, user, [time zone], "request",
 # status, bytes, "referer", "agent", then anything.  Character classes are ASCII.
@@ -69,28 +69,19 @@ def parse_combined_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     (bigint; 0 when the field is not all digits, such as '-'), referer, agent.
     Unmatched lines get nulls.
     """
-    matched, g = regexp_groups(F.col(line_col), COMBINED_LOG_PATTERN, 9)
-    bytes_ = F.when(matched, F.when(g[6].rlike("^[0-9]+\\z"), g[6].try_cast("long")).otherwise(F.lit(0)))
-    return lines.select(
-        "*",
-        matched.alias("matched"),
-        g[0].alias("ip"),
-        g[1].alias("ident"),
-        g[2].alias("user"),
-        g[3].alias("time"),
-        g[4].alias("request"),
-        g[5].cast("int").alias("status"),
-        bytes_.cast("long").alias("bytes"),
-        g[7].alias("referer"),
-        g[8].alias("agent"),
-    )
+    names = ["ip", "ident", "user", "time", "request", "_status", "_bytes", "referer", "agent"]
+    parsed = with_regexp_groups(lines, line_col, COMBINED_LOG_PATTERN, names)
+    raw_bytes = F.col("_bytes")
+    bytes_ = F.when(F.col("matched"), F.when(raw_bytes.rlike("^[0-9]+\\z"), raw_bytes.try_cast("long"))
+                    .otherwise(F.lit(0)))
+    return parsed.select(
+        *lines.columns, "matched", "ip", "ident", "user", "time", "request",
+        F.col("_status").cast("int").alias("status"), bytes_.cast("long").alias("bytes"), "referer", "agent")
 
 
 def parse_extended_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split lines into the fifteen text fields of the extended layout; nulls when unmatched."""
-    matched, g = regexp_groups(F.col(line_col), EXTENDED_LOG_PATTERN, 15)
-    return lines.select("*", matched.alias("matched"),
-                        *[c.alias(name) for c, name in zip(g, EXTENDED_LOG_FIELDS)])
+    return with_regexp_groups(lines, line_col, EXTENDED_LOG_PATTERN, EXTENDED_LOG_FIELDS)
 
 
 def range_index(ranges: DataFrame) -> DataFrame:
