@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trawl.operators.weblog import parse_combined_log
 from trawl.sources.fs import path_exists
@@ -22,7 +23,7 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """
     lines = raw.dropDuplicates(["line_id"])
     if path_exists(spark, target):
-        seen = spark.read.parquet(target).select("line_id")
+        seen = spark.read.schema(INGESTED_SCHEMA).parquet(target).select("line_id")
         lines = lines.join(seen, "line_id", "left_anti")
     parsed = parse_combined_log(lines)
     out = parsed.select(
@@ -34,6 +35,12 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     return read_ingested(spark, target)
 
 
+INGESTED_SCHEMA = T.StructType.fromDDL(
+    "line_id bigint, log_file string, received timestamp, matched boolean, ip string, ident string, "
+    "user string, time string, request string, status int, bytes bigint, referer string, agent string, "
+    "raw_line string, table string")
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """Both ingested tables, read back with the parsed-line columns."""
-    return spark.read.parquet(target).select(*INGESTED_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(target).select(*INGESTED_COLUMNS)

@@ -54,7 +54,7 @@ def _drain(query) -> None:
 def _result(spark: SparkSession, sink: str, columns: list[str], types: str) -> DataFrame:
     if not path_exists(spark, sink):
         return spark.createDataFrame([], f"batch_id bigint, {types}")
-    return J.read_batches(spark, sink, columns)
+    return J.read_batches(spark, sink, types)
 
 
 def _chatter_words(batch: DataFrame) -> DataFrame:
@@ -136,8 +136,8 @@ def stream_word_count_restart(spark: SparkSession, folder: str, batches: int = 4
 
 def custom_source_word_count(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Single-space word counts per batch of the replayable line source over ``text_lines``."""
-    bounds = table(spark, folder, "text_lines").agg(F.min("line_id"), F.max("line_id")).first()
-    span = 0 if bounds[0] is None else bounds[1] + 1
+    bounds = table(spark, folder, "text_lines").agg(F.max("line_id")).first()
+    span = 0 if bounds[0] is None else bounds[0] + 1
     base = scratch_path(spark, "custom_source_word_count")
     stream = _line_stream(spark, folder, max(1, math.ceil(span / max(1, batches))),
                           f"{base}/checkpoint/replay-position.json")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trawl.functions.text import first_field, single_space_tokens
 
@@ -72,6 +73,12 @@ def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
     return writer.start()
 
 
-def read_batches(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
-    """The output table of a per-batch job: ``batch_id`` first, then the job's columns."""
-    return spark.read.parquet(sink).select(F.col("batch_id").cast("long"), *columns)
+def read_batches(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
+    """The output table of a per-batch job, ``batch_id`` first, then the columns of ``ddl``.
+
+    The schema is declared, so a run whose batches produced no rows reads back
+    as an empty table.
+    """
+    schema = T.StructType.fromDDL(f"{ddl}, batch_id bigint")
+    cols = [f.name for f in schema.fields if f.name != "batch_id"]
+    return spark.read.schema(schema).parquet(sink).select("batch_id", *cols)

@@ -149,7 +149,7 @@ def register(spark: SparkSession) -> None:
 def end_offsets(table: DataFrame, key_cols: list[str], offset_col: str) -> dict[str, int]:
     """Next offset to be written, per sequence: one small distributed aggregate."""
     rows = table.groupBy(*key_cols).agg((F.max(offset_col) + 1).alias("_end")).collect()
-    return {json.dumps([r[c] for c in key_cols]): int(r["_end"]) for r in rows}
+    return {json.dumps([r[c] for c in key_cols]): int(r["_end"]) for r in rows if r["_end"] is not None}
 
 
 def replay_stream(spark: SparkSession, path: str, table: DataFrame, key_cols: list[str],
