@@ -124,14 +124,14 @@ class MatrixRanker:
         """One product ``r -> r'`` for a vector of ``(node_id, rank)`` over all nodes."""
         if self.n == 0:
             return ranks
-        # Rank held by nodes with out-edges: a scalar, spread evenly over all n nodes.
-        held = ranks.join(self.sources, "node_id", "left_semi").agg(F.sum("rank")).first()[0] or 0.0
-        teleport = held * (1.0 - self.damping) / self.n
+        # Rank held by nodes with out-edges, spread evenly over all n nodes (a scalar subquery).
+        held = ranks.join(self.sources, "node_id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        teleport = held * F.lit((1.0 - self.damping) / self.n)
         received = (self.links.join(ranks, self.links["src"] == ranks["node_id"])
                     .groupBy(F.col("dst").alias("node_id"))
                     .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
         return (self.nodes.select("node_id").join(received, "node_id", "left")
-                .select("node_id", (F.lit(teleport) + F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
+                .select("node_id", (teleport + F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
 
     def run(self, ranks: DataFrame, iterations: int) -> DataFrame:
         for _ in range(iterations):

@@ -92,13 +92,10 @@ def key_length_bucket(key: Column, low: int = 1, high: int = 5) -> Column:
 def share_of_total(df: DataFrame, value: str, scale: int = 6, share_col: str = "share") -> DataFrame:
     """Divide each value by the column total; also a half-even rounded copy.
 
-    The total is a one-row aggregate fetched as a scalar, so no window over
-    all rows forces the data into one partition.  A zero total gives nulls.
+    The total is a scalar subquery (a one-row aggregate computed once and
+    handed to every task), so no window over all rows forces the data into
+    one partition.  A zero total gives nulls.
     """
-    total = df.agg(F.sum(value).cast("double")).first()[0]
-    if not total:
-        share = F.lit(None).cast("double")
-    else:
-        share = F.col(value).cast("double") / F.lit(float(total))
-    out = df.withColumn(share_col, share)
+    total = df.agg(F.sum(value).cast("double")).scalar()
+    out = df.withColumn(share_col, F.when(total != F.lit(0.0), F.col(value).cast("double") / total))
     return out.withColumn(f"{share_col}{scale}", F.bround(F.col(share_col), scale))

@@ -33,14 +33,14 @@ def heavy_hitters(rows: DataFrame, key: str, id_col: str, support: float = 0.01)
     exact count reaches three quarters of the support, the middle of the
     accepted band.
     """
-    stats = rows.agg(F.count(F.lit(1)).alias("raw"),
-                     F.approx_count_distinct(id_col, DEFAULT_RSD).alias("ids")).first()
+    raw_rows = rows.agg(F.count(F.lit(1))).scalar()
+    ids = rows.agg(F.approx_count_distinct(id_col, DEFAULT_RSD)).scalar()
     raw = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_raw"))
-    candidates = raw.where(F.col("_raw") >= F.lit(stats["raw"] * support / 4)).select(key)
+    candidates = raw.where(F.col("_raw") >= raw_rows * F.lit(support / 4)).select(key)
     exact = (rows.join(F.broadcast(candidates), key, "left_semi")
              .dropDuplicates([id_col])
              .groupBy(key).agg(F.count(F.lit(1)).alias("estimate")))
-    return (exact.where(F.col("estimate") >= F.lit(stats["ids"] * 0.75 * support))
+    return (exact.where(F.col("estimate") >= ids * F.lit(0.75 * support))
             .select(key, F.col("estimate").cast("double").alias("estimate")))
 
 
