@@ -189,3 +189,48 @@ def test_path_helpers(spark):
     assert (rows[1].path, rows[1].parent, rows[1].name) == ("/top", "/", "top")
     anc = df.select(FS.ancestors(FS.strip_scheme(F.col("path"))).alias("a")).collect()
     assert anc[0].a == ["/a", "/a/b c"] and anc[1].a == []
+
+
+def test_read_delimited_short_records(spark):
+    from pyspark.sql import types as Ty
+
+    from trawl.sources.text import read_delimited
+    schema = Ty.StructType([Ty.StructField("a", Ty.LongType()), Ty.StructField("b", Ty.StringType()),
+                            Ty.StructField("c", Ty.DoubleType())])
+    df = spark.createDataFrame([("1\tx\t2.5",), ("2\ty",), ("z\t\t",)], "line string")
+    rows = read_delimited(df, schema).collect()
+    assert [tuple(r) for r in rows] == [(1, "x", 2.5), (2, "y", None), (None, "", None)]
+    with pytest.raises(Exception):
+        read_delimited(df, schema, strict=True).collect()
+
+
+def test_read_tagged_uses_parent_folder(spark, tmp_path):
+    from trawl.sources.text import read_tagged
+    for folder in ("ranks", "matrix"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part-0").write_text(f"{folder}-line\n")
+    got = {(r.tag, r.line) for r in read_tagged(spark, str(tmp_path)).collect()}
+    assert got == {("ranks", "ranks-line"), ("matrix", "matrix-line")}
+
+
+def test_batch_word_count_restarts_each_batch(spark):
+    from trawl.streaming.jobs import batch_word_count
+    first = {r.word: r.n for r in batch_word_count(spark.createDataFrame([("a b a",)], "line string")).collect()}
+    second = {r.word: r.n for r in batch_word_count(spark.createDataFrame([("a c",)], "line string")).collect()}
+    assert first == {"a": 2, "b": 1} and second == {"a": 1, "c": 1}
+
+
+def test_extended_log_needs_tail(spark):
+    line = '1.2.3.4 - - [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 10 "ref" "A B C" tail'
+    no_tail = '1.2.3.4 - - [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 10 "ref" "A B C"'
+    df = spark.createDataFrame([(1, line), (2, no_tail)], "line_id long, line string")
+    rows = {r.line_id: r for r in W.parse_extended_log(df).collect()}
+    assert rows[1].matched and rows[1].agent_first == "A" and rows[1].agent_last == "C" and rows[1].tail == "tail"
+    assert not rows[2].matched and rows[2].ip is None
+
+
+def test_regex_groups_with_separator_inside(spark):
+    # Made-up log line whose request text holds the U+0001 separator used internally.
+    line = '1.2.3.4 - bob [10/Oct/2000:13:55:36 -0700] "GET /a\u0001b HTTP/1.0" 200 10 "r" "ua"'
+    row = W.parse_combined_log(spark.createDataFrame([(line,)], "line string")).first()
+    assert row.matched and row.request == "GET /a\u0001b HTTP/1.0" and row.bytes == 10

@@ -84,8 +84,10 @@ def extend_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transitive_closure(spark: SparkSession, folder: str) -> DataFrame:
-    """All pairs joined by a directed path; the pair count is logged."""
-    return G.transitive_closure(table(spark, folder, "tree_edges")).pairs
+    """All pairs joined by a directed path; the number of pairs found is reported."""
+    result = G.transitive_closure(table(spark, folder, "tree_edges"))
+    print(f"transitive closure: {result.count} pairs after {result.rounds} rounds")
+    return result.pairs
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -41,12 +41,14 @@ def read_delimited(df: DataFrame, schema: T.StructType, pattern: str = "\t",
     """
     parts = F.split(F.col(line_col), pattern, -1)
     n = len(schema.fields)
-    cols = [F.get(parts, i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    cols = [F.get(parts, i).try_cast(f.dataType) for i, f in enumerate(schema.fields)]
     if strict:
-        df = df.withColumn("_n", F.size(parts))
-        df = df.withColumn("_n", F.when(F.col("_n") >= n, F.col("_n"))
-                           .otherwise(F.raise_error(F.lit(f"record has fewer than {n} fields"))))
-    return df.select(*[c for c in df.columns if c not in (line_col, "_n")], *cols)
+        # The check sits in every field, so pruning columns cannot skip it.
+        short = F.size(parts) < F.lit(n)
+        cols = [F.when(short, F.raise_error(F.lit(f"record has fewer than {n} fields"))).otherwise(c)
+                .cast(f.dataType) for c, f in zip(cols, schema.fields)]
+    return df.select(*[c for c in df.columns if c != line_col],
+                     *[c.alias(f.name) for c, f in zip(cols, schema.fields)])
 
 
 def write_key_values(df: DataFrame, key: str, value: str, path: str, mode: str = "errorifexists") -> None:
