@@ -41,3 +41,7 @@ def test_dedup_and_counts_use_hash_aggregation(spark, sf001):
     plan = _plan(weblog.hits_per_ip(spark, sf001))
     assert "SortAggregate" not in plan
     assert "partial_count" in plan
+
+
+def test_preview_limits_lines_before_the_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in _plan(text.preview_documents(spark, sf001))

@@ -25,8 +25,20 @@ log = logging.getLogger(__name__)
 
 
 def _pinned(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition on ``key`` and persist (memory, spilling to disk); materialised now."""
-    pinned = df.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist (memory, spilling to disk) a table joined on ``key`` every round; materialised now.
+
+    When no single key holds more than a partition's fair share of rows, the
+    table is hash-partitioned on ``key`` first, so later joins on ``key`` do
+    not shuffle it again.  With a hot key it is left unpartitioned: each
+    round then shuffles it, and adaptive execution can split the hot key's
+    partition across tasks.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.max("_n").alias("hot"), F.sum("_n").alias("total")).first()
+    balanced = stats["hot"] is None or stats["hot"] * parts <= 2 * stats["total"]
+    pinned = (df.repartition(key) if balanced else df).persist(StorageLevel.MEMORY_AND_DISK)
     pinned.count()
     return pinned
 

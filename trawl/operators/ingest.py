@@ -21,7 +21,8 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     either table are skipped, which makes reruns and retried runs add nothing.
     Quarantined rows keep the raw line for inspection.
     """
-    lines = raw.dropDuplicates(["line_id"])
+    # Redelivered lines are identical copies: a hash-based distinct removes them.
+    lines = raw.select("line_id", "log_file", "received", "line").distinct()
     if path_exists(spark, target):
         seen = spark.read.schema(INGESTED_SCHEMA).parquet(target).select("line_id")
         lines = lines.join(seen, "line_id", "left_anti")

@@ -60,13 +60,18 @@ def preview(lines: DataFrame, doc_col: str, order_col: str, limit: int = 2000,
     """Leading lines of each document while the text kept so far is under ``limit``.
 
     Each kept line is followed by a newline; lengths are UTF-16 code units.
-    A running sum over the document's lines marks the kept ones, so only they
-    are gathered into the preview, never the whole document.
+    Every line adds at least one character, so at most ``limit`` lines can be
+    kept: the first ``limit`` lines of each document are cut out first (a
+    rank filter that Spark limits per task before the shuffle), and only
+    they go through the running sum.  A huge document therefore costs no more
+    than ``limit`` rows in any task.
     """
-    w = (Window.partitionBy(doc_col).orderBy(order_col)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    sized = lines.select(doc_col, order_col, line_col,
-                         F.coalesce(F.sum(utf16_length(F.col(line_col)) + 1).over(w), F.lit(0)).alias("_before"))
+    first = Window.partitionBy(doc_col).orderBy(order_col)
+    head = (lines.select(doc_col, order_col, line_col, F.row_number().over(first).alias("_rn"))
+            .where(F.col("_rn") <= limit))
+    w = first.rowsBetween(Window.unboundedPreceding, -1)
+    sized = head.select(doc_col, order_col, line_col,
+                        F.coalesce(F.sum(utf16_length(F.col(line_col)) + 1).over(w), F.lit(0)).alias("_before"))
     kept = sized.where(F.col("_before") < limit)
     gathered = kept.groupBy(doc_col).agg(
         F.sort_array(F.collect_list(F.struct(order_col, line_col))).alias("_lines"))
