@@ -234,3 +234,10 @@ def test_regex_groups_with_separator_inside(spark):
     line = '1.2.3.4 - bob [10/Oct/2000:13:55:36 -0700] "GET /a\u0001b HTTP/1.0" 200 10 "r" "ua"'
     row = W.parse_combined_log(spark.createDataFrame([(line,)], "line string")).first()
     assert row.matched and row.request == "GET /a\u0001b HTTP/1.0" and row.bytes == 10
+
+
+@pytest.mark.parametrize("text,lines,kept,length", [("x", 3000, 1000, 2000), ("", 3000, 2000, 2000), ("", 1500, 1500, 1500)])
+def test_preview_long_documents(spark, text, lines, kept, length):
+    df = spark.range(1, lines + 1).select(F.lit("d").alias("doc"), F.col("id").alias("n"), F.lit(text).alias("line"))
+    row = T.preview(df, "doc", "n", 2000).first()
+    assert (row.n_lines, len(row.preview)) == (kept, length)
