@@ -36,10 +36,10 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     return read_ingested(spark, target)
 
 
-INGESTED_SCHEMA = T.StructType.fromDDL(
-    "line_id bigint, log_file string, received timestamp, matched boolean, ip string, ident string, "
-    "user string, time string, request string, status int, bytes bigint, referer string, agent string, "
-    "raw_line string, table string")
+_TYPES = {"line_id": T.LongType(), "received": T.TimestampType(), "matched": T.BooleanType(),
+          "status": T.IntegerType(), "bytes": T.LongType()}
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField(c, _TYPES.get(c, T.StringType())) for c in INGESTED_COLUMNS + ["raw_line", "table"]])
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
