@@ -241,3 +241,29 @@ def test_preview_long_documents(spark, text, lines, kept, length):
     df = spark.range(1, lines + 1).select(F.lit("d").alias("doc"), F.col("id").alias("n"), F.lit(text).alias("line"))
     row = T.preview(df, "doc", "n", 2000).first()
     assert (row.n_lines, len(row.preview)) == (kept, length)
+
+
+def test_path_readers(spark, tmp_path):
+    from trawl.operators.learning import read_labeled_points
+    from trawl.sources.text import preview_text, read_delimited
+    from pyspark.sql import types as Ty
+    (tmp_path / "pts").mkdir()
+    (tmp_path / "pts" / "a.txt").write_text("1 0.5 2\n-1 ? 1\n-1.0 3 4 extra\n")
+    got = sorted((r.y, r.x) for r in read_labeled_points(spark, str(tmp_path / "pts"), dims=2).collect())
+    assert got == [(-1.0, [3.0, 4.0]), (1.0, [0.5, 2.0])]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "d.csv").write_text("1,2,3.5\n4\t5\t6\n")
+    schema = Ty.StructType([Ty.StructField(n, Ty.DoubleType()) for n in "abc"])
+    rows = sorted(tuple(r) for r in read_delimited((spark, str(tmp_path / "csv")), schema, "[\t,]").collect())
+    assert rows == [(1.0, 2.0, 3.5), (4.0, 5.0, 6.0)]
+    (tmp_path / "docs").mkdir()
+    (tmp_path / "docs" / "t.txt").write_text("\n".join("y" * 1500 for _ in range(3)) + "\n")
+    row = preview_text(spark, str(tmp_path / "docs")).first()
+    assert row.n_lines == 2 and len(row.preview) == 3002
+
+
+def test_matrix_vector_product(spark):
+    from trawl.operators.graph import matrix_vector_product
+    m = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0)], "src long, dst long, weight double")
+    v = spark.createDataFrame([(1, 2.0), (2, 4.0)], "id long, value double")
+    assert {r.id: r.value for r in matrix_vector_product(m, v).collect()} == {2: 1.0, 3: 5.0}

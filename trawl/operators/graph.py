@@ -98,6 +98,14 @@ def link_pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     return ranks
 
 
+def matrix_vector_product(matrix: DataFrame, vector: DataFrame) -> DataFrame:
+    """``out[j] = sum over i of M[i, j] * v[i]`` for a sparse matrix ``(src, dst, weight)`` and
+    a vector ``(id, value)``; rows of ``j`` that receive nothing are absent."""
+    return (matrix.join(vector, matrix["src"] == vector["id"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("value")))
+
+
 def transition_weights(edges: DataFrame, n: int, damping: float = 0.85) -> DataFrame:
     """Sparse damped transition matrix: one row per distinct edge with its cell value.
 

@@ -39,6 +39,13 @@ def parse_points(lines: DataFrame, dims: int = 10, line_col: str = "line", keep:
     )
 
 
+def read_labeled_points(spark, paths: str | list[str], dims: int = 10) -> DataFrame:
+    """``(y, x)`` of the valid labelled points in text files, one point per line."""
+    from trawl.sources.text import read_lines
+
+    return parse_points(read_lines(spark, paths), dims, keep=[]).where("valid").select("y", "x")
+
+
 def _dot(x: Column, w: list[float]) -> Column:
     total = None
     for i, wi in enumerate(w):

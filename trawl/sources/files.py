@@ -134,13 +134,16 @@ def _read_files(max_bytes: int | None):
     return read
 
 
-def read_whole_files(spark: SparkSession, inventory: DataFrame, max_bytes: int | None = None,
+def read_whole_files(spark: SparkSession, inventory: DataFrame | str, max_bytes: int | None = None,
                      parallelism: int | None = None) -> DataFrame:
-    """``(path, length, content)`` of every file of an inventory, whole or its first ``max_bytes``.
+    """``(path, length, content)`` of every file of an inventory (or below a root path),
+    whole or its first ``max_bytes``.
 
     Starting from the listing keeps empty files and names beginning with '_'
     or '.', which file-format scans skip.
     """
+    if isinstance(inventory, str):
+        inventory = list_tree(spark, inventory)
     ship_code()
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     files = inventory.where(~F.col("is_dir")).select("path").repartition(parallelism)

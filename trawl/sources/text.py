@@ -32,13 +32,17 @@ def split_fields(line: Column, pattern: str, n: int) -> list[Column]:
     return [F.get(parts, i) for i in range(n)]
 
 
-def read_delimited(df: DataFrame, schema: T.StructType, pattern: str = "\t",
+def read_delimited(df: DataFrame | tuple, schema: T.StructType, pattern: str = "\t",
                    line_col: str = "line", strict: bool = False) -> DataFrame:
     """Apply a positional schema to delimited lines.
 
-    Fields are cast with ``try_cast``; a short line gives null fields, or an
-    error with ``strict=True``.
+    ``df`` is a DataFrame of lines or a ``(spark, paths)`` pair to read text
+    files from.  ``pattern`` is a regex: a tab, a tab or comma, or runs of
+    whitespace.  Fields are cast with ``try_cast``; a short line gives null
+    fields, or an error with ``strict=True``.
     """
+    if isinstance(df, tuple):
+        df = read_lines(*df).select(line_col if line_col == "line" else F.col("line").alias(line_col))
     parts = F.split(F.col(line_col), pattern, -1)
     n = len(schema.fields)
     cols = [F.get(parts, i).try_cast(f.dataType) for i, f in enumerate(schema.fields)]
@@ -72,3 +76,18 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col:
     else:
         (out.write.mode(mode).option("encoding", charset).option("quote", "")
          .option("escape", "").option("header", "false").csv(path))
+
+
+def preview_text(spark: SparkSession, paths: str | list[str], limit: int = 2000) -> DataFrame:
+    """``(path, preview, n_lines)``: the leading lines of each text file while under ``limit`` characters.
+
+    Each file is read whole (files are the unit here), split into numbered
+    lines, and previewed like documents of a line table.
+    """
+    from trawl.operators.text import preview
+
+    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), "value")
+    body = F.regexp_replace("value", "\n\\z", "")
+    lines = files.select("path", F.posexplode(F.split(body, "\n", -1)).alias("n", "line"))
+    return preview(lines, "path", "n", limit)
