@@ -30,6 +30,7 @@ def test_tokenizers(spark, line, ws, single):
 
 
 def test_first_field_and_trim(spark):
+    # Made-up access-line fragments.
     rows = [(" 1.2.3.4 x",), ("host",), ("\t9.9.9.9 y",), ("",)]
     df = W.extract_ip(spark.createDataFrame(rows, "line string"))
     trimmed = W.extract_ip(spark.createDataFrame(rows, "line string"), trim=True)
@@ -38,6 +39,7 @@ def test_first_field_and_trim(spark):
 
 
 def test_locate_ranges_and_invalid_addresses(spark):
+    # Made-up ranges and addresses, including malformed ones.
     ranges = spark.createDataFrame(
         [(16909056, 16909311, "C1", "X", "P", "c", "h"),   # 1.2.3.0 - 1.2.3.255
          (167772160, 167837695, None, "Y", "Q", "d", "h")],  # 10.0.0.0 - 10.0.255.255
@@ -54,6 +56,7 @@ def test_locate_ranges_and_invalid_addresses(spark):
 
 
 def test_log_rollup_null_key(spark):
+    # Made-up access lines: one user twice, one anonymous line, one junk line, one '-' byte count.
     lines = [
         (1, '1.1.1.1 - bob [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 100 "r" "ua"'),
         (2, '1.1.1.1 - bob [10/Oct/2000:13:55:37 -0700] "GET /a HTTP/1.0" 200 50 "r" "ua" tail'),
@@ -221,6 +224,7 @@ def test_batch_word_count_restarts_each_batch(spark):
 
 
 def test_extended_log_needs_tail(spark):
+    # Made-up access lines with and without a tail after the agent.
     line = '1.2.3.4 - - [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 10 "ref" "A B C" tail'
     no_tail = '1.2.3.4 - - [10/Oct/2000:13:55:36 -0700] "GET /a HTTP/1.0" 200 10 "ref" "A B C"'
     df = spark.createDataFrame([(1, line), (2, no_tail)], "line_id long, line string")

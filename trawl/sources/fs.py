@@ -16,9 +16,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
