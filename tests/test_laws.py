@@ -113,3 +113,34 @@ def test_line_source_word_count(spark, sf001):
     assert got.batch_id.nunique() == 3
     truth = text.word_count_single_space(spark, sf001).toPandas().set_index("word").n.sort_index()
     pd.testing.assert_series_equal(_per_word(got), truth, check_names=False)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from trawl.plans import graph, measures
+    jobs = [weblog.hits_per_ip, weblog.top_ips_per_file, text.word_count_by_folder, measures.grouped_average,
+            graph.extend_paths]
+    before = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert before == after
+
+
+def test_closure_is_idempotent_and_contains_edges(spark, sf001):
+    from trawl.operators.graph import transitive_closure
+    from trawl.tables import table
+    edges = table(spark, sf001, "tree_edges")
+    first = transitive_closure(edges)
+    again = transitive_closure(first.pairs)
+    assert again.count == first.count
+    assert edges.select("src", "dst").subtract(first.pairs).count() == 0
+
+
+def test_matrix_shares_sum_to_one(spark, sf001):
+    from trawl.plans import graph
+    shares = graph.matrix_pagerank(spark, sf001).toPandas()
+    assert shares.share.sum() == pytest.approx(1.0)
+    assert (shares.share > 0).all()
