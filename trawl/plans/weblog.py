@@ -363,3 +363,27 @@ p AS (SELECT line_id,
   FROM lines)
 SELECT line_id, matched,
 """ + ",\n".join(f'  CASE WHEN matched THEN g."{c}" END AS "{c}"' for c in W.EXTENDED_LOG_FIELDS) + "\nFROM p"
+
+
+# ---------------------------------------------------------------- per-file and per-status summaries
+
+def visitors_per_log_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views and unique trimmed visitors of each log file (one host and day)."""
+    lines = W.distinct_lines(_log(spark, folder), log_file=F.col("log_file"), ip=W.ip_field("line", trim=True))
+    return lines.groupBy("log_file").agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("ip").alias("uv"))
+
+
+def hits_per_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per HTTP status of the lines that parse as combined log format."""
+    lines = W.distinct_lines(_log(spark, folder), line=F.col("line"))
+    parsed = W.parse_combined_log(lines).where("matched")
+    return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").cast("long").alias("bytes"))
+
+
+VISITORS_PER_LOG_FILE_SQL = _LINES + """,
+f AS (SELECT l.log_file, t.ip FROM lines l JOIN trim_ip t USING (line_id))
+SELECT log_file, CAST(count(*) AS BIGINT) AS pv, CAST(count(DISTINCT ip) AS BIGINT) AS uv FROM f GROUP BY log_file"""
+HITS_PER_STATUS_SQL = _LINES + _PARSED + """
+SELECT TRY_CAST(g.status AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS n,
+  CAST(sum(CASE WHEN regexp_full_match(g.bytes, '[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) ELSE 0 END) AS BIGINT) AS bytes
+FROM parsed WHERE matched GROUP BY 1"""
