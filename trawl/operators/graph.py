@@ -167,33 +167,55 @@ class Closure:
     pairs: DataFrame
     count: int
     rounds: int
+    table: str
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None) -> Closure:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None,
+                       table_name: str | None = None) -> Closure:
     """All pairs joined by a path of one or more edges, by semi-naive iteration.
 
-    Each round extends only the pairs found in the previous round by one edge
-    and keeps those not already known, until a round finds nothing new.  The
-    closure and the frontier are checkpointed every round.
+    Known pairs live in a table bucketed on ``(src, dst)``; each round extends
+    only the pairs found in the previous round by one edge, removes those
+    already known with a bucket-aligned anti join (the known pairs are never
+    shuffled again), and appends the rest.  Iteration stops when a round finds
+    nothing new.  The edges are persisted partitioned on their source, and
+    each round's new pairs are checkpointed.
     """
-    checkpoint_dir(edges.sparkSession)
+    import uuid
+
+    from trawl.session import scratch_path
+
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = table_name or f"closure_{uuid.uuid4().hex[:10]}"
+    location = scratch_path(spark, name)
+
+    def append(pairs: DataFrame, mode: str) -> None:
+        (pairs.write.mode(mode).format("parquet").bucketBy(buckets, "src", "dst")
+         .option("path", location).saveAsTable(name))
+
     base = distinct_edges(edges, src=src, dst=dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    base = base.checkpoint(eager=True)
-    step = _pinned(base.select(F.col("src").alias("_via"), F.col("dst").alias("_to")), "_via")
-    closure, frontier, rounds = base, base, 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        extended = (frontier.join(step, frontier["dst"] == step["_via"])
-                    .select(frontier["src"], step["_to"].alias("dst")).distinct())
-        new = extended.join(closure, ["src", "dst"], "left_anti").checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        closure = closure.unionByName(new).checkpoint(eager=True)
-        frontier = new
-    step.unpersist()
-    count = closure.count()
+    append(base, "errorifexists")
+    known = spark.table(name)
+    step = _pinned(known.select(F.col("src").alias("_via"), F.col("dst").alias("_to")), "_via")
+    frontier, rounds = known, 0
+    try:
+        while max_rounds is None or rounds < max_rounds:
+            rounds += 1
+            extended = (frontier.join(step, frontier["dst"] == step["_via"])
+                        .select(frontier["src"], step["_to"].alias("dst")).distinct())
+            new = extended.join(spark.table(name), ["src", "dst"], "left_anti").checkpoint(eager=True)
+            if new.isEmpty():
+                break
+            append(new, "append")
+            frontier = new
+    finally:
+        step.unpersist()
+    pairs = spark.table(name)
+    count = pairs.count()
     log.info("transitive closure: %d pairs after %d rounds", count, rounds)
-    return Closure(closure, count, rounds)
+    return Closure(pairs, count, rounds, name)
 
 
 def extend_paths(edges: DataFrame) -> DataFrame:
