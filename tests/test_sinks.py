@@ -113,3 +113,27 @@ def test_copy_dataset_flattens(spark):
     assert all(not os.path.isdir(os.path.join(dst, f)) for f in os.listdir(dst))
     FSRC.copy_dataset(spark, src, dst, "text", "ignore")
     assert spark.read.text(dst).count() == 3
+
+
+def test_cell_merge_rewrites_only_touched_buckets(spark, odd):
+    store = cells.load_scores(spark, odd)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {store.name}").where("col_name = 'Location'").first()[1]
+    root = location.replace("file:", "")
+
+    def listing():
+        out = {}
+        for bucket in sorted(os.listdir(root)):
+            if bucket.startswith("bucket="):
+                out[bucket] = sorted(os.listdir(os.path.join(root, bucket)))
+        return out
+
+    before = listing()
+    one = spark.createDataFrame([("stu-new-row", "grade", "", 10**13, 10**9, "7", "put")],
+                                "row_key string, family string, qualifier string, version long, "
+                                "mutation_id long, value string, op string")
+    store.apply(one)
+    after = listing()
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    got = store.get_rows(["stu-new-row", "no-such-row"]).collect()
+    assert [(r.row_key, r.value) for r in got] == [("stu-new-row", "7")]
