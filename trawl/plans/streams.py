@@ -58,7 +58,8 @@ def _result(spark: SparkSession, sink: str, columns: list[str], types: str) -> D
 
 
 def _chatter_words(batch: DataFrame) -> DataFrame:
-    return J.batch_word_count(J.decode_messages(batch, ["chatter"]))
+    # The replay source delivers each offset once, so batches need no dedup shuffle.
+    return J.batch_word_count(J.decode_messages(batch, ["chatter"], dedup=False))
 
 
 def _per_batch_messages(spark: SparkSession, folder: str, label: str, transform, columns: list[str],
@@ -79,15 +80,15 @@ def stream_word_count(spark: SparkSession, folder: str,
 def stream_event_count(spark: SparkSession, folder: str,
                        max_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Messages per non-empty micro-batch, all topics."""
-    return _per_batch_messages(spark, folder, "stream_event_count", J.batch_event_count, ["n"],
-                               "n bigint", max_per_trigger)
+    return _per_batch_messages(spark, folder, "stream_event_count",
+                               lambda b: J.batch_event_count(b, dedup=False), ["n"], "n bigint", max_per_trigger)
 
 
 def stream_hits_per_ip(spark: SparkSession, folder: str,
                        max_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Requests per client address per micro-batch of the weblog topic."""
     return _per_batch_messages(spark, folder, "stream_hits_per_ip",
-                               lambda b: J.batch_hits_per_ip(J.decode_messages(b, ["weblog"])),
+                               lambda b: J.batch_hits_per_ip(J.decode_messages(b, ["weblog"], dedup=False)),
                                ["ip", "pv"], "ip string, pv bigint", max_per_trigger)
 
 

@@ -19,13 +19,18 @@ from trawl.functions.text import first_field, single_space_tokens
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def decode_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
-    """Distinct messages of the given topics with the value decoded as UTF-8 ``line``; the key is dropped."""
+def decode_messages(messages: DataFrame, topics: list[str] | None = None, dedup: bool = True) -> DataFrame:
+    """Messages of the given topics with the value decoded as UTF-8 ``line``; the key is dropped.
+
+    With ``dedup`` a message redelivered under the same (topic, partition,
+    offset) is kept once; a source that already delivers each offset once
+    can skip that shuffle.
+    """
     df = messages
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
-    return (df.select(*MESSAGE_KEY, F.decode(F.col("value"), "UTF-8").alias("line"))
-            .dropDuplicates(MESSAGE_KEY))
+    df = df.select(*MESSAGE_KEY, F.decode(F.col("value"), "UTF-8").alias("line"))
+    return df.dropDuplicates(MESSAGE_KEY) if dedup else df
 
 
 def batch_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -34,10 +39,10 @@ def batch_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def batch_event_count(messages: DataFrame) -> DataFrame:
+def batch_event_count(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """One row with the number of distinct messages of a non-empty batch."""
-    return (messages.dropDuplicates(MESSAGE_KEY).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 0))
+    distinct = messages.dropDuplicates(MESSAGE_KEY) if dedup else messages
+    return distinct.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
 
 
 def batch_hits_per_ip(lines: DataFrame, line_col: str = "line") -> DataFrame:

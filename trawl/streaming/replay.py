@@ -7,6 +7,7 @@ the same offset always lands in the batch that owns that offset and is never
 read by a later batch.  Ranges are read on executors, one task per sequence,
 with Arrow; a failed read is retried with backoff, and since a range always
 yields the same records, a retried or replayed batch sees the same data.
+Records repeating an offset are delivered once.
 
 The end offsets of the sequences are computed by a Spark aggregate before the
 stream starts and handed to the source.  The source remembers how far it has
@@ -53,6 +54,7 @@ class ReplayLogReader(DataSourceStreamReader):
         self.max_per_trigger = int(options.get("max_offsets_per_trigger", "0"))
         self.state_path = options.get("state_path")
         self.retries = int(options.get("read_retries", "5"))
+        self.unique_offsets = options.get("unique_offsets", "true").lower() == "true"
         self.position = self._load_position()
 
     # -- offsets are {"<json key>": next offset to read}
@@ -117,6 +119,13 @@ class ReplayLogReader(DataSourceStreamReader):
                     raise
                 time.sleep(delay)
                 delay *= 2
+        if self.unique_offsets and table.num_rows:
+            # Redelivered copies share their offset and always fall in the same range, so keeping
+            # the first row per offset removes them without a shuffle.
+            import numpy as np
+
+            _, first = np.unique(table.column(self.offset_col).to_numpy(), return_index=True)
+            table = table.take(np.sort(first))
         yield from table.to_batches()
 
     def commit(self, end: dict) -> None:
