@@ -2,46 +2,67 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trawl.operators.weblog import parse_combined_log
-from trawl.sources.fs import path_exists
 
 INGESTED_COLUMNS = ["line_id", "log_file", "received", "matched", "ip", "ident", "user", "time",
                     "request", "status", "bytes", "referer", "agent"]
 
+_TYPES = {"line_id": T.LongType(), "received": T.TimestampType(), "matched": T.BooleanType(),
+          "status": T.IntegerType(), "bytes": T.LongType()}
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField(c, _TYPES.get(c, T.StringType())) for c in INGESTED_COLUMNS + ["raw_line", "table"]])
 
-def ingest_lines(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Parse new distinct lines and append them to ``<target>/table=parsed|quarantine``.
+# Buckets of the ingested table; fixed for the life of a table, as its files depend on it.
+DEFAULT_BUCKETS = 64
 
-    Both tables are written by one job (partitioned on the table name), so the
-    deduplicating shuffle and the parse run once.  Line ids already present in
-    either table are skipped, which makes reruns and retried runs add nothing.
-    Quarantined rows keep the raw line for inspection.
+
+def ingested_table(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> str:
+    """Register (or find) the ingested table stored at ``target`` and return its name.
+
+    The table is partitioned into ``parsed`` and ``quarantine`` and bucketed
+    on ``line_id``, so joins on the id with new lines never reshuffle it.
     """
-    # Redelivered lines are identical copies: a hash-based distinct removes them.
+    name = "ingested_" + hashlib.sha1(target.encode("utf-8")).hexdigest()[:12]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INGESTED_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`table`) "
+              f"CLUSTERED BY (line_id) INTO {buckets} BUCKETS LOCATION '{target}'")
+    return name
+
+
+def ingest_lines(spark: SparkSession, raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Parse new distinct lines and append them to the table at ``target``.
+
+    Redelivered copies are dropped by a distinct that pre-deduplicates in
+    each task, so even a very repeated line costs one row per task.  The new
+    lines are then hash-partitioned on ``line_id`` to meet the table's
+    buckets: the anti join that drops ids stored by earlier runs reads the
+    stored ids bucket by bucket and never shuffles them.  Reruns and retried
+    runs therefore add nothing.  Parsed and quarantined lines are written by
+    one job; quarantined rows keep the raw line for inspection.
+    """
+    name = ingested_table(spark, target, buckets)
+    # Redelivered lines are identical copies, so a plain distinct removes them.
     lines = raw.select("line_id", "log_file", "received", "line").distinct()
-    if path_exists(spark, target):
-        seen = spark.read.schema(INGESTED_SCHEMA).parquet(target).select("line_id")
-        lines = lines.join(seen, "line_id", "left_anti")
-    parsed = parse_combined_log(lines)
+    seen = spark.table(name).select("line_id")
+    fresh = lines.join(seen, "line_id", "left_anti")
+    parsed = parse_combined_log(fresh)
     out = parsed.select(
         *INGESTED_COLUMNS,
         F.when(~F.col("matched"), F.col("line")).alias("raw_line"),
         F.when(F.col("matched"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("table"),
     )
-    out.write.mode("append").partitionBy("table").parquet(target)
-    return read_ingested(spark, target)
-
-
-_TYPES = {"line_id": T.LongType(), "received": T.TimestampType(), "matched": T.BooleanType(),
-          "status": T.IntegerType(), "bytes": T.LongType()}
-INGESTED_SCHEMA = T.StructType(
-    [T.StructField(c, _TYPES.get(c, T.StringType())) for c in INGESTED_COLUMNS + ["raw_line", "table"]])
+    (out.write.mode("append").format("parquet").partitionBy("table").bucketBy(buckets, "line_id")
+     .saveAsTable(name))
+    spark.catalog.refreshTable(name)
+    return read_ingested(spark, target, buckets)
 
 
-def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+def read_ingested(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Both ingested tables, read back with the parsed-line columns."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(target).select(*INGESTED_COLUMNS)
+    return spark.table(ingested_table(spark, target, buckets)).select(*INGESTED_COLUMNS)
