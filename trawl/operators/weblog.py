@@ -116,10 +116,11 @@ def locate_ips(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
 
 
 def valid_location() -> Column:
-    """A location counts when cncode is set and province is set, not blank and not the text 'null'."""
+    """A location counts when cncode is set and province is set, not blank (after trimming code
+    points up to U+0020) and not the text 'null'."""
     province = F.col("province")
     return (F.col("cncode").isNotNull() & province.isNotNull()
-            & (F.length(F.trim(province)) > 0) & (province != F.lit("null")))
+            & (F.length(trim_control(province)) > 0) & (province != F.lit("null")))
 
 
 def filter_located(df: DataFrame) -> DataFrame:

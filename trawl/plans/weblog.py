@@ -62,7 +62,7 @@ num AS (SELECT ip, pv,
 located AS (SELECT num.ip, num.pv, r.cncode, r.country, r.province, r.city, r.hisen
   FROM num LEFT JOIN ip_ranges r ON num.n BETWEEN r.ip_lo AND r.ip_hi),
 valid AS (SELECT * FROM located WHERE cncode IS NOT NULL AND province IS NOT NULL
-  AND length(trim(province)) > 0 AND province <> 'null')
+  AND length(regexp_replace(province, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) > 0 AND province <> 'null')
 """
 
 EXTRACT_IP_SQL = _LINES + "SELECT line_id, ip FROM raw_ip"
