@@ -56,10 +56,15 @@ SELECT regexp_replace(line, '\\r$', '') AS line, CAST(2 * count(*) AS BIGINT) AS
 
 
 def word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Whitespace-token counts, also written as ``word<TAB>n`` part files to a new folder."""
-    counts = T.word_count(_lines(spark, folder))
-    write_key_values(counts, "word", "n", out or scratch_path(spark, "word_count"))
-    return counts
+    """Whitespace-token counts, written as ``word<TAB>n`` part files to a new folder.
+
+    The result is the written output read back (tokens never hold a tab or a
+    line break), so the count is computed once.
+    """
+    target = out or scratch_path(spark, "word_count")
+    write_key_values(T.word_count(_lines(spark, folder)), "word", "n", target)
+    parts = F.split(F.col("line"), "\t", 2)
+    return read_lines(spark, target).select(F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("n"))
 
 
 def word_count_single_space(spark: SparkSession, folder: str) -> DataFrame:
