@@ -45,3 +45,25 @@ def test_dedup_and_counts_use_hash_aggregation(spark, sf001):
 
 def test_preview_limits_lines_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(text.preview_documents(spark, sf001))
+
+
+def test_ingest_rerun_reads_stored_ids_without_a_shuffle(spark, sf001):
+    import tempfile
+
+    from trawl.operators.ingest import ingest_lines, ingested_table
+    from trawl.tables import table
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingested"
+    raw = table(spark, sf001, "access_log")
+    ingest_lines(spark, raw, target)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = spark.table(ingested_table(spark, target)).select("line_id")
+        fresh = raw.select("line_id", "log_file", "received", "line").distinct()
+        plan = _plan(fresh.join(stored, "line_id", "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Two exchanges, both for the new lines (dedup, then alignment to the buckets); none for stored ids.
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange") == 2
