@@ -67,3 +67,20 @@ def test_ingest_rerun_reads_stored_ids_without_a_shuffle(spark, sf001):
     # Two exchanges, both for the new lines (dedup, then alignment to the buckets); none for stored ids.
     assert "Bucketed: true" in plan
     assert plan.count("Exchange") == 2
+
+
+def test_closure_known_pairs_are_not_reshuffled(spark, sf001):
+    from trawl.operators.graph import transitive_closure
+    from trawl.tables import table
+
+    result = transitive_closure(table(spark, sf001, "tree_edges"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = spark.table(result.table)
+        candidates = known.select("src", "dst").distinct()
+        plan = _plan(candidates.join(known, ["src", "dst"], "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
