@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ WINDOW = 32  # steps of truncated backpropagation
 STREAMS = 64
 SAMPLE_DOCUMENTS = 3_000
 FREQUENT_SHARE = 1e-6
-MAX_COUNTED_WORDS = 400_000
+MAX_COUNTED_WORDS = 300_000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -168,6 +169,20 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 SCORED = "struct<n_tokens: long, n_known: long, counts_log: double, model_log: double, rare: array<struct<word: binary, times: int>>>"
+RARE_ARROW = pa.struct([("word", pa.binary()), ("times", pa.int32())])
+SCORED_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts_log", pa.float64()), ("model_log", pa.float64()), ("rare", pa.list_(RARE_ARROW))])
+SLICE_BYTES = 6_000_000  # text held as separate words at once
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of texts into runs of about ``SLICE_BYTES``, or single texts where those are longer."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    start = 0
+    while start < len(texts):
+        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
+        end = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -204,16 +219,24 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
         within = np.where(np.arange(CLASSES) > OWN, -np.log10(masses), 0.0)
         single = np.array([-logs.get(w, 0.0) for w in [END, *own]] + [0.0] * (CLASSES - 1 - len(own)))
         for batch in texts:
-            found = [[*tokens(t or b""), END] for t in batch.cast(pa.binary()).to_pylist()]
-            ids = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in found]
-            natural = score_classes(net, ids)
-            out = []
-            for words, classes, value in zip(found, ids, natural.tolist(), strict=True):
-                values = list(map(logs.get, words))
-                rare = Counter([w for w, v in zip(words, values, strict=True) if v is None]) if None in values else {}
-                n_rare = sum(rare.values())
-                out.append({"n_tokens": len(words), "n_known": len(words) - n_rare, "counts_log": sum(filter(None, values)), "model_log": value / np.log(10) + float((within + single)[classes].sum()), "rare": [{"word": w, "times": n} for w, n in rare.items()]})
-            yield pa.array(out, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts_log", pa.float64()), ("model_log", pa.float64()), ("rare", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))]))
+            parts = [pa.array([], SCORED_ARROW)]
+            for slice_ in slices(batch.cast(pa.binary())):
+                found = [[*tokens(t or b""), END] for t in slice_.to_pylist()]
+                ids = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in found]
+                natural = score_classes(net, ids) / np.log(10) + np.array([(within + single)[c].sum() for c in ids])
+                sums, rare_words, rare_times, bounds, n_known = [], [], [], [0], []
+                for words in found:
+                    values = list(map(logs.get, words))
+                    rare = Counter(w for w, v in zip(words, values, strict=True) if v is None) if None in values else {}
+                    rare_words += rare
+                    rare_times += rare.values()
+                    bounds.append(len(rare_words))
+                    n_known.append(len(words) - values.count(None))
+                    sums.append(sum(filter(None, values)))
+                rare_list = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int32())], fields=list(RARE_ARROW)))
+                columns = [pa.array(list(map(len, found)), pa.int64()), pa.array(n_known, pa.int64()), pa.array(sums, pa.float64()), pa.array(natural, pa.float64()), rare_list]
+                parts.append(pa.StructArray.from_arrays(columns, fields=list(SCORED_ARROW)))
+            yield pa.concat_arrays(parts)
 
     row = F.monotonically_increasing_id().alias("row")
     scored = stored(docs.select(F.col(doc_id).alias("doc_id"), F.arrow_udf(score, SCORED)(F.col(text)).alias("s")).select("doc_id", row, "s.*"), "scored")
