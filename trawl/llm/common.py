@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl.session import scratch_path, ship_code
 
 
+FILTER_BITS = 1 << 24
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared scratch folder and read it back.
 
@@ -39,6 +46,26 @@ def labelled_ids(labels: DataFrame, id_column: str, label_column: str, folds: in
     return rows.where(F.pmod(F.xxhash64("label_id"), F.lit(1_000_003)) < int(share * 1_000_003) + 1)
 
 
+def possibly_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows whose long ``column`` may occur in ``wanted``: all that do, and few others while ``wanted`` has under some million values.
+
+    A bit table of fixed size, 2 MB, is sent to all tasks; no shuffle takes place.
+    """
+    place = lambda: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    bits = F.expr("bit_or(shiftleft(1L, cast(pmod(place, 64) as int)))").alias("bits")
+    found = wanted.select(place().alias("place")).groupBy(F.expr("shiftright(place, 6)").alias("at")).agg(bits).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    def hit(places: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in places:
+            at = np.asarray(batch, np.int64)
+            yield pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1, pa.bool_())
+
+    return rows.where(F.arrow_udf(hit, "boolean")(place()))
+
+
 def documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Read one Parquet table of ``folder``, and let executors run this package's code."""
     ship_code()

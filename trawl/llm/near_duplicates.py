@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.llm.common import documents, stored
+from trawl.llm.common import documents, possibly_in, stored
 from trawl.llm.components import components
 
 WORDS = 5
@@ -136,7 +136,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     popular = shared.groupBy("id").agg(F.sum("n").alias("met"))
     members = stored(shared.join(popular, "id").select("key", "id", "met"), "members")
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text")).join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    # the filter lets nearly only wanted rows through, so that other texts aren't shuffled to find that out
+    texts = possibly_in(docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text")), members, "id").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidates")
     links, apart = None, members.withColumn("group", F.col("id"))
     while True:
@@ -160,9 +161,10 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Keep one row of each class of equal or near-equal texts: the one with the smallest id, whole and unchanged."""
-    kept = near_duplicate_classes(docs, text, doc_id).where("kept").select("digest", F.col("doc_id").alias("_id")).distinct()
-    keyed = docs.withColumn("_digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    return keyed.join(kept, (F.col("_digest") == F.col("digest")) & F.col(doc_id).eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["_digest"]).drop("_digest")
+    key = lambda digest, i: F.concat_ws(":", digest, F.coalesce(i.cast("string"), F.lit("none"))).alias("_row")
+    kept = near_duplicate_classes(docs, text, doc_id).where("kept").select(key(F.col("digest"), F.col("doc_id"))).distinct()
+    keyed = docs.withColumn("_row", key(F.sha2(F.coalesce(F.col(text), F.lit("")), 256), F.col(doc_id).cast("long")))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
