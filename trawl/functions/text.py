@@ -44,7 +44,7 @@ def single_space_tokens(line: Column | str) -> Column:
     text gives one empty token and a text of only spaces gives none.
     """
     c = _col(line)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.rtrim(c)
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -54,7 +54,7 @@ def single_space_tokens(line: Column | str) -> Column:
 
 def parent_folder_name(path: Column | str) -> Column:
     """Name of the folder holding a file: the path segment just before the file name."""
-    return F.element_at(F.split(_col(path), "/", -1), -2)
+    return F.try_element_at(F.split(_col(path), "/", -1), F.lit(-2))
 
 
 def utf16_length(s: Column | str) -> Column:

@@ -18,16 +18,15 @@ _TYPES = {"line_id": T.LongType(), "received": T.TimestampType(), "matched": T.B
 INGESTED_SCHEMA = T.StructType(
     [T.StructField(c, _TYPES.get(c, T.StringType())) for c in INGESTED_COLUMNS + ["raw_line", "table"]])
 
-# Buckets of the ingested table; fixed for the life of a table, as its files depend on it.
-DEFAULT_BUCKETS = 64
 
-
-def ingested_table(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> str:
+def ingested_table(spark: SparkSession, target: str, buckets: int | None = None) -> str:
     """Register (or find) the ingested table stored at ``target`` and return its name.
 
     The table is partitioned into ``parsed`` and ``quarantine`` and bucketed
-    on ``line_id``, so joins on the id with new lines never reshuffle it.
+    on ``line_id``, so joins on the id with new lines never reshuffle it.  A new
+    table gets as many buckets as the session has shuffle partitions.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "ingested_" + hashlib.sha1(target.encode("utf-8")).hexdigest()[:12]
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in INGESTED_SCHEMA.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (`table`) "
@@ -35,20 +34,25 @@ def ingested_table(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCK
     return name
 
 
-def ingest_lines(spark: SparkSession, raw: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """Number of buckets that a table was created with."""
+    rows = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").collect()
+    return int(rows[0]["data_type"])
+
+
+def ingest_lines(spark: SparkSession, raw: DataFrame, target: str, buckets: int | None = None) -> DataFrame:
     """Parse new distinct lines and append them to the table at ``target``.
 
-    Redelivered copies are dropped by a distinct that pre-deduplicates in
-    each task, so even a very repeated line costs one row per task.  The new
-    lines are then hash-partitioned on ``line_id`` to meet the table's
-    buckets: the anti join that drops ids stored by earlier runs reads the
+    Redelivered copies are dropped by id, first within each task, so even a
+    very repeated line costs one row per task.  That hash-partitions the lines on
+    ``line_id``, as the table's buckets are: the anti join that drops ids stored by earlier runs reads the
     stored ids bucket by bucket and never shuffles them.  Reruns and retried
     runs therefore add nothing.  Parsed and quarantined lines are written by
     one job; quarantined rows keep the raw line for inspection.
     """
     name = ingested_table(spark, target, buckets)
-    # Redelivered lines are identical copies, so a plain distinct removes them.
-    lines = raw.select("line_id", "log_file", "received", "line").distinct()
+    buckets = bucket_count(spark, name)
+    lines = raw.select("line_id", "log_file", "received", "line").dropDuplicates(["line_id"])
     seen = spark.table(name).select("line_id")
     fresh = lines.join(seen, "line_id", "left_anti")
     parsed = parse_combined_log(fresh)
@@ -60,9 +64,9 @@ def ingest_lines(spark: SparkSession, raw: DataFrame, target: str, buckets: int
     (out.write.mode("append").format("parquet").partitionBy("table").bucketBy(buckets, "line_id")
      .saveAsTable(name))
     spark.catalog.refreshTable(name)
-    return read_ingested(spark, target, buckets)
+    return read_ingested(spark, target)
 
 
-def read_ingested(spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """Both ingested tables, read back with the parsed-line columns."""
-    return spark.table(ingested_table(spark, target, buckets)).select(*INGESTED_COLUMNS)
+    return spark.table(ingested_table(spark, target)).select(*INGESTED_COLUMNS)

@@ -25,22 +25,21 @@ def approx_distinct(df: DataFrame, col: str, name: str = "estimate", rsd: float
 def heavy_hitters(rows: DataFrame, key: str, id_col: str, support: float = 0.01) -> DataFrame:
     """Keys holding at least ``support`` of the distinct ids, with exact counts.
 
-    Rows may repeat (same id, same key).  Raw per-key counts, merged map-side,
-    give candidates: every key whose raw count reaches a quarter of the support
-    (at most ``4 / support`` keys, a proven bound for the broadcast).  Only the
-    candidates' rows are deduplicated to get exact counts, and the number of
-    distinct ids comes from a HyperLogLog sketch; a key is reported when its
-    exact count reaches three quarters of the support, the middle of the
-    accepted band.
+    Rows may repeat (same id, same key).  The number of distinct ids comes from
+    a HyperLogLog sketch, and a key is reported when its exact count reaches three
+    quarters of the support, the middle of the accepted band.  A raw count is
+    never below the exact one, so raw per-key counts, merged map-side, give the
+    candidates, however often other rows repeat; only the candidates' rows are
+    deduplicated.
     """
-    raw_rows = rows.agg(F.count(F.lit(1))).scalar()
     ids = rows.agg(F.approx_count_distinct(id_col, DEFAULT_RSD)).scalar()
+    least = ids * F.lit(0.75 * support)
     raw = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_raw"))
-    candidates = raw.where(F.col("_raw") >= raw_rows * F.lit(support / 4)).select(key)
-    exact = (rows.join(F.broadcast(candidates), key, "left_semi")
+    candidates = raw.where(F.col("_raw") >= least).select(key)
+    exact = (rows.join(candidates, key, "left_semi")
              .dropDuplicates([id_col])
              .groupBy(key).agg(F.count(F.lit(1)).alias("estimate")))
-    return (exact.where(F.col("estimate") >= ids * F.lit(0.75 * support))
+    return (exact.where(F.col("estimate") >= least)
             .select(key, F.col("estimate").cast("double").alias("estimate")))
 
 

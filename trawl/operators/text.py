@@ -55,11 +55,6 @@ def filter_lines(lines: DataFrame, needle: str, line_col: str = "line") -> DataF
     return lines.where(F.col(line_col).contains(needle))
 
 
-# Lines per document taken with a rank filter; Spark limits them per task
-# before the shuffle up to its default group-limit threshold of 1000.
-PREVIEW_HEAD_LINES = 1000
-
-
 def _kept_lines(lines: DataFrame, doc_col: str, order_col: str, limit: int, line_col: str) -> DataFrame:
     """Lines of ``lines`` whose preceding text in the document is shorter than ``limit``."""
     w = Window.partitionBy(doc_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
@@ -73,23 +68,14 @@ def preview(lines: DataFrame, doc_col: str, order_col: str, limit: int = 2000,
     """Leading lines of each document while the text kept so far is under ``limit``.
 
     Each kept line is followed by a newline; lengths are UTF-16 code units.
-    The first 1000 lines of every document are cut out with a rank filter
-    (limited per task before the shuffle), and the running length is taken
-    over them.  Only a document whose first 1000 lines are all kept without
-    reaching the limit (lines of one or two characters) is read again in
-    full.  A huge document therefore costs a bounded number of rows per task,
-    and the result is exact.
+    Every kept line thus counts at least one, so a document keeps at most
+    ``limit`` lines; a rank filter cuts the others off before the running length is
+    taken, and a huge document costs a bounded number of rows.
     """
-    head_n = PREVIEW_HEAD_LINES
     first = Window.partitionBy(doc_col).orderBy(order_col)
     head = (lines.select(doc_col, order_col, line_col, F.row_number().over(first).alias("_rn"))
-            .where(F.col("_rn") <= head_n).drop("_rn"))
-    totals = head.groupBy(doc_col).agg(F.count(F.lit(1)).alias("_n"),
-                                       F.sum(utf16_length(F.col(line_col)) + 1).alias("_len"))
-    unfinished = totals.where((F.col("_n") == head_n) & (F.col("_len") < limit)).select(doc_col)
-    kept = _kept_lines(head.join(unfinished, doc_col, "left_anti"), doc_col, order_col, limit, line_col)
-    rest = _kept_lines(lines.join(unfinished, doc_col, "left_semi"), doc_col, order_col, limit, line_col)
-    gathered = kept.unionByName(rest).groupBy(doc_col).agg(
+            .where(F.col("_rn") <= limit).drop("_rn"))
+    gathered = _kept_lines(head, doc_col, order_col, limit, line_col).groupBy(doc_col).agg(
         F.sort_array(F.collect_list(F.struct(order_col, line_col))).alias("_lines"))
     text = F.concat_ws("", F.transform("_lines", lambda r: F.concat(r[line_col], F.lit("\n"))))
     return gathered.select(doc_col, text.alias("preview"), F.size("_lines").cast("int").alias("n_lines"))

@@ -35,8 +35,6 @@ EXTENDED_LOG_FIELDS = [
 
 LOCATION_FIELDS = ["cncode", "country", "province", "city", "hisen"]
 
-# Largest range index broadcast to every task; beyond it the lookup shuffles on the block.
-MAX_BROADCAST_RANGE_ROWS = 2_000_000
 
 
 def distinct_lines(access_log: DataFrame, **derived: Column) -> DataFrame:
@@ -94,22 +92,19 @@ def range_index(ranges: DataFrame) -> DataFrame:
     return ranges.select(F.explode(blocks).alias("_block"), "ip_lo", "ip_hi", *LOCATION_FIELDS)
 
 
-def _maybe_broadcast(index: DataFrame) -> DataFrame:
-    n = index.count()
-    return F.broadcast(index) if n <= MAX_BROADCAST_RANGE_ROWS else index
-
-
 def locate_ips(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
                fields: list[str] | None = None) -> DataFrame:
     """Left-join each address to the range holding it and add the location columns.
 
     Addresses that are not dotted-quad IPv4 text, or fall in no range, get
     nulls.  The join key is the /16 block, with the range test as a residual
-    condition, so the plan is a (broadcast) hash join.
+    condition; Spark chooses the kind of join by the size of the ranges.  Addresses
+    without a block get made-up negative ones, so a shuffle spreads them.
     """
     fields = fields or LOCATION_FIELDS
-    index = _maybe_broadcast(range_index(ranges).select("_block", "ip_lo", "ip_hi", *fields))
-    keyed = df.withColumn("_ipnum", ipv4_number(F.col(ip_col))).withColumn("_block", ipv4_block(F.col("_ipnum")))
+    index = range_index(ranges).select("_block", "ip_lo", "ip_hi", *fields)
+    keyed = df.withColumn("_ipnum", ipv4_number(F.col(ip_col))).withColumn(
+        "_block", F.coalesce(ipv4_block(F.col("_ipnum")), -1 - F.pmod(F.xxhash64(ip_col), F.lit(4096))))
     cond = (keyed["_block"] == index["_block"]) & keyed["_ipnum"].between(index["ip_lo"], index["ip_hi"])
     joined = keyed.join(index, cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], *[index[f] for f in fields])

@@ -249,15 +249,15 @@ def province_key_length_buckets(spark: SparkSession, folder: str, out: str | Non
 
 def log_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per (ip, user, request); anonymous and unparsed lines share a null key."""
-    lines = W.distinct_lines(_log(spark, folder), line=F.col("line"))
-    parsed = W.parse_combined_log(lines)
+    parsed = W.parse_combined_log(_log(spark, folder))
     named = F.col("matched") & (F.col("user") != F.lit("-"))
     keyed = parsed.select(
+        "line_id",
         F.when(named, F.col("ip")).alias("ip"),
         F.when(named, F.col("user")).alias("user"),
         F.when(named, F.col("request")).alias("request"),
         F.coalesce(F.col("bytes"), F.lit(0)).alias("b"),
-    )
+    ).distinct()  # redelivered lines; only the parsed fields are shuffled
     return keyed.groupBy("ip", "user", "request").agg(
         F.count(F.lit(1)).alias("n"), F.sum("b").cast("long").alias("bytes"))
 
@@ -375,8 +375,7 @@ def visitors_per_log_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def hits_per_status(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per HTTP status of the lines that parse as combined log format."""
-    lines = W.distinct_lines(_log(spark, folder), line=F.col("line"))
-    parsed = W.parse_combined_log(lines).where("matched")
+    parsed = W.parse_combined_log(_log(spark, folder)).where("matched").select("line_id", "status", "bytes").distinct()
     return parsed.groupBy("status").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").cast("long").alias("bytes"))
 
 

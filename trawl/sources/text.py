@@ -22,7 +22,7 @@ def read_lines(spark: SparkSession, paths: str | list[str], with_path: bool = Fa
 def read_tagged(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines tagged with the name of the folder holding their file."""
     df = spark.read.option("recursiveFileLookup", "true").text(paths)
-    return df.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("tag"),
+    return df.select(F.try_element_at(F.split(F.col("_metadata.file_path"), "/"), F.lit(-2)).alias("tag"),
                      F.col("value").alias("line"))
 
 
