@@ -73,11 +73,11 @@ def test_closure_known_pairs_are_not_reshuffled(spark, sf001):
     from trawl.operators.graph import transitive_closure
     from trawl.tables import table
 
-    result = transitive_closure(table(spark, sf001, "tree_edges"))
+    transitive_closure(table(spark, sf001, "tree_edges"), table_name="closure_pairs")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        known = spark.table(result.table)
+        known = spark.table("closure_pairs")
         candidates = known.select("src", "dst").distinct()
         plan = _plan(candidates.join(known, ["src", "dst"], "left_anti"))
     finally:

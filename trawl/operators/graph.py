@@ -7,7 +7,8 @@ be re-read instead of recomputed from the first round.  The link tables that
 every round joins against are hash-partitioned on the join key and persisted:
 a persisted table keeps its partitioning, so each round shuffles only the
 (much smaller) rank vector, and a lost block is rebuilt from the short scan
-lineage.  Only scalars reach the driver.
+lineage.  The links of a source with very many of them are spread over several
+partitions.  Only scalars reach the driver.
 """
 
 from __future__ import annotations
@@ -24,23 +25,35 @@ from trawl.session import checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def _pinned(df: DataFrame, key: str) -> DataFrame:
-    """Persist (memory, spilling to disk) a table joined on ``key`` every round; materialised now.
+LINKS_PER_PIECE = 1_000_000
 
-    When no single key holds more than a partition's fair share of rows, the
-    table is hash-partitioned on ``key`` first, so later joins on ``key`` do
-    not shuffle it again.  With a hot key it is left unpartitioned: each
-    round then shuffles it, and adaptive execution can split the hot key's
-    partition across tasks.
+
+class StoredLinks:
+    """Weighted links ``(src, dst, _w, _deg)`` kept for many rounds, and their sources.
+
+    The links of a source are split by target into pieces of about ``LINKS_PER_PIECE``.
+    Both tables keep their partitioning, so a round only shuffles ranks.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
-        F.max("_n").alias("hot"), F.sum("_n").alias("total")).first()
-    balanced = stats["hot"] is None or stats["hot"] * parts <= 2 * stats["total"]
-    pinned = (df.repartition(key) if balanced else df).persist(StorageLevel.MEMORY_AND_DISK)
-    pinned.count()
-    return pinned
+
+    def __init__(self, links: DataFrame, src: str = "src", dst: str = "dst"):
+        parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = F.ceil(F.col("_deg") / LINKS_PER_PIECE).cast("int")
+        self.links = (links.select(F.col(src).alias("_src"), F.col(dst).alias("_dst"), "_w", pieces.alias("_pieces"))
+                      .withColumn("_piece", F.pmod(F.xxhash64("_dst"), F.col("_pieces")).cast("int"))
+                      .repartition(parts, "_src", "_piece").persist(StorageLevel.MEMORY_AND_DISK))
+        self.sources = (self.links.groupBy(F.col("_src").alias("id")).agg(F.max("_pieces").alias("_pieces"))
+                        .persist(StorageLevel.MEMORY_AND_DISK))
+
+    def received(self, ranks: DataFrame) -> DataFrame:
+        """``(id, _in)``: what each target gets when every source passes ``rank * _w`` along its links."""
+        piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        spread = ranks.join(self.sources, "id").select(F.col("id").alias("_src"), "rank", piece.alias("_piece"))
+        return (self.links.join(spread, ["_src", "_piece"]).groupBy(F.col("_dst").alias("id"))
+                .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
+
+    def close(self) -> None:
+        self.sources.unpersist()
+        self.links.unpersist()
 
 
 def distinct_edges(*edge_sets: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -70,7 +83,7 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None, src: st
 def _weighted_links(distinct: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct edges with ``_w = 1 / outdeg(src)``; degrees come from a partial-aggregated count."""
     deg = distinct.groupBy(src).agg(F.count(F.lit(1)).alias("_deg"))
-    return distinct.join(deg, src).select(src, dst, (F.lit(1.0) / F.col("_deg")).alias("_w"))
+    return distinct.join(deg, src).select(src, dst, (F.lit(1.0) / F.col("_deg")).alias("_w"), "_deg")
 
 
 def link_pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
@@ -79,22 +92,17 @@ def link_pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
 
     Ranks start at 1.0 for every page with an out-edge.  A page that receives
     nothing in a round drops out, so the result lists pages with in-edges.
-    The weighted links are hash-partitioned on the source and checkpointed
-    once; each round's ranks come out of a group-by on the same key, so the
-    per-round join needs no further shuffle of the links.
+    The weighted links are built and partitioned once; rounds only shuffle ranks.
     """
     checkpoint_dir(edges.sparkSession)
-    links = _pinned(_weighted_links(distinct_edges(edges, src=src, dst=dst), src, dst), src)
-    ranks = links.select(F.col(src).alias("id")).distinct().withColumn("rank", F.lit(1.0))
+    links = StoredLinks(_weighted_links(distinct_edges(edges, src=src, dst=dst), src, dst), src, dst)
+    ranks = links.sources.select("id", F.lit(1.0).alias("rank"))
     try:
         for _ in range(iterations):
-            received = (links.join(ranks, links[src] == ranks["id"])
-                        .groupBy(F.col(dst).alias("id"))
-                        .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-            ranks = received.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")).alias("rank"))
-            ranks = ranks.checkpoint(eager=True)
+            rank = F.lit(1.0 - damping) + F.lit(damping) * F.col("_in")
+            ranks = links.received(ranks).select("id", rank.alias("rank")).checkpoint(eager=True)
     finally:
-        links.unpersist()
+        links.close()
     return ranks
 
 
@@ -136,20 +144,17 @@ class MatrixRanker:
         checkpoint_dir(self.edges.sparkSession)
         self.n = self.nodes.count()
         weights = transition_weights(self.edges, max(self.n, 1), self.damping)
-        self.links = _pinned(weights.select("src", "dst", (F.lit(self.damping) / F.col("_deg")).alias("_w")), "src")
-        # Partitioned on src already, so this distinct needs no shuffle.
-        self.sources = self.links.select(F.col("src").alias("node_id")).distinct()
+        self.links = StoredLinks(weights.select("src", "dst", (F.lit(self.damping) / F.col("_deg")).alias("_w"), "_deg"))
 
     def step(self, ranks: DataFrame) -> DataFrame:
         """One product ``r -> r'`` for a vector of ``(node_id, rank)`` over all nodes."""
         if self.n == 0:
             return ranks
         # Rank held by nodes with out-edges, spread evenly over all n nodes (a scalar subquery).
-        held = ranks.join(self.sources, "node_id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        ranks = ranks.select(F.col("node_id").alias("id"), "rank")
+        held = ranks.join(self.links.sources, "id", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         teleport = held * F.lit((1.0 - self.damping) / self.n)
-        received = (self.links.join(ranks, self.links["src"] == ranks["node_id"])
-                    .groupBy(F.col("dst").alias("node_id"))
-                    .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
+        received = self.links.received(ranks).withColumnRenamed("id", "node_id")
         return (self.nodes.select("node_id").join(received, "node_id", "left")
                 .select("node_id", (teleport + F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
 
@@ -159,7 +164,7 @@ class MatrixRanker:
         return ranks
 
     def close(self) -> None:
-        self.links.unpersist()
+        self.links.close()
 
 
 @dataclass
@@ -167,7 +172,6 @@ class Closure:
     pairs: DataFrame
     count: int
     rounds: int
-    table: str
 
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int | None = None,
@@ -178,8 +182,9 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     only the pairs found in the previous round by one edge, removes those
     already known with a bucket-aligned anti join (the known pairs are never
     shuffled again), and appends the rest.  Iteration stops when a round finds
-    nothing new.  The edges are persisted partitioned on their source, and
-    each round's new pairs are checkpointed.
+    nothing new.  The edges are persisted, and each round's new pairs are
+    checkpointed.  A table named by the caller stays in the catalog; otherwise
+    only its files do, which the returned pairs read.
     """
     import uuid
 
@@ -195,11 +200,11 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
         (pairs.write.mode(mode).format("parquet").bucketBy(buckets, "src", "dst")
          .option("path", location).saveAsTable(name))
 
-    base = distinct_edges(edges, src=src, dst=dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    base = (distinct_edges(edges, src=src, dst=dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     append(base, "errorifexists")
-    known = spark.table(name)
-    step = _pinned(known.select(F.col("src").alias("_via"), F.col("dst").alias("_to")), "_via")
-    frontier, rounds = known, 0
+    step = base.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+    frontier, rounds = base, 0
     try:
         while max_rounds is None or rounds < max_rounds:
             rounds += 1
@@ -211,11 +216,13 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
             append(new, "append")
             frontier = new
     finally:
-        step.unpersist()
-    pairs = spark.table(name)
+        base.unpersist()
+        if table_name is None:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    pairs = spark.read.schema(base.schema).parquet(location)
     count = pairs.count()
     log.info("transitive closure: %d pairs after %d rounds", count, rounds)
-    return Closure(pairs, count, rounds, name)
+    return Closure(pairs, count, rounds)
 
 
 def extend_paths(edges: DataFrame) -> DataFrame:

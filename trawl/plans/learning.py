@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from trawl.operators import learning as L
 from trawl.operators.aggregate import vector_sum as _vector_sum
 from trawl.session import scratch_path
-from trawl.tables import table
+from trawl.tables import append_new, table
 
 DIMS = 10
 ITERATIONS = 10
@@ -26,8 +26,8 @@ def valid_points(spark: SparkSession, folder: str) -> DataFrame:
 def read_labeled_points(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Valid labelled points; malformed lines are written to a quarantine folder."""
     parsed = _parsed(spark, folder)
-    (parsed.where(~F.col("valid")).select("point_id", "line").write.mode("append")
-     .parquet(quarantine or scratch_path(spark, "points_quarantine")))
+    malformed = parsed.where(~F.col("valid")).select("point_id", "line")
+    append_new(malformed, quarantine or scratch_path(spark, "points_quarantine"), "point_id")
     return parsed.where("valid").select("point_id", "y", "x")
 
 

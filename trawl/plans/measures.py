@@ -12,26 +12,24 @@ from pyspark.sql import functions as F
 from trawl.operators.aggregate import grouped_average as _grouped_average
 from trawl.operators.aggregate import split_record
 from trawl.session import scratch_path
-from trawl.tables import table
+from trawl.tables import append_new, table
 
 FIELDS = ["c1", "c2", "c3", "c4", "c5", "c6"]
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records split into the declared six text fields, with the field count and a validity flag."""
+def records(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    """Records split into the declared six text fields, with the field count, a validity flag and ``extra`` columns."""
     df = table(spark, folder, "measure_records")
     fields, n = split_record(F.col("record"), len(FIELDS))
     return df.select("record_id", *[f.alias(name) for f, name in zip(fields, FIELDS)],
-                     n.cast("int").alias("n_fields"), (n >= len(FIELDS)).alias("valid"))
+                     n.cast("int").alias("n_fields"), (n >= len(FIELDS)).alias("valid"), *extra)
 
 
 def read_measure_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """All records as six fields; short records are also written to a quarantine folder."""
-    recs = records(spark, folder)
-    (recs.where(~F.col("valid")).join(table(spark, folder, "measure_records"), "record_id")
-     .select("record_id", "record", "n_fields")
-     .write.mode("append").parquet(quarantine or scratch_path(spark, "measure_quarantine")))
-    return recs
+    short = records(spark, folder, "record").where(~F.col("valid")).select("record_id", "record", "n_fields")
+    append_new(short, quarantine or scratch_path(spark, "measure_quarantine"), "record_id")
+    return records(spark, folder)
 
 
 def grouped_average(spark: SparkSession, folder: str) -> DataFrame:

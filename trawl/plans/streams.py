@@ -1,6 +1,6 @@
 """Stream jobs: per-batch counts over replayed message and line tables.
 
-``kafka_records`` is replayed as a log of topic partitions with dense offsets
+``kafka_records`` is replayed as a log of topic partitions
 and ``text_lines`` as one sequence of lines numbered by ``line_id``.  Each job
 runs a Structured Streaming query with a checkpoint, writes every batch's
 result by batch id, drains the available data and returns the written table.
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from trawl.sources.fs import path_exists
 from trawl.streaming import jobs as J
-from trawl.streaming.replay import replay_stream
+from trawl.streaming.replay import Replay
 from trawl.streaming.sources import socket_lines
 from trawl.session import scratch_path
-from trawl.tables import table, table_path
+from trawl.tables import table
 
 TOPIC_KEY = ["topic", "partition"]
 
-# Offsets per topic partition read by one batch when replaying a stored log.
-MAX_OFFSETS_PER_TRIGGER = 100_000
+# Offsets per sequence in one batch of a replayed log; Spark reads them with many tasks.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
 
 
 def kafka_decode_lines(spark: SparkSession, folder: str, topics: str = "weblog,chatter") -> DataFrame:
@@ -34,14 +34,26 @@ def kafka_decode_lines(spark: SparkSession, folder: str, topics: str = "weblog,c
         "topic", "partition", "offset", "line")
 
 
-def _message_stream(spark: SparkSession, folder: str, max_per_trigger: int, state_path: str) -> DataFrame:
-    return replay_stream(spark, table_path(folder, "kafka_records"), table(spark, folder, "kafka_records"),
-                         TOPIC_KEY, "offset", max_per_trigger, state_path)
+def _messages(spark: SparkSession, folder: str, max_per_trigger: int) -> Replay:
+    log = table(spark, folder, "kafka_records").select(*TOPIC_KEY, "offset", "value")
+    return Replay(log, TOPIC_KEY, "offset", max_per_trigger)
 
 
-def _line_stream(spark: SparkSession, folder: str, max_per_trigger: int, state_path: str) -> DataFrame:
-    lines = table(spark, folder, "text_lines").select("line_id", "line")
-    return replay_stream(spark, table_path(folder, "text_lines"), lines, [], "line_id", max_per_trigger, state_path)
+def _lines(spark: SparkSession, folder: str, max_per_trigger: int) -> Replay:
+    return Replay(table(spark, folder, "text_lines").select("line_id", "line"), [], "line_id", max_per_trigger)
+
+
+def _start(replay: Replay, transform, base: str, **options):
+    """Start a query that writes ``transform`` of every batch's records below ``base``."""
+    return J.run_per_batch(replay.ranges(), lambda ranges: transform(replay.records(ranges)), f"{base}/out",
+                           f"{base}/checkpoint", **options)
+
+
+def _limit_for(log: DataFrame, keys: list[str], offset: str, batches: int) -> int:
+    """Offsets per trigger that give at least ``batches`` batches, within the usual limit."""
+    spans = log.groupBy(*keys).agg((F.max(offset) - F.min(offset) + 1).alias("span"))
+    longest = spans.agg(F.max("span")).first()[0] or 1
+    return min(MAX_OFFSETS_PER_TRIGGER, math.ceil(longest / batches))
 
 
 def _drain(query) -> None:
@@ -51,29 +63,29 @@ def _drain(query) -> None:
         query.stop()
 
 
-def _result(spark: SparkSession, sink: str, columns: list[str], types: str) -> DataFrame:
+def _result(spark: SparkSession, base: str, types: str) -> DataFrame:
+    sink = f"{base}/out"
     if not path_exists(spark, sink):
         return spark.createDataFrame([], f"batch_id bigint, {types}")
     return J.read_batches(spark, sink, types)
 
 
 def _chatter_words(batch: DataFrame) -> DataFrame:
-    # The replay source delivers each offset once, so batches need no dedup shuffle.
+    # A batch of the replayed log holds each record once already.
     return J.batch_word_count(J.decode_messages(batch, ["chatter"], dedup=False))
 
 
-def _per_batch_messages(spark: SparkSession, folder: str, label: str, transform, columns: list[str],
-                        types: str, max_per_trigger: int) -> DataFrame:
+def _per_batch_messages(spark: SparkSession, folder: str, label: str, transform, types: str,
+                        max_per_trigger: int, **options) -> DataFrame:
     base = scratch_path(spark, label)
-    stream = _message_stream(spark, folder, max_per_trigger, f"{base}/checkpoint/replay-position.json")
-    _drain(J.run_per_batch(stream, transform, f"{base}/out", f"{base}/checkpoint"))
-    return _result(spark, f"{base}/out", columns, types)
+    _drain(_start(_messages(spark, folder, max_per_trigger), transform, base, **options))
+    return _result(spark, base, types)
 
 
 def stream_word_count(spark: SparkSession, folder: str,
                       max_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Single-space word counts of the chatter topic, per micro-batch."""
-    return _per_batch_messages(spark, folder, "stream_word_count", _chatter_words, ["word", "n"],
+    return _per_batch_messages(spark, folder, "stream_word_count", _chatter_words,
                                "word string, n bigint", max_per_trigger)
 
 
@@ -81,7 +93,7 @@ def stream_event_count(spark: SparkSession, folder: str,
                        max_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Messages per non-empty micro-batch, all topics."""
     return _per_batch_messages(spark, folder, "stream_event_count",
-                               lambda b: J.batch_event_count(b, dedup=False), ["n"], "n bigint", max_per_trigger)
+                               lambda b: J.batch_event_count(b, dedup=False), "n bigint", max_per_trigger)
 
 
 def stream_hits_per_ip(spark: SparkSession, folder: str,
@@ -89,7 +101,7 @@ def stream_hits_per_ip(spark: SparkSession, folder: str,
     """Requests per client address per micro-batch of the weblog topic."""
     return _per_batch_messages(spark, folder, "stream_hits_per_ip",
                                lambda b: J.batch_hits_per_ip(J.decode_messages(b, ["weblog"], dedup=False)),
-                               ["ip", "pv"], "ip string, pv bigint", max_per_trigger)
+                               "ip string, pv bigint", max_per_trigger)
 
 
 def _top_words(batch: DataFrame, rows: int = 10) -> DataFrame:
@@ -99,51 +111,38 @@ def _top_words(batch: DataFrame, rows: int = 10) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str, rows: int = 10,
                    max_per_trigger: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
     """Print (and keep) the first ``rows`` rows of each batch's chatter word count, most frequent first."""
-    base = scratch_path(spark, "stream_preview")
-    stream = _message_stream(spark, folder, max_per_trigger, f"{base}/checkpoint/replay-position.json")
-    _drain(J.run_per_batch(stream, lambda b: _top_words(b, rows), f"{base}/out", f"{base}/checkpoint",
-                           preview_rows=rows))
-    return _result(spark, f"{base}/out", ["word", "n"], "word string, n bigint")
+    return _per_batch_messages(spark, folder, "stream_preview", lambda b: _top_words(b, rows),
+                               "word string, n bigint", max_per_trigger, preview_rows=rows)
 
 
-def stream_word_count_restart(spark: SparkSession, folder: str, batches: int = 4,
-                              first_run_timeout: float = 120.0) -> DataFrame:
+def stream_word_count_restart(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """The chatter word count run, stopped after its first batch, and resumed from its checkpoint.
 
-    Offsets per batch are sized for about ``batches`` batches.  The second run
-    continues from the checkpoint; a batch interrupted by the stop is replayed
-    with the same offsets and overwrites its own output.
+    There are at least ``batches`` batches.  The second run continues from the
+    checkpoint; a batch interrupted by the stop is replayed with the same
+    offsets and overwrites its own output.
     """
-    msgs = table(spark, folder, "kafka_records")
-    longest = msgs.groupBy(*TOPIC_KEY).agg(F.max("offset").alias("m")).agg(F.max("m")).first()[0]
-    per_trigger = max(1, math.ceil(((longest or 0) + 1) / max(1, batches)))
+    limit = _limit_for(table(spark, folder, "kafka_records"), TOPIC_KEY, "offset", batches)
+    replay = _messages(spark, folder, limit)
     base = scratch_path(spark, "stream_word_count_restart")
-    sink, ckpt = f"{base}/out", f"{base}/checkpoint"
-    state = f"{ckpt}/replay-position.json"
 
-    first = J.run_per_batch(_message_stream(spark, folder, per_trigger, state), _chatter_words, sink, ckpt)
-    deadline = time.monotonic() + first_run_timeout
-    try:
-        while first.isActive and time.monotonic() < deadline:
-            progress = first.lastProgress
-            if progress is not None and progress.get("batchId", -1) >= 0:
-                break
-            time.sleep(0.1)
-    finally:
-        first.stop()
-    _drain(J.run_per_batch(_message_stream(spark, folder, per_trigger, state), _chatter_words, sink, ckpt))
-    return _result(spark, sink, ["word", "n"], "word string, n bigint")
+    first = _start(replay, _chatter_words, base)
+    while first.isActive and first.lastProgress is None:  # reported once a batch is committed
+        time.sleep(0.1)
+    failure = first.exception()
+    first.stop()
+    if failure is not None:
+        raise failure
+    _drain(_start(replay, _chatter_words, base))
+    return _result(spark, base, "word string, n bigint")
 
 
 def custom_source_word_count(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Single-space word counts per batch of the replayable line source over ``text_lines``."""
-    bounds = table(spark, folder, "text_lines").agg(F.max("line_id")).first()
-    span = 0 if bounds[0] is None else bounds[0] + 1
+    limit = _limit_for(table(spark, folder, "text_lines"), [], "line_id", batches)
     base = scratch_path(spark, "custom_source_word_count")
-    stream = _line_stream(spark, folder, max(1, math.ceil(span / max(1, batches))),
-                          f"{base}/checkpoint/replay-position.json")
-    _drain(J.run_per_batch(stream, J.batch_word_count, f"{base}/out", f"{base}/checkpoint"))
-    return _result(spark, f"{base}/out", ["word", "n"], "word string, n bigint")
+    _drain(_start(_lines(spark, folder, limit), J.batch_word_count, base))
+    return _result(spark, base, "word string, n bigint")
 
 
 def socket_word_count(spark: SparkSession, folder: str, host: str | None = None, port: int | None = None,
@@ -158,9 +157,8 @@ def socket_word_count(spark: SparkSession, folder: str, host: str | None = None,
     base = scratch_path(spark, "socket_word_count")
     if host is not None:
         raise ValueError("a live socket query does not finish; use start_socket_word_count")
-    stream = _line_stream(spark, folder, MAX_OFFSETS_PER_TRIGGER, f"{base}/checkpoint/replay-position.json")
-    _drain(J.run_per_batch(stream, J.batch_word_count, f"{base}/out", f"{base}/checkpoint", trigger=interval))
-    return _result(spark, f"{base}/out", ["word", "n"], "word string, n bigint")
+    _drain(_start(_lines(spark, folder, MAX_OFFSETS_PER_TRIGGER), J.batch_word_count, base, trigger=interval))
+    return _result(spark, base, "word string, n bigint")
 
 
 def start_socket_word_count(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,

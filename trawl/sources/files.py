@@ -52,8 +52,15 @@ def _fs(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def _store(folder: str, inner: str) -> str:
+    """What precedes a store's own paths in the URI of ``folder``, such as ``s3://``; empty for local folders."""
+    if "://" not in folder or folder.startswith("file:"):
+        return ""
+    return folder.rstrip("/").removesuffix(inner.rstrip("/"))
+
+
 def _local_details(path: str) -> dict:
-    """Owner, group, permission and access time where the local file system has them."""
+    """Owner, group, permission, access time and block size, which the local file system has."""
     import grp
     import os
     import pwd
@@ -72,7 +79,7 @@ def _local_details(path: str) -> dict:
     except KeyError:
         group = str(st.st_gid)
     return {"atime": pd.Timestamp(st.st_atime_ns // 1000, unit="us"), "owner": owner, "group": group,
-            "permission": stat.filemode(st.st_mode)[1:]}
+            "permission": stat.filemode(st.st_mode)[1:], "block_size": st.st_blksize, "replication": 1}
 
 
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,10 +89,10 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for folder in batch["dir"]:
             fs, p = _fs(folder)
-            local = isinstance(fs, pafs.LocalFileSystem)
+            local, store = isinstance(fs, pafs.LocalFileSystem), _store(folder, p)
             for info in fs.get_file_info(pafs.FileSelector(p, recursive=False)):
                 is_dir = info.type == pafs.FileType.Directory
-                row = {"path": info.path, "parent": p.rstrip("/") or "/", "is_dir": is_dir,
+                row = {"path": store + info.path, "parent": store + (p.rstrip("/") or "/"), "is_dir": is_dir,
                        "length": 0 if is_dir else int(info.size or 0),
                        "mtime": pd.Timestamp(info.mtime_ns // 1000, unit="us") if info.mtime_ns is not None else None,
                        "atime": None, "owner": None, "group": None, "permission": None,
@@ -121,16 +128,22 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True, parallelis
     return out
 
 
+BATCH_BYTES = 32 << 20  # file bodies handed to Spark at once
+
+
 def _read_files(max_bytes: int | None):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for path in batch["path"]:
-                fs, p = _fs(path)
-                with fs.open_input_stream(p) as f:
-                    data = f.read() if max_bytes is None else f.read(max_bytes)
-                rows.append({"path": path, "length": len(data), "content": data})
-            yield pd.DataFrame(rows, columns=["path", "length", "content"])
+        rows, held = [], 0
+        for path in (path for batch in batches for path in batch["path"]):
+            fs, p = _fs(path)
+            with fs.open_input_stream(p) as f:
+                data = f.read() if max_bytes is None else f.read(max_bytes)
+            rows.append((path, len(data), data))
+            held += len(data)
+            if held >= BATCH_BYTES:
+                yield pd.DataFrame(rows, columns=["path", "length", "content"])
+                rows, held = [], 0
+        yield pd.DataFrame(rows, columns=["path", "length", "content"])
     return read
 
 

@@ -1,15 +1,21 @@
 """Line-oriented readers and writers.
 
-Text outputs are plain UTF-8 part files written by Spark's text writer, one
+Text outputs are plain part files written by Spark's text writer, one
 line per row, in the order of the DataFrame's partitions.
 """
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trawl.session import ship_code
+
 
 def read_lines(spark: SparkSession, paths: str | list[str], with_path: bool = False) -> DataFrame:
     """One row per line of a file or of every file below a folder: ``line`` (and ``path``)."""
@@ -67,15 +73,24 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col:
 
     ``overwrite`` replaces the target, ``append`` adds to it (creating it when
     missing), ``errorifexists`` fails on an existing target and ``ignore``
-    leaves it alone.  Charsets other than UTF-8 go through the CSV writer,
-    which honours the ``encoding`` option.
+    leaves it alone.  ``charset`` is any that Python knows; characters it lacks
+    become ``?``, and UTF-16 and UTF-32 are written big-endian without a mark.
     """
-    out = df.select(F.col(line_col).alias("value"))
-    if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
-        out.write.mode(mode).text(path)
-    else:
-        (out.write.mode(mode).option("encoding", charset).option("quote", "")
-         .option("escape", "").option("header", "false").csv(path))
+    codec = codecs.lookup(charset).name
+    codec = {"utf-16": "utf-16-be", "utf-32": "utf-32-be"}.get(codec, codec)
+    out, writer = F.col(line_col), {}
+    if codec != "utf-8":
+        ship_code()
+        out = F.arrow_udf(_encoder(codec), "binary")(out).cast("string")  # the cast keeps the bytes as they are
+        writer = {"lineSep": "\n".encode(codec).decode("ascii")}
+    df.select(out.alias("value")).write.mode(mode).options(**writer).text(path)
+
+
+def _encoder(codec: str):
+    def encode(lines: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in lines:
+            yield pa.array([None if x is None else x.encode(codec, "replace") for x in batch.to_pylist()], pa.binary())
+    return encode
 
 
 def preview_text(spark: SparkSession, paths: str | list[str], limit: int = 2000) -> DataFrame:

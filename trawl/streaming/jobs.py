@@ -22,6 +22,9 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 def decode_messages(messages: DataFrame, topics: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """Messages of the given topics with the value decoded as UTF-8 ``line``; the key is dropped.
 
+    Bytes that are not valid UTF-8 become replacement characters, so one bad
+    message does not stop a stream.
+
     With ``dedup`` a message redelivered under the same (topic, partition,
     offset) is kept once; a source that already delivers each offset once
     can skip that shuffle.
@@ -29,8 +32,8 @@ def decode_messages(messages: DataFrame, topics: list[str] | None = None, dedup:
     df = messages
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
-    df = df.select(*MESSAGE_KEY, F.decode(F.col("value"), "UTF-8").alias("line"))
-    return df.dropDuplicates(MESSAGE_KEY) if dedup else df
+    df = df.select(*MESSAGE_KEY, F.make_valid_utf8(F.col("value").cast("string")).alias("line"))
+    return df.distinct() if dedup else df
 
 
 def batch_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,7 +44,7 @@ def batch_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def batch_event_count(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """One row with the number of distinct messages of a non-empty batch."""
-    distinct = messages.dropDuplicates(MESSAGE_KEY) if dedup else messages
+    distinct = messages.select(*MESSAGE_KEY).distinct() if dedup else messages
     return distinct.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
 
 
@@ -67,10 +70,14 @@ def run_per_batch(stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch)
+        if not preview_rows:
+            write_batch(out, batch_id, sink)
+            return
+        out = out.persist()  # written and printed, computed once
         write_batch(out, batch_id, sink)
-        if preview_rows:
-            print(f"-- batch {batch_id}")
-            out.show(preview_rows, truncate=False)
+        print(f"-- batch {batch_id}")
+        out.show(preview_rows, truncate=False)
+        out.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if trigger:

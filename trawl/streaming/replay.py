@@ -1,185 +1,91 @@
-"""A replayable, partitioned stream source over a table of offset-numbered records.
-
-Records carry a sequence key (for example ``topic`` and ``partition``) and a
-dense per-sequence ``offset``, like messages of a log broker.  Each
-micro-batch reads one offset range per sequence, so a record redelivered with
-the same offset always lands in the batch that owns that offset and is never
-read by a later batch.  Ranges are read on executors, one task per sequence,
-with Arrow; a failed read is retried with backoff, and since a range always
-yields the same records, a retried or replayed batch sees the same data.
-Records repeating an offset are delivered once.
-
-The end offsets of the sequences are computed by a Spark aggregate before the
-stream starts and handed to the source.  The source remembers how far it has
-planned in a small state file, so after a restart from the query checkpoint it
-keeps planning forward from there.
+"""A replayable stream over a stored log of offset-numbered records.
+
+Records carry a sequence key (for example ``topic`` and ``partition``) and an
+``offset`` within that sequence, like messages of a log broker.  The stream
+itself only delivers offset ranges, one per sequence and micro-batch; the batch
+function turns them into a filter on the stored table, so Spark's own reader
+loads the records with as many tasks as they need.  A redelivered record lies in
+the same range as its first copy, and a batch replayed after a restart
+gets the same ranges from the query's checkpoint.
 """
 
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+
+from trawl.session import ship_code
 
 SOURCE_NAME = "replay_log"
 
 
-class RangePartition(InputPartition):
-    def __init__(self, key: list, start: int, end: int):
-        self.key = key
-        self.start = start
-        self.end = end
-
-
-def _filesystem(uri: str):
-    """Arrow file system and path for a local path or a URI (``file:/x`` is read as ``file:///x``)."""
-    import pyarrow.fs as pafs
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return pafs.FileSystem.from_uri(uri)
-
-
-class ReplayLogReader(DataSourceStreamReader):
-    def __init__(self, options: dict, schema_ddl: str):
-        self.path = options["path"]
-        self.key_cols = json.loads(options["key_columns"])
-        self.offset_col = options.get("offset_column", "offset")
-        self.columns = json.loads(options["columns"])
-        self.ends = {k: int(v) for k, v in json.loads(options["end_offsets"]).items()}
-        self.starts = {k: int(v) for k, v in json.loads(options.get("start_offsets", "{}")).items()}
-        self.max_per_trigger = int(options.get("max_offsets_per_trigger", "0"))
-        self.state_path = options.get("state_path")
-        self.retries = int(options.get("read_retries", "5"))
-        self.unique_offsets = options.get("unique_offsets", "true").lower() == "true"
-        self.position = self._load_position()
-
-    # -- offsets are {"<json key>": next offset to read}
-    def _initial(self) -> dict:
-        return {k: self.starts.get(k, 0) for k in self.ends}
-
-    def _load_position(self) -> dict:
-        if not self.state_path:
-            return self._initial()
-        fs, p = _filesystem(self.state_path)
-        try:
-            with fs.open_input_stream(p) as f:
-                saved = json.loads(f.read().decode("utf-8"))
-        except (FileNotFoundError, OSError):
-            return self._initial()
-        pos = self._initial()
-        pos.update({k: max(int(v), pos.get(k, 0)) for k, v in saved.items()})
-        return pos
-
-    def _save_position(self) -> None:
-        if not self.state_path:
-            return
-        fs, p = _filesystem(self.state_path)
-        fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(p) as f:
-            f.write(json.dumps(self.position).encode("utf-8"))
+class OffsetRangeReader(SimpleDataSourceStreamReader):
+    """Cuts each sequence into ranges of at most ``limit`` offsets; positions are ``{sequence: next offset}``."""
+
+    def __init__(self, starts: dict[str, int], ends: dict[str, int], limit: int):
+        self.starts, self.ends, self.limit = starts, ends, limit
 
     def initialOffset(self) -> dict:
-        return self._initial()
-
-    def latestOffset(self) -> dict:
-        nxt = {}
-        for k, end in self.ends.items():
-            cur = self.position.get(k, 0)
-            nxt[k] = min(end, cur + self.max_per_trigger) if self.max_per_trigger > 0 else end
-        self.position = nxt
-        self._save_position()
-        return dict(nxt)
-
-    def partitions(self, start: dict, end: dict):
-        for k, e in end.items():
-            self.position[k] = max(self.position.get(k, 0), int(e))
-        self._save_position()
-        return [RangePartition(json.loads(k), int(start.get(k, 0)), int(e))
-                for k, e in end.items() if int(e) > int(start.get(k, 0))]
-
-    def read(self, partition: RangePartition) -> Iterator:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        cond = (pc.field(self.offset_col) >= partition.start) & (pc.field(self.offset_col) < partition.end)
-        for col, value in zip(self.key_cols, partition.key):
-            cond = cond & (pc.field(col) == value)
-        delay = 0.5
-        for attempt in range(self.retries + 1):
-            try:
-                fs, p = _filesystem(self.path)
-                table = ds.dataset(p, filesystem=fs, format="parquet").to_table(columns=self.columns, filter=cond)
-                break
-            except OSError:
-                if attempt == self.retries:
-                    raise
-                time.sleep(delay)
-                delay *= 2
-        if self.unique_offsets and table.num_rows:
-            # Redelivered copies share their offset and always fall in the same range, so keeping
-            # the first row per offset removes them without a shuffle.
-            import numpy as np
-
-            _, first = np.unique(table.column(self.offset_col).to_numpy(), return_index=True)
-            table = table.take(np.sort(first))
-        yield from table.to_batches()
-
-    def commit(self, end: dict) -> None:
-        pass
+        return self.starts
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        at = self.starts | start
+        end = at | {key: max(at[key], min(last, at[key] + self.limit)) for key, last in self.ends.items()}
+        return self.readBetweenOffsets(start, end), end
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        at = self.starts | start
+        return iter([(key, at[key], stop) for key, stop in end.items() if stop > at[key]])
 
 
 class ReplayLogSource(DataSource):
-    """``spark.readStream.format("replay_log")``: see :func:`replay_stream`."""
+    """The stream of offset ranges behind :class:`Replay`."""
 
     @classmethod
     def name(cls) -> str:
         return SOURCE_NAME
 
-    def schema(self):
-        from pyspark.sql.types import StructType
-        return StructType.fromJson(json.loads(self.options["schema"]))
-
-    def streamReader(self, schema):
-        return ReplayLogReader(self.options, self.options["schema"])
-
-
-def register(spark: SparkSession) -> None:
-    """Register the source; its classes travel by value, so workers need no installed package."""
-    from trawl.session import ship_code
-
-    ship_code()
-    spark.dataSource.register(ReplayLogSource)
-
-
-def end_offsets(table: DataFrame, key_cols: list[str], offset_col: str) -> dict[str, int]:
-    """Next offset to be written, per sequence: one small distributed aggregate."""
-    rows = table.groupBy(*key_cols).agg((F.max(offset_col) + 1).alias("_end")).collect()
-    return {json.dumps([r[c] for c in key_cols]): int(r["_end"]) for r in rows if r["_end"] is not None}
-
-
-def replay_stream(spark: SparkSession, path: str, table: DataFrame, key_cols: list[str],
-                  offset_col: str = "offset", max_offsets_per_trigger: int = 0,
-                  state_path: str | None = None) -> DataFrame:
-    """A streaming DataFrame replaying the records of the Parquet table at ``path``.
-
-    ``table`` is the same table as a batch DataFrame, used for its schema and
-    to compute the end offsets.  ``max_offsets_per_trigger`` caps each
-    sequence's range per batch (0: everything available).  ``state_path``
-    (inside the query's checkpoint folder) makes restarts plan forward.
-    """
-    register(spark)
-    reader = (spark.readStream.format(SOURCE_NAME)
-              .option("path", path)
-              .option("schema", table.schema.json())
-              .option("columns", json.dumps(table.columns))
-              .option("key_columns", json.dumps(key_cols))
-              .option("offset_column", offset_col)
-              .option("end_offsets", json.dumps(end_offsets(table, key_cols, offset_col)))
-              .option("max_offsets_per_trigger", str(max_offsets_per_trigger)))
-    if state_path:
-        reader = reader.option("state_path", state_path)
-    return reader.load()
+    def schema(self) -> str:
+        return "sequence string, start bigint, stop bigint"
+
+    def simpleStreamReader(self, schema) -> OffsetRangeReader:
+        return OffsetRangeReader(json.loads(self.options["starts"]), json.loads(self.options["ends"]),
+                                 int(self.options["limit"]))
+
+
+@dataclass
+class Replay:
+    """A stored log replayed in micro-batches of at most ``limit`` offsets per sequence."""
+
+    log: DataFrame
+    keys: list[str]
+    offset: str
+    limit: int
+
+    def ranges(self) -> DataFrame:
+        """Streaming DataFrame of offset ranges, from the lowest to the highest stored offset."""
+        spark = self.log.sparkSession
+        ship_code()
+        spark.dataSource.register(ReplayLogSource)
+        bounds = (self.log.where(F.col(self.offset).isNotNull()).groupBy(*self.keys)
+                  .agg(F.min(self.offset).alias("_first"), F.max(self.offset).alias("_last")).collect())
+        named = {json.dumps([b[k] for k in self.keys]): b for b in bounds if b["_first"] is not None}
+        return (spark.readStream.format(SOURCE_NAME)
+                .option("starts", json.dumps({key: b["_first"] for key, b in named.items()}))
+                .option("ends", json.dumps({key: b["_last"] + 1 for key, b in named.items()}))
+                .option("limit", str(self.limit)).load())
+
+    def records(self, ranges: DataFrame) -> DataFrame:
+        """The distinct records of a batch of ranges (one row per sequence)."""
+        wanted = F.lit(False)
+        for r in ranges.collect():
+            inside = (F.col(self.offset) >= r["start"]) & (F.col(self.offset) < r["stop"])
+            for key, value in zip(self.keys, json.loads(r["sequence"]), strict=True):
+                inside = inside & F.col(key).eqNullSafe(F.lit(value))
+            wanted = wanted | inside
+        return self.log.where(wanted).distinct()
