@@ -129,9 +129,10 @@ def decode_ids(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into:
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer_json(ranks))
 
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = byte_table(Tokenizer.from_str(shared.value))
+        table = np.array(byte_table(Tokenizer.from_str(shared.value)), object)
         for batch in lists:
-            yield pa.array([None if v is None else b"".join([table[i] for i in v]) for v in batch.to_pylist()], pa.binary())
+            found = (v.values for v in batch)
+            yield pa.array([None if v is None else b"".join(table[v.to_numpy(zero_copy_only=False)].tolist()) for v in found], pa.binary())
 
     return rows.withColumn(into, F.arrow_udf(decode, "binary")(F.col(ids)))
 
