@@ -59,6 +59,23 @@ def test_secrets_and_redaction(spark):
     assert [(v["kind"], v["start"]) for v in secret_scan.find_values("secret=token:abcdefgh")] == []
 
 
+def test_bare_tokens_never_overlap_named_secrets():
+    r = random.Random(5)  # the credentials are made up for this test
+    parts = ["token=", "a8f3kq92mzQQ77abcdefgh1", "0123456789abcdef01234567", " ", "AKIA" + "Q7" * 8, "-", "word"]
+    for _ in range(300):
+        text = "".join(r.choice(parts) for _ in range(30))
+        found = secret_scan.find_values(text)
+        named = [(v["start"], v["end"]) for v in found if v["kind"] != "bare"]
+        want = [m.span() for m in secret_scan.BARE.finditer(text) if secret_scan.looks_random(m[0]) and all(b <= m.start() or m.end() <= a for a, b in named)]
+        assert [(v["start"], v["end"]) for v in found if v["kind"] == "bare"] == want
+
+
+def test_mix_of_repeated_rows_is_repeatable(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "a", 0)] * 9 + [(2, "c d e", "en", "b", 0)], SCHEMA)
+    first, again = ([tuple(r) for r in mixing.apply_mix(d).collect()] for d in (docs, docs.repartition(5)))
+    assert first == again
+
+
 def test_mix_targets_and_passes(spark, odd_docs):
     assert mixing.resolve_targets([(100, 1), (10, 2), (10, 3)]) == [60.0, 30.0, 30.0]
     docs = spark.createDataFrame([(i, "a b c", "en", "big" if i < 300 else "rare", 0) for i in range(330)], SCHEMA)

@@ -103,8 +103,11 @@ def row_hash(docs: DataFrame) -> Column:
 
 
 def apply_mix(docs: DataFrame, weights=cycling_weights, text: str = "text", source: str = "source", most: int = MAX_PASSES) -> DataFrame:
-    """The mixed documents in training order: each as often as the mix reads it, with the columns of ``docs``."""
-    plan = mix_sources(docs, weights, text, source, most).groupBy(F.col("row_hash").alias("_hash")).agg(F.first("positions").alias("_positions"))
+    """The mixed documents in training order: each as often as the mix reads it, with the columns of ``docs``.
+
+    Rows that repeat another in all columns are all read like the one of them that is read most.
+    """
+    plan = mix_sources(docs, weights, text, source, most).groupBy(F.col("row_hash").alias("_hash")).agg(F.max(F.struct(F.size("positions"), "positions"))["positions"].alias("_positions"))
     rows = docs.withColumn("_row", row_hash(docs)).join(plan, F.col("_row") == F.col("_hash")).withColumn("_position", F.explode("_positions"))
     return rows.repartitionByRange("_position", "_row").sortWithinPartitions("_position", "_row").select([f"`{c}`" for c in docs.columns])
 

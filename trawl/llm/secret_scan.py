@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +46,9 @@ def find_values(text: str) -> list[dict]:
     spans += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     known = sorted((a, b) for a, _, b, _ in spans)
-    spans += [(m.start(), 3, m.end(), m[0]) for m in BARE.finditer(text) if looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in known)]
+    reach = [0, *accumulate((b for _, b in known), max)]  # furthest end among the first n known spans
+    free = lambda m: reach[bisect_left(known, (m.end(),))] <= m.start()
+    spans += [(m.start(), 3, m.end(), m[0]) for m in BARE.finditer(text) if free(m) and looks_random(m[0])]
     digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
     return [{"kind": KINDS[k], "start": a, "end": b, "value": digest(v), "random": looks_random(v)} for a, k, b, v in sorted(spans)]
 
