@@ -118,7 +118,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", r
 
     cuts = judged.select(F.col("text_key").alias("_key"), spans.alias("_spans")).where(F.size("_spans") > 0)
     rows = docs.withColumn("_key", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).join(cuts, "_key", "left")
-    new = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.arrow_udf(cut, "string")(F.col(text), F.col("_spans")))
+    to_cut = F.when(F.col("_spans").isNotNull(), F.col(text))  # other texts never go to Python
+    new = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(F.arrow_udf(cut, "string")(to_cut, F.col("_spans")))
     return rows.withColumn(text, new).select([f"`{c}`" for c in docs.columns])
 
 
