@@ -106,6 +106,32 @@ def test_near_duplicates_against_all_pairs(spark, odd_docs):
     assert near_duplicates.drop_near_duplicates(odd_docs).count() == 4
 
 
+def classes_by_all_pairs(texts):
+    """Smallest index reachable from each text over pairs that are similar by full alignment."""
+    shingles = [near_duplicates.labelled_shingles(near_duplicates.WordHashes().of(t)) for t in texts]
+    first = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            if first[i] != first[j] and near_duplicates.aligned_similarity(a, shingles[j]) >= near_duplicates.SIMILARITY:
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    return first
+
+
+def test_similar_texts_among_many_with_a_shared_passage(spark):
+    ship_code()
+    r = random.Random(6)
+    words = lambda n: [f"v{r.randrange(10**6)}" for _ in range(n)]
+    passage = words(300)
+    texts = [passage + words(40) for _ in range(100)]
+    texts += [t[:-32] + words(32) for t in texts[:1]]
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(docs).collect()}
+    want = classes_by_all_pairs(texts)
+    assert len(set(want)) == 100 and [got[i] for i in range(len(texts))] == want
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     got = dict(map(tuple, components(links).collect()))

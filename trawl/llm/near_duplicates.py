@@ -5,6 +5,9 @@ the two smallest of them under a random hash in the order in which the text has
 on it if they share words in the same order.  Texts that agree on all sketches of a band meet in
 a bucket.  There each is aligned with the bucket's centre, the text that meets most others; an original
 meets more texts than its edited copies do.  Texts apart from the centre choose a centre again, until no link is new.
+
+That joins large groups at a small cost, but says nothing of two texts that were never centres.  So every two texts
+of a bucket that are still in different groups are then compared by longer signatures, and aligned if those agree.
 """
 
 from __future__ import annotations
@@ -27,6 +30,13 @@ BANDS, SKETCHES_PER_BAND = 14, 2
 MAX_CACHED_WORDS = 300_000
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, BANDS * SKETCHES_PER_BAND, np.uint64) * np.uint64(2) + np.uint64(1)
 
+SIGNATURE = 256
+SIGNATURE_MULTIPLIERS = np.random.default_rng(12).integers(1, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes that signatures have equal at least, among the first 64 and among all; a similar pair has fewer once in 100,000 times.
+GLANCE, GLANCE_EQUAL, LEAST_EQUAL = 64, 35, 172
+BLOCK_ROWS = 1_000  # larger buckets are compared in pairs of blocks
+FIRST_PARTNERS = 8
+
 
 class WordHashes(dict):
     """64-bit hashes of words, remembered as they are met."""
@@ -81,6 +91,14 @@ def band_keys(shingles: np.ndarray) -> list[int]:
     return keys.astype(np.int64).tolist()
 
 
+def signature(shingles: np.ndarray) -> bytes:
+    """One byte for the smallest shingle under each of many hashes: texts agree on about the share of shingles they have in common."""
+    least = np.full(SIGNATURE, 0xFFFFFFFFFFFFFFFF, np.uint64)
+    for start in range(0, len(shingles), 256):
+        least = np.minimum(least, (shingles[start:start + 256, None] * SIGNATURE_MULTIPLIERS).min(axis=0))
+    return least.astype(np.uint8).tobytes()
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles matched by an alignment within a diagonal band, over all shingles of both texts.
 
@@ -109,6 +127,66 @@ def _band_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([band_keys(labelled_shingles(hashes.of(t or ""))) for t in batch.to_pylist()], pa.list_(pa.int64()))
 
 
+def _signatures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    hashes = WordHashes()
+    for batch in texts:
+        yield pa.array([signature(labelled_shingles(hashes.of(t))) for t in batch.to_pylist()], pa.binary())
+
+
+def _alike(most: int | None):
+    """Pairs of different groups with like signatures, of the ``seeks`` rows with the others of their cell.
+
+    With ``most``, only so many of the likest partners a text; ``more`` tells that it has others.
+    """
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cell, ids, groups, seeks, main = (table[c].to_numpy() for c in ("cell", "id", "group", "seeks", "main"))
+        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(cell)) + 1):
+            right = rows[~seeks[rows]]
+            glance = np.ascontiguousarray(signs[right, :GLANCE].T)
+            every = rows[seeks[rows]]
+            for left in np.split(every, range(100, len(every), 100)):
+                equal = np.zeros((len(left), len(right)), np.uint8)
+                for column in range(GLANCE):
+                    equal += signs[left, column, None] == glance[column]
+                # two texts outside the main group both seek each other
+                wanted = (groups[left, None] != groups[right]) & (main[right] | (ids[left, None] < ids[right]))
+                i, j = np.nonzero((equal >= GLANCE_EQUAL) & wanted)
+                same = (signs[left[i]] == signs[right[j]]).sum(axis=1)
+                i, j, same = (x[same >= LEAST_EQUAL] for x in (i, j, same))
+                more = np.zeros(len(i), bool)
+                if most is not None:
+                    order = np.lexsort((-same, i))
+                    i, j = i[order], j[order]
+                    place = np.arange(len(i)) - np.searchsorted(i, i)
+                    more = (np.bincount(i, minlength=len(left)) > most)[i]
+                    i, j, more = (x[place < most] for x in (i, j, more))
+                out.append((ids[left[i]], ids[right[j]], more))
+        return pa.table(dict(zip(("centre", "id", "more"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+
+    return find
+
+
+def pairs_apart(members: DataFrame, signatures: DataFrame, most: int | None) -> DataFrame:
+    """``centre``, ``id`` and ``more`` for texts with like signatures that share a bucket (``key``) but no ``group``.
+
+    In each bucket, the texts outside its largest group seek among all others, so one large group costs no more than its size.
+    """
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).where("n > top.n")
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS)
+    mixed_buckets = sizes.select("key", F.col("top.group").alias("top"), blocks(F.col("n")).alias("all_blocks"), blocks(F.col("n") - F.col("top.n")).alias("seeking_blocks"))
+    rows = stored(members.join(mixed_buckets, "key").withColumn("main", F.col("group") == F.col("top")), "apart")
+    bins = 1 + rows.count() // (2 * BLOCK_ROWS)
+    own = lambda n: F.pmod(F.xxhash64("id"), n)
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    seeking = rows.where("not main").withColumn("a", own(F.col("seeking_blocks"))).withColumn("b", each("all_blocks")).withColumn("seeks", F.lit(True))
+    sought = rows.withColumn("b", own(F.col("all_blocks"))).withColumn("a", each("seeking_blocks")).withColumn("seeks", F.lit(False))
+    cells = seeking.unionByName(sought).select(F.xxhash64("key", "a", "b").alias("cell"), "id", "group", "seeks", "main").join(signatures, "id")
+    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(_alike(most), "centre long, id long, more boolean")
+
+
 def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     hashes, last, shingles = WordHashes(), None, np.zeros(0, np.uint64)
     for centres, texts in pairs:
@@ -139,20 +217,40 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     # the filter lets nearly only wanted rows through, so that other texts aren't shuffled to find that out
     texts = possibly_in(docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text")), members, "id").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidates")
+    def similar(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts, "id").join(texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+        return stored(compared.where(F.arrow_udf(_similar, "boolean")("centre_text", "text")).select("centre", "id"), "similar")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("group", F.col("id")) if links is None else rows.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+
     links, apart = None, members.withColumn("group", F.col("id"))
     while True:
         # the centre of a bucket meets most texts; the smallest id of those that meet as many
         best = F.max(F.struct("met", (-F.col("id")).alias("least"), "group"))
         centres = apart.groupBy("key").agg(best.alias("c"), F.count("*").alias("n")).where("n > 1").select("key", (-F.col("c.least")).alias("centre"), F.col("c.group").alias("centre_group"))
         others = stored(apart.join(centres, "key").where(F.col("group") != F.col("centre_group")), "others")
-        pairs = others.select("centre", "id").distinct()
-        compared = pairs.join(texts, "id").join(texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        found = stored(compared.where(F.arrow_udf(_similar, "boolean")("centre_text", "text")).select("centre", "id"), "similar")
+        found = similar(others.select("centre", "id").distinct())
         if not found.head(1):
             break
         links = found if links is None else links.union(found)
         groups = components(links, "centre", "id")
-        apart = others.drop("group", "centre", "centre_group").join(groups, F.col("id") == F.col("node"), "left").select("key", "id", "met", F.coalesce("component", "id").alias("group"))
+        apart = grouped(others.select("key", "id", "met"))
+
+    signatures = None
+    for most in (FIRST_PARTNERS, None):  # the likest partners first: what they join needs no further comparison
+        placed = stored(grouped(members.select("key", "id")), "placed")
+        if signatures is None:
+            several = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("key")
+            open_ids = placed.join(several, "key", "left_semi").select("id").distinct()
+            signatures = stored(texts.join(open_ids, "id", "left_semi").select("id", F.arrow_udf(_signatures, "binary")("text").alias("signature")), "signatures")
+        pairs = stored(pairs_apart(placed, signatures, most), "pairs")
+        found = similar(pairs.select("centre", "id").distinct())
+        if found.head(1):
+            links = found if links is None else links.union(found)
+            groups = components(links, "centre", "id")
+        if not pairs.where("more").head(1):
+            break
     rows = sketched.join(distinct.select("digest", "id"), "digest", "left")
     if links is not None:
         rows = rows.join(groups, F.col("id") == F.col("node"), "left").withColumn("id", F.coalesce("component", "id"))
