@@ -132,6 +132,19 @@ def test_similar_texts_among_many_with_a_shared_passage(spark):
     assert len(set(want)) == 100 and [got[i] for i in range(len(texts))] == want
 
 
+def test_text_similar_to_one_edited_copy_only(spark):
+    ship_code()
+    r = random.Random(7)
+    words = lambda n: [f"v{r.randrange(10**6)}" for _ in range(n)]
+    original = words(400)
+    copies = [original[:10 * k] + words(32) + original[10 * k + 32:] for k in range(30)]
+    further = [c[:-34] + words(34) for c in copies]
+    texts = [" ".join(t) for t in [original, *copies, *further]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == classes_by_all_pairs(texts) == [0] * len(texts)
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (30, 50), (7, 7)], "a long, b long")
     got = dict(map(tuple, components(links).collect()))
