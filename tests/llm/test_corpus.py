@@ -168,6 +168,16 @@ def test_language_model(spark, odd_docs):
     assert len(got) == 7 and all(r.score < 0.001 and r.n_known == r.n_tokens and r.train_tokens == got[0].train_tokens for r in got)
 
 
+def test_language_model_learns_order_from_every_text(spark):
+    ship_code()
+    r = random.Random(8)
+    ordered = ["a b " * 15 + f"z{i}" for i in range(6)]
+    texts = [" ".join(r.choice("ab") for _ in range(31)) for _ in range(6000)] + ordered * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = language_model.score_texts(docs.where("doc_id between 6000 and 6005"), docs).collect()
+    assert len(got) == 6 and min(x.score - x.base_score for x in got) > 5
+
+
 def test_main_text_on_unseen_pages(spark):
     model = main_text.train([main_text.labelled_blocks(labelled_page(s)) for s in range(300)])
     pages = [main_text.labelled_blocks(labelled_page(s)) for s in range(5000, 5100)]

@@ -1,7 +1,7 @@
 """Score whole texts with a gated recurrent language model and a class-factored output.
 
 A word's probability is that of its class, from the network's softmax, times that of the word within
-its class, from counts over the whole training corpus.  The most frequent words are classes of
+its class, from counts.  Both learn from the whole training corpus.  The most frequent words are classes of
 their own; all others fall into classes by their last letters.  So the network stays small while the
 counts grow with the corpus and cover every word.
 
@@ -28,8 +28,10 @@ OWN, POOLED = 47, 48
 CLASSES = 1 + OWN + POOLED
 HIDDEN = 24
 WINDOW = 32  # steps of truncated backpropagation
-STREAMS = 64
-SAMPLE_DOCUMENTS = 3_000
+STREAMS = 24  # at least
+CHUNK_TOKENS = 2_000_000  # held by a task at once
+PART_TOKENS = 500_000  # dealt to one file
+PARTS, STEPS = 16, ((0, 1), (1, 4), (4, 16))  # parts of the texts learned from between two averages
 FREQUENT_SHARE = 1e-6
 MAX_COUNTED_WORDS = 300_000
 
@@ -83,21 +85,22 @@ class GatedNetwork:
         return logits[np.arange(len(h)), target] - np.log(np.exp(logits).sum(axis=1))
 
 
-def train_network(texts: list[np.ndarray], epochs: int = 2, rate: float = 0.01) -> GatedNetwork:
-    """Fit class sequences by truncated backpropagation through time with Adam steps.
+def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01) -> None:
+    """Fit ``net`` to class sequences by truncated backpropagation through time with Adam steps.
 
     Texts run through parallel streams; the state is carried from window to window and cleared after each text's end.
+    Few texts are gone through several times.
     """
-    net = GatedNetwork.new()
     flow = np.concatenate([np.zeros(1, np.int32), *texts])
-    length = (len(flow) - 1) // STREAMS
-    if length < 1:
-        return net
-    given, target = (flow[i:i + STREAMS * length].reshape(STREAMS, length) for i in (0, 1))
+    size = len(flow) - 1
+    streams, epochs = min(size, max(STREAMS, size // 10_000)), max(1, min(12, 400_000 // size))
+    length = -(-size // streams)
+    flow = np.resize(flow, streams * length + 1)  # the last stream is filled up from the beginning
+    given, target = (flow[i:i + streams * length].reshape(streams, length) for i in (0, 1))
     values = [net.embed, net.recur, net.out, net.bias]
     first, second, at = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
     for epoch in range(epochs):
-        h = np.zeros((STREAMS, HIDDEN), np.float32)
+        h = np.zeros((streams, HIDDEN), np.float32)
         for start in range(0, length, WINDOW):
             slopes, kept = [np.zeros_like(v) for v in values], []
             for t in range(start, min(start + WINDOW, length)):
@@ -110,7 +113,7 @@ def train_network(texts: list[np.ndarray], epochs: int = 2, rate: float = 0.01)
                 logits = after @ net.out + net.bias
                 miss = np.exp(logits - logits.max(axis=1, keepdims=True))
                 miss /= miss.sum(axis=1, keepdims=True)
-                miss[np.arange(STREAMS), target[:, t]] -= 1
+                miss[np.arange(streams), target[:, t]] -= 1
                 slopes[2] += after.T @ miss
                 slopes[3] += miss.sum(axis=0)
                 back = back + miss @ net.out.T
@@ -123,10 +126,43 @@ def train_network(texts: list[np.ndarray], epochs: int = 2, rate: float = 0.01)
             at += 1
             pace = rate * (1 - 0.9 * (epoch * length + start) / (epochs * length))
             for value, slope, mean, square in zip(values, slopes, first, second, strict=True):
-                slope /= STREAMS * len(kept)
+                slope /= streams * len(kept)
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 value -= pace * (mean / (1 - 0.9**at)) / (np.sqrt(square / (1 - 0.99**at)) + 1e-6)
+
+
+def fit_network(coded: DataFrame) -> GatedNetwork:
+    """Train on every row of ``codes``, the classes of a text as bytes.
+
+    Each task goes on from the shared weights with its own texts; then the weights are averaged by the tokens learned from.
+    """
+    net = GatedNetwork.new()
+    for step, (first, last) in enumerate(STEPS):
+        shared = coded.sparkSession.sparkContext.broadcast(vars(net))
+
+        def learn(batches: Iterator[pa.RecordBatch], first=first, last=last, rate=0.01 / (step + 1), shared=shared) -> Iterator[pa.RecordBatch]:
+            own = GatedNetwork(**{k: v.copy() for k, v in shared.value.items()})
+            texts, held, learned, at = [], 0, 0, 0
+            for batch in batches:
+                for codes in batch.column("codes").to_pylist():
+                    if first <= at % PARTS < last:
+                        texts.append(np.frombuffer(codes, np.uint8).astype(np.int32))
+                        held += len(codes)
+                    at += 1
+                    if held >= CHUNK_TOKENS:
+                        train_network(own, texts, rate)
+                        texts, held, learned = [], 0, learned + held
+            if held:
+                train_network(own, texts, rate)
+            if learned + held:
+                yield pa.record_batch({"n": pa.array([learned + held], pa.int64())} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in vars(own).items()})
+
+        found = coded.mapInArrow(learn, "n long, embed binary, recur binary, out binary, bias binary").collect()
+        if found:
+            shares = np.array([r.n for r in found]) / sum(r.n for r in found)
+            mean = lambda k, like: sum(w * np.frombuffer(r[k], np.float32) for w, r in zip(shares, found, strict=True)).astype(np.float32).reshape(like.shape)
+            net = GatedNetwork(**{k: mean(k, v) for k, v in vars(net).items()})
     return net
 
 
@@ -189,7 +225,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of smoothed token frequencies alone.
-    The network is fitted on about 3,000 texts of ``training``; counts cover all of them.  Null texts count as empty.
+    The network and the counts learn from all texts of ``training``.  Null texts count as empty.
     """
     counts = stored(count_tokens(training, text), "counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
@@ -204,11 +240,15 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
     masses = np.ones(CLASSES)
     for r in counts.groupBy(F.arrow_udf(classes, "int")("word").alias("class")).agg((F.sum("n") + F.count("*")).alias("mass")).collect():
         masses[r["class"]] += r.mass
-    share = SAMPLE_DOCUMENTS / max(1, frequent.get(END, 1))
-    sample = training.where(F.pmod(F.xxhash64(text), F.lit(1_000_003)) <= int(min(1.0, share) * 1_000_003)).select(F.col(text).cast("binary").alias("text")).toArrow()["text"].to_pylist()
-    known = WordClasses(own)
-    as_classes = lambda found: np.fromiter(map(known.__getitem__, [*found, END]), np.int32, len(found) + 1)
-    net = train_network([as_classes(tokens(t or b"")) for t in sorted(sample, key=lambda t: zlib.crc32(t or b""))])
+
+    def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordClasses(own)
+        for batch in texts:
+            yield pa.array([bytes([*map(known.__getitem__, tokens(t or b"")), 0]) for t in batch.cast(pa.binary()).to_pylist()], pa.binary())
+
+    # dealt evenly, so that every task learns from all kinds of text and the averaged weights fit together
+    codes = training.select(F.arrow_udf(coded, "binary")(F.col(text)).alias("codes")).repartition(1 + total["n"] // PART_TOKENS)
+    net = fit_network(stored(codes, "codes"))
     shared = docs.sparkSession.sparkContext.broadcast((own, frequent, masses, vars(net)))
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
