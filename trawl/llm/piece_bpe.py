@@ -6,15 +6,14 @@ vocabulary finds all pieces that end at a position.  The right one is the piece
 of the prefix before it: merging the two from their characters gives the same two again.  Following the
 entries back from the end of the text gives the ids.
 
-Merges never cross certain places, such as the start of a word, so the table is built a stretch at a
-time, and short stretches are remembered.
+Merges never join characters that no piece holds side by side, so the table is built for one stretch between
+such places at a time, and short stretches are remembered.
 """
 
 from __future__ import annotations
 
 import math
 import os
-import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -29,8 +28,8 @@ from sentencepiece import SentencePieceProcessor
 from trawl.llm.common import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
-SPACE = "▁"  # stands for a space in pieces
-MAX_CACHED, MAX_CACHED_LENGTH = 500_000, 40  # stretches of text, and characters of each
+PAIR_BITS = 22
+MAX_CACHED, MAX_CACHED_LENGTH = 300_000, 40  # stretches of text, and characters of each
 MAX_CACHED_PAIRS = 1_000_000
 
 
@@ -43,7 +42,6 @@ class PieceVocabulary:
         self.pieces = {i: piece for piece, i in self.ids.items()}
         self.ranks = {piece: -library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = {int(library.id_to_piece(i)[1:-1], 16): i for i in ids if library.is_byte(i)}
-        self.unknown = library.unk_id()
         times = Counter(self.ranks.values())
         self.tied = {rank for rank, n in times.items() if n > 1}
         self.edges: dict[int, tuple | None] = {}
@@ -90,13 +88,10 @@ class PieceVocabulary:
                         return False
         return True
 
-    def stretches(self) -> re.Pattern:
-        """Cuts a text where no merge can cross: around ASCII characters without a piece and, if pieces allow it, before spaces."""
-        known = {c for piece in self.ids for c in piece}
-        alone = "".join(re.escape(c) for c in map(chr, range(128)) if c not in known)
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
-            return re.compile(f"[^{alone}]+|[{alone}]+" if alone else "(?s:.+)")
-        return re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]+" if alone else ""))
+
+def neighbours(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places of character pairs in a table of ``1 << PAIR_BITS``; a few pairs share one."""
+    return ((a * np.uint32(0x9E3779B1) + b) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - PAIR_BITS)
 
 
 class PrefixEncoder(dict):
@@ -104,12 +99,15 @@ class PrefixEncoder(dict):
 
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
-        self.vocabulary, self.stretches = vocabulary, vocabulary.stretches()
+        self.vocabulary = vocabulary
+        self.joined = np.zeros(1 << PAIR_BITS, bool)  # characters that stand next to each other in a piece
         self.fitting: dict[int, bool] = {}  # by the number of a pair
         self.lengths = {i: len(piece) for piece, i in vocabulary.ids.items()}
         self.endings = ahocorasick.Automaton()
         for piece, i in vocabulary.ids.items():
             self.endings.add_word(piece, (i, len(piece)))
+            characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+            self.joined[neighbours(characters[:-1], characters[1:])] = True
         self.endings.make_automaton()
 
     def fits(self, pair: int) -> bool:
@@ -146,10 +144,7 @@ class PrefixEncoder(dict):
                 at -= lengths[piece]
             else:
                 at -= 1
-                if self.vocabulary.bytes:
-                    found += [self.vocabulary.bytes[b] for b in reversed(stretch[at].encode())]
-                elif not at or table[at] >= 0:  # one id for several such characters
-                    found.append(self.vocabulary.unknown)
+                found += [self.vocabulary.bytes[b] for b in reversed(stretch[at].encode())]
         found.reverse()
         value = array("i", found).tobytes()
         if len(stretch) <= MAX_CACHED_LENGTH:
@@ -159,11 +154,17 @@ class PrefixEncoder(dict):
         return value
 
     def encode(self, normalized: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.stretches.findall(normalized))), np.int32)
+        """Piece ids of a text in which spaces are written as in pieces.
+
+        The text is cut wherever no piece holds the characters on both sides next to each other, since no merge crosses such a place.
+        """
+        characters = np.frombuffer(normalized.encode("utf-32-le"), np.uint32)
+        cuts = (np.flatnonzero(~self.joined[neighbours(characters[:-1], characters[1:])]) + 1).tolist()
+        return np.frombuffer(b"".join([self[normalized[a:b]] for a, b in zip([0, *cuts], [*cuts, len(normalized)], strict=True)]), np.int32)
 
 
 def read_model(path: str) -> bytes:
-    """A SentencePiece model file; it must be a BPE model without user-defined symbols."""
+    """A SentencePiece model file; it must be a BPE model that falls back to bytes, without user-defined symbols."""
     with open(path, "rb") as file:
         return file.read()
 
@@ -179,7 +180,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
         library = SentencePieceProcessor(model_proto=shared.value)
         encoder = PrefixEncoder(PieceVocabulary(library))
         for batch in texts:
-            ids = [encoder.encode(library.normalize(v)) if v else np.zeros(0, np.int32) for v in batch.to_pylist()]
+            ids = [encoder.encode(library.normalize(v)) if v else np.zeros(0, np.int32) for v in (x.as_py() for x in batch)]
             bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
             yield pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int32), *ids]), pa.int32()))
 
@@ -193,7 +194,8 @@ def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids", into: str = "
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=shared.value)
         for batch in lists:
-            yield pa.array([None if v is None else library.decode(v) for v in batch.to_pylist()], pa.string())
+            found = (v.values for v in batch)  # one text at a time, as a list of numbers takes much memory
+            yield pa.array([None if v is None else library.decode(v.to_numpy(zero_copy_only=False).tolist()) for v in found], pa.string())
 
     return rows.withColumn(into, F.arrow_udf(decode, "string")(F.col(ids)))
 
