@@ -225,6 +225,25 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     return Closure(pairs, count, rounds)
 
 
+def linked_groups(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Nodes joined by a chain of links, whichever way each points: ``node_id``, ``group_id`` (the smallest node) and ``n_nodes``.
+
+    In each round every node points to the smallest of itself and its neighbours, and what remains are the links between the
+    nodes pointed to.  Whole neighbourhoods shrink to one node at a time, so long chains take few rounds.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    groups = links.select(F.explode(F.array("a", "b")).alias("node_id")).distinct().withColumn("group_id", F.col("node_id")).checkpoint()
+    left = links.where("a <> b").distinct().checkpoint()
+    while not left.isEmpty():
+        either = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        steps = either.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to")).checkpoint()
+        groups = groups.join(steps, F.col("group_id") == F.col("node"), "left").select("node_id", F.coalesce("to", "group_id").alias("group_id")).checkpoint()
+        moved = left.join(steps, F.col("a") == F.col("node")).select(F.col("to").alias("a"), "b")
+        left = moved.join(steps, F.col("b") == F.col("node")).select("a", F.col("to").alias("b")).where("a <> b").distinct().checkpoint()
+    return groups.join(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_nodes")), "group_id").select("node_id", "group_id", "n_nodes")
+
+
 def extend_paths(edges: DataFrame) -> DataFrame:
     """Two-step pairs ``(x, z)`` from edges ``(x, y)`` and ``(y, z)``, with the number of ways.
 

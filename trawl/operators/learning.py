@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trawl.functions.numbers import DECIMAL_PATTERN
+from trawl.operators.ranking import with_position
 
 # Starting weights: 2 * nextDouble() - 1 for ten draws of java.util.Random seeded with 42.
 START_WEIGHTS = [
@@ -79,3 +80,22 @@ def logistic_regression(points: DataFrame, iterations: int = 10, initial: list[f
     finally:
         cached.unpersist()
     return w
+
+
+def score(points: DataFrame, weights: list[float]) -> DataFrame:
+    """Add ``score``, the weighted sum of each point's features; positive scores predict the positive label."""
+    return points.withColumn("score", _dot(F.col("x"), weights))
+
+
+def area_under_curve(scored: DataFrame, positive: Column, key: str) -> float | None:
+    """Share of all pairs of a positive and a negative row in which the positive has the higher ``score``, ties counting half.
+
+    It follows from the sum of the positives' ranks.  Rows are ranked by a distributed sort; rows with equal scores share
+    the middle of their ranks.  ``key`` makes the order total.  None if one of the two kinds is missing.
+    """
+    ranked = with_position(scored.select("score", positive.alias("positive"), key), [F.col("score"), F.col(key)])
+    ties = ranked.groupBy("score").agg(F.count_if("positive").alias("p"), F.count_if(~F.col("positive")).alias("n"), (F.min("pos") + F.max("pos")).alias("twice"))
+    sums = ties.agg(F.sum("p").alias("p"), F.sum("n").alias("n"), F.sum(F.col("p").cast("decimal(19,0)") * F.col("twice")).alias("twice")).first()
+    if not sums["p"] or not sums["n"]:
+        return None
+    return float(int(sums["twice"]) - sums["p"] * (sums["p"] + 1)) / (2 * sums["p"] * sums["n"])

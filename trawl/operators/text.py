@@ -33,6 +33,20 @@ def word_count(lines: DataFrame, mode: str = "whitespace", line_col: str = "line
             .groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def search_index(lines: DataFrame, doc_col: str = "doc_path", line_col: str = "line") -> DataFrame:
+    """Inverted index: ``word``, document, ``tf`` (its occurrences there), ``df`` (documents that hold it) and ``weight``.
+
+    The weight ``tf * ln(documents / df)`` is 0 for a word that every document holds.  Occurrences are counted by word and document,
+    so no task gathers a frequent word; the join that adds ``df`` has one row a word on one side, so adaptive
+    execution can split the other.
+    """
+    counts = word_count(lines, line_col=line_col, by=[doc_col]).withColumnRenamed("n", "tf")
+    found = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    documents = lines.agg(F.count_distinct(doc_col)).scalar()
+    weight = F.col("tf") * F.ln(documents / F.col("df"))
+    return counts.join(found, "word").select("word", doc_col, "tf", "df", weight.alias("weight"))
+
+
 def keyword_count(lines: DataFrame, words: list[str], line_col: str = "line") -> DataFrame:
     """Occurrences of each target word among whitespace tokens; absent targets give no row."""
     return (tokenize(lines, "whitespace", line_col).where(F.col("word").isin(list(words)))

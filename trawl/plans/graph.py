@@ -90,6 +90,11 @@ def transitive_closure(spark: SparkSession, folder: str) -> DataFrame:
     return result.pairs
 
 
+def linked_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which nodes of the forest hang together through links of any kind, and how large each such group is."""
+    return G.linked_groups(table(spark, folder, "tree_edges"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _link_rank_sql(rounds: int) -> str:
@@ -151,3 +156,8 @@ TRANSITIVE_CLOSURE_SQL = """
 WITH RECURSIVE t(src, dst) AS (SELECT src, dst FROM tree_edges
   UNION SELECT t.src, e.dst FROM t JOIN tree_edges e ON t.dst = e.src)
 SELECT src, dst FROM t"""
+LINKED_GROUPS_SQL = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM tree_edges UNION SELECT dst, src FROM tree_edges),
+t(node_id, other) AS (SELECT a, a FROM e UNION SELECT t.node_id, e.b FROM t JOIN e ON t.other = e.a),
+g AS (SELECT node_id, min(other) AS group_id FROM t GROUP BY node_id)
+SELECT node_id, group_id, count(*) OVER (PARTITION BY group_id) AS n_nodes FROM g"""

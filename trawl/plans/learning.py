@@ -53,6 +53,20 @@ def logistic_regression(spark: SparkSession, folder: str, iterations: int = ITER
     return _vector_frame(spark, w, "weight")
 
 
+def classifier_report(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """How well the logistic classifier predicts points that it didn't learn from: those whose id is divisible by ``folds``."""
+    points = valid_points(spark, folder)
+    held_out = F.col("point_id") % folds == 0
+    training = points.where(~held_out)
+    scored = L.score(points.where(held_out), L.logistic_regression(training, ITERATIONS)).select("point_id", "y", "score")
+    truth, guess = F.col("y") > 0, F.col("score") > 0
+    counts = scored.agg(*[F.count_if(c).alias(n) for n, c in (("tp", truth & guess), ("fp", ~truth & guess), ("tn", ~truth & ~guess), ("fn", truth & ~guess))]).first()
+    n_test = sum(counts)
+    accuracy = (counts["tp"] + counts["tn"]) / n_test if n_test else None
+    row = (training.count(), n_test, *counts, accuracy, L.area_under_curve(scored, truth, "point_id"))
+    return spark.createDataFrame([row], "n_train bigint, n_test bigint, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double, auc double")
+
+
 _POINTS = r"""
 WITH s AS (SELECT point_id, line, string_split(line, ' ') AS p FROM labeled_points),
 v AS (SELECT point_id, CAST(p[1] AS DOUBLE) AS y, list_transform(p[2:11], lambda t: CAST(t AS DOUBLE)) AS x FROM s

@@ -13,11 +13,15 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from trawl.operators.visits import log_moment, utc_hour
+from trawl.operators.weblog import filter_located, ip_field, locate_ips, parse_combined_log
 from trawl.sources.fs import path_exists
 from trawl.streaming import jobs as J
 from trawl.streaming.replay import Replay
 from trawl.streaming.sources import socket_lines
+from trawl.streaming.totals import keep_totals, latest_totals
 from trawl.session import scratch_path
 from trawl.tables import table
 
@@ -126,15 +130,44 @@ def stream_word_count_restart(spark: SparkSession, folder: str, batches: int = 4
     replay = _messages(spark, folder, limit)
     base = scratch_path(spark, "stream_word_count_restart")
 
-    first = _start(replay, _chatter_words, base)
-    while first.isActive and first.lastProgress is None:  # reported once a batch is committed
+    _stop_after_one_batch(_start(replay, _chatter_words, base))
+    _drain(_start(replay, _chatter_words, base))
+    return _result(spark, base, "word string, n bigint")
+
+
+def _stop_after_one_batch(query) -> None:
+    while query.isActive and query.lastProgress is None:  # reported once a batch is committed
         time.sleep(0.1)
-    failure = first.exception()
-    first.stop()
+    failure = query.exception()
+    query.stop()
     if failure is not None:
         raise failure
-    _drain(_start(replay, _chatter_words, base))
-    return _result(spark, base, "word string, n bigint")
+
+
+def kafka_stream_restart_events(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """A ledger of all topics' messages over a stop and restart: how many each batch took, and which offsets it covered."""
+    limit = _limit_for(table(spark, folder, "kafka_records"), TOPIC_KEY, "offset", batches)
+    replay, base = _messages(spark, folder, limit), scratch_path(spark, "kafka_stream_restart_events")
+    _stop_after_one_batch(_start(replay, J.batch_offsets, base))
+    _drain(_start(replay, J.batch_offsets, base))
+    return _result(spark, base, "topic string, partition int, n bigint, first_offset bigint, last_offset bigint")
+
+
+def start_province_hours(lines: DataFrame, ranges: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep a table of requests per hour and province of a stream of access lines (``line_id``, ``line``).
+
+    A line counts in the hour that it was logged, however late it arrives, and once, however often.  Only dated lines with a valid
+    location count.  Read the table with :func:`province_hours`.
+    """
+    parsed = parse_combined_log(lines.select("line_id", "line")).where("matched")
+    dated = parsed.select("line_id", ip_field("line", trim=True).alias("ip"), utc_hour(log_moment(F.col("time"))).alias("hour")).where("hour is not null")
+    located = filter_located(locate_ips(dated, ranges, fields=["cncode", "province"]))
+    return keep_totals(located, "line_id", ["hour", "province"], "pv", target, checkpoint)
+
+
+def province_hours(spark: SparkSession, target: str) -> DataFrame:
+    """``hour``, ``province`` and ``pv`` as of the last batch."""
+    return latest_totals(spark, target, "hour timestamp, province string, pv bigint")
 
 
 def custom_source_word_count(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:

@@ -9,7 +9,7 @@ from trawl.functions.text import parent_folder_name
 from trawl.operators import ranking
 from trawl.operators import text as T
 from trawl.session import scratch_path
-from trawl.sources.text import read_lines, write_key_values, write_lines
+from trawl.sources.text import read_encoded_lines, read_lines, write_key_values, write_lines
 from trawl.tables import table
 
 
@@ -55,6 +55,16 @@ WRITE_TEXT_LINES_SQL = """
 SELECT regexp_replace(line, '\\r$', '') AS line, CAST(2 * count(*) AS BIGINT) AS n FROM text_lines GROUP BY 1"""
 
 
+SEARCH_INDEX_SQL = _WS_TOKENS + """, c AS (SELECT word, doc_path, count(*) AS tf FROM tok GROUP BY ALL),
+d AS (SELECT word, count(*) AS df FROM c GROUP BY word)
+SELECT word, doc_path, tf, df, tf * ln((SELECT count(DISTINCT doc_path) FROM text_lines) / df) AS weight FROM c JOIN d USING (word)"""
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word the documents that hold it, weighted by how telling the word is."""
+    return T.search_index(_lines(spark, folder))
+
+
 def word_count(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Whitespace-token counts, written as ``word<TAB>n`` part files to a new folder.
 
@@ -124,3 +134,16 @@ def write_text_lines(spark: SparkSession, folder: str, out: str | None = None) -
     write_lines(lines, target, mode="append")
     back = read_lines(spark, target)
     return back.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def write_text_charsets(spark: SparkSession, folder: str, charsets: tuple[str, ...] = ("ISO-8859-1", "UTF-16BE"),
+                        out: str | None = None) -> DataFrame:
+    """Write the lines as one text dataset per charset, and count the lines read back with their stored bytes."""
+    target = out or scratch_path(spark, "text_charsets")
+    lines, counts = _lines(spark, folder).select("line"), None
+    for charset in charsets:
+        write_lines(lines, f"{target}/{charset}", mode="overwrite", charset=charset)
+        back = read_encoded_lines(spark, f"{target}/{charset}", charset).groupBy("line", "encoded").agg(F.count(F.lit(1)).alias("n"))
+        own = back.select(F.lit(charset).alias("charset"), "line", "encoded", "n")
+        counts = own if counts is None else counts.unionByName(own)
+    return counts

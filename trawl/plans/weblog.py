@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trawl.operators import ranking, sketches
 from trawl.operators import weblog as W
 from trawl.functions.text import trim_control
+from trawl.operators.relocation import relocate, store_hits
 from trawl.session import scratch_path
 from trawl.sources.text import write_key_values
 from trawl.tables import table
@@ -386,3 +387,16 @@ HITS_PER_STATUS_SQL = _LINES + _PARSED + """
 SELECT TRY_CAST(g.status AS INTEGER) AS status, CAST(count(*) AS BIGINT) AS n,
   CAST(sum(CASE WHEN regexp_full_match(g.bytes, '[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) ELSE 0 END) AS BIGINT) AS bytes
 FROM parsed WHERE matched GROUP BY 1"""
+
+
+def relocate_hits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store all hits with their location, bring them to the next release of the IP ranges, and report the addresses that moved."""
+    store = store or scratch_path(spark, "located_hits")
+    store_hits(_log(spark, folder), _ranges(spark, folder), store)
+    return relocate(spark, store, table(spark, folder, "ip_ranges_next"))
+
+
+RELOCATE_HITS_SQL = _LINES + _LOCATED + """,
+new AS (SELECT num.ip, r.cncode, r.country, r.province, r.city, r.hisen FROM num LEFT JOIN ip_ranges_next r ON num.n BETWEEN r.ip_lo AND r.ip_hi)
+SELECT o.ip, o.pv, o.province AS old_province, o.city AS old_city, n.cncode, n.country, n.province, n.city, n.hisen FROM located o JOIN new n ON n.ip = o.ip
+WHERE (o.cncode, o.country, o.province, o.city, o.hisen) IS DISTINCT FROM (n.cncode, n.country, n.province, n.city, n.hisen)"""

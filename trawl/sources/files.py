@@ -52,6 +52,12 @@ def _fs(path: str):
     return pafs.FileSystem.from_uri(path)
 
 
+def open_file(path: str):
+    """A file of any store, open for reading at any position."""
+    fs, inner = _fs(path)
+    return fs.open_input_file(inner)
+
+
 def _store(folder: str, inner: str) -> str:
     """What precedes a store's own paths in the URI of ``folder``, such as ``s3://``; empty for local folders."""
     if "://" not in folder or folder.startswith("file:"):

@@ -7,6 +7,7 @@ line per row, in the order of the DataFrame's partitions.
 from __future__ import annotations
 
 import codecs
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,6 +68,12 @@ def write_key_values(df: DataFrame, key: str, value: str, path: str, mode: str =
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
+def stored_codec(charset: str) -> str:
+    """Python's name of a charset; UTF-16 and UTF-32 are taken as big-endian without a mark."""
+    codec = codecs.lookup(charset).name
+    return {"utf-16": "utf-16-be", "utf-32": "utf-32-be"}.get(codec, codec)
+
+
 def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col: str = "line",
                 charset: str = "UTF-8") -> None:
     """Write one text line per row.
@@ -76,8 +83,7 @@ def write_lines(df: DataFrame, path: str, mode: str = "errorifexists", line_col:
     leaves it alone.  ``charset`` is any that Python knows; characters it lacks
     become ``?``, and UTF-16 and UTF-32 are written big-endian without a mark.
     """
-    codec = codecs.lookup(charset).name
-    codec = {"utf-16": "utf-16-be", "utf-32": "utf-32-be"}.get(codec, codec)
+    codec = stored_codec(charset)
     out, writer = F.col(line_col), {}
     if codec != "utf-8":
         ship_code()
@@ -93,6 +99,60 @@ def _encoder(codec: str):
     return encode
 
 
+RANGE_BYTES = 32 << 20  # of a file read by one task
+READ_BYTES = 1 << 20
+
+
+def lines_from(file, start: int, end: int, newline: bytes) -> Iterator[bytes]:
+    """Lines that begin between two offsets of an open file, cut where ``newline`` stands at a multiple of its length."""
+    unit = len(newline)
+    at = max(0, start - unit)  # the line that begins at ``start`` follows a newline just before
+    file.seek(at)
+    held, begin, looked, skip = b"", 0, 0, start > 0
+    while skip or at + begin < end:
+        found = held.find(newline, looked)
+        if found % unit and found >= 0:  # the end of one character and the beginning of the next
+            looked = found + 1
+        elif found >= 0:
+            if not skip:
+                yield held[begin:found]
+            begin = looked = found + unit
+            skip = False
+        else:
+            looked = max(begin, len(held) - unit + 1)
+            more = file.read(READ_BYTES)
+            if not more:
+                if not skip and begin < len(held):
+                    yield held[begin:]
+                return
+            held, at, looked, begin = held[begin:] + more, at + begin, looked - begin, 0
+
+
+def read_encoded_lines(spark: SparkSession, path: str, charset: str) -> DataFrame:
+    """Lines of the text files below ``path`` in any charset: ``line`` and ``encoded``, its bytes as stored.
+
+    Lines end at newline characters only.  UTF-16 and UTF-32 are read big-endian without a mark, as :func:`write_lines` writes
+    them.  Large files are read by several tasks.  Files whose names begin with ``_`` or ``.`` are skipped.
+    """
+    from trawl.sources.files import list_tree, open_file
+
+    codec = stored_codec(charset)
+    newline = "\n".encode(codec)
+    files = list_tree(spark, path).where(~F.col("is_dir") & (F.col("length") > 0) & ~F.regexp_substr("path", F.lit("[^/]*$")).rlike("^[_.]"))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE_BYTES).cast("long")))
+    ranges = files.select("path", starts.alias("start")).repartition(spark.sparkContext.defaultParallelism)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one in batch.to_pylist():
+                with open_file(one["path"]) as file:
+                    found = lines_from(file, one["start"], one["start"] + RANGE_BYTES, newline)
+                    while some := list(itertools.islice(found, 10_000)):
+                        yield pa.record_batch([pa.array([x.decode(codec) for x in some]), pa.array(some, pa.binary())], ["line", "encoded"])
+
+    return ranges.mapInArrow(read, "line string, encoded binary")
+
+
 def preview_text(spark: SparkSession, paths: str | list[str], limit: int = 2000) -> DataFrame:
     """``(path, preview, n_lines)``: the leading lines of each text file while under ``limit`` characters.
 

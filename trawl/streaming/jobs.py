@@ -48,6 +48,12 @@ def batch_event_count(messages: DataFrame, dedup: bool = True) -> DataFrame:
     return distinct.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
 
 
+def batch_offsets(messages: DataFrame) -> DataFrame:
+    """Messages of one batch by topic and partition, with the lowest and highest offset; offsets must not repeat."""
+    return messages.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
 def batch_hits_per_ip(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Requests per untrimmed client address field of one batch."""
     return (lines.select(first_field(F.col(line_col)).alias("ip"))

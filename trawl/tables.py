@@ -26,6 +26,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("city", T.StringType()),
         T.StructField("hisen", T.StringType()),
     ]),
+    "ip_ranges_next": T.StructType([
+        T.StructField("ip_lo", T.LongType()),
+        T.StructField("ip_hi", T.LongType()),
+        T.StructField("cncode", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("province", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("hisen", T.StringType()),
+    ]),
     "text_lines": T.StructType([
         T.StructField("line_id", T.LongType()),
         T.StructField("doc_path", T.StringType()),
