@@ -7,7 +7,8 @@ a bucket.  There each is aligned with the bucket's centre, the text that meets m
 meets more texts than its edited copies do.  Texts apart from the centre choose a centre again, until no link is new.
 
 That joins large groups at a small cost, but says nothing of two texts that were never centres.  So every two texts
-of a bucket that are still in different groups are then compared by longer signatures, and aligned if those agree.
+of a bucket that are still in different groups are then compared by longer signatures, and aligned if those agree.  Only links
+that join two groups leave the task.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ SIGNATURE = 256
 SIGNATURE_MULTIPLIERS = np.random.default_rng(12).integers(1, 1 << 63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes that signatures have equal at least, among the first 64 and among all; a similar pair has fewer once in 100,000 times.
 GLANCE, GLANCE_EQUAL, LEAST_EQUAL = 64, 35, 172
-BLOCK_ROWS = 1_000  # larger buckets are compared in pairs of blocks
-FIRST_PARTNERS = 8
+BLOCK_SHINGLES = 500_000  # buckets with more are compared in pairs of blocks
+COMPARED = 200  # texts whose shingles are looked up at once
 
 
 class WordHashes(dict):
@@ -130,61 +131,90 @@ def _band_keys(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _signatures(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
     for batch in texts:
-        yield pa.array([signature(labelled_shingles(hashes.of(t))) for t in batch.to_pylist()], pa.binary())
+        shingles = [labelled_shingles(hashes.of(t)) for t in (v.as_py() for v in batch)]
+        columns = [pa.array([signature(s) for s in shingles], pa.binary()), pa.array([s.tobytes() for s in shingles], pa.binary())]
+        yield pa.StructArray.from_arrays(columns, ["signature", "shingles"])
 
 
-def _alike(most: int | None):
-    """Pairs of different groups with like signatures, of the ``seeks`` rows with the others of their cell.
+class Groups:
+    """Groups that are joined one by one."""
 
-    With ``most``, only so many of the likest partners a text; ``more`` tells that it has others.
+    def __init__(self, labels: np.ndarray):
+        self.own = np.unique(labels, return_inverse=True)[1]
+        self.parents = np.arange(self.own.max(initial=-1) + 1)
+
+    def of(self, rows: np.ndarray) -> np.ndarray:
+        found = self.parents[self.own[rows]]
+        while (self.parents[found] != found).any():
+            found = self.parents[found]
+        return found
+
+    def join(self, a: int, b: int) -> None:
+        first, second = self.of(np.array([a, b]))
+        self.parents[first] = second
+
+
+def could_be_similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of ``others`` have enough shingles in common with ``one`` to be similar, whatever their order."""
+    sizes = np.array([len(o) for o in others])
+    known, every = np.sort(one), np.concatenate(others)
+    common = np.add.reduceat(known[np.minimum(np.searchsorted(known, every), len(known) - 1)] == every, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return common >= SIMILARITY * (len(one) + sizes - common)
+
+
+def _links_in_cells(table: pa.Table) -> pa.Table:
+    """Links between similar texts of different groups, of the ``seeks`` rows with the others of their cell.
+
+    Once a link joins two groups, no further one between them is sought, so there are fewer links than texts.
     """
-    def find(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        cell, ids, groups, seeks, main = (table[c].to_numpy() for c in ("cell", "id", "group", "seeks", "main"))
-        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-        for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(cell)) + 1):
-            right = rows[~seeks[rows]]
-            glance = np.ascontiguousarray(signs[right, :GLANCE].T)
-            every = rows[seeks[rows]]
-            for left in np.split(every, range(100, len(every), 100)):
-                equal = np.zeros((len(left), len(right)), np.uint8)
-                for column in range(GLANCE):
-                    equal += signs[left, column, None] == glance[column]
-                # two texts outside the main group both seek each other
-                wanted = (groups[left, None] != groups[right]) & (main[right] | (ids[left, None] < ids[right]))
-                i, j = np.nonzero((equal >= GLANCE_EQUAL) & wanted)
-                same = (signs[left[i]] == signs[right[j]]).sum(axis=1)
-                i, j, same = (x[same >= LEAST_EQUAL] for x in (i, j, same))
-                more = np.zeros(len(i), bool)
-                if most is not None:
-                    order = np.lexsort((-same, i))
-                    i, j = i[order], j[order]
-                    place = np.arange(len(i)) - np.searchsorted(i, i)
-                    more = (np.bincount(i, minlength=len(left)) > most)[i]
-                    i, j, more = (x[place < most] for x in (i, j, more))
-                out.append((ids[left[i]], ids[right[j]], more))
-        return pa.table(dict(zip(("centre", "id", "more"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
-
-    return find
-
-
-def pairs_apart(members: DataFrame, signatures: DataFrame, most: int | None) -> DataFrame:
-    """``centre``, ``id`` and ``more`` for texts with like signatures that share a bucket (``key``) but no ``group``.
+    table = table.sort_by("cell")
+    cell, ids, labels, seeks, main = (table[c].to_numpy() for c in ("cell", "id", "group", "seeks", "main"))
+    signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+    shingles, groups, out = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]], Groups(labels), []
+    for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(cell)) + 1):
+        right = rows[~seeks[rows]]
+        glance = np.ascontiguousarray(signs[right, :GLANCE].T)
+        every = rows[seeks[rows]]
+        for left in np.split(every, range(100, len(every), 100)):
+            equal = np.zeros((len(left), len(right)), np.uint8)
+            for column in range(GLANCE):
+                equal += signs[left, column, None] == glance[column]
+            # two texts outside the main group both seek each other
+            wanted = (labels[left, None] != labels[right]) & (main[right] | (ids[left, None] < ids[right]))
+            i, j = np.nonzero((equal >= GLANCE_EQUAL) & wanted)
+            alike = (signs[left[i]] == signs[right[j]]).sum(axis=1) >= LEAST_EQUAL
+            i, j = i[alike], j[alike]
+            for one, some in zip(left[np.unique(i)], np.split(right[j], np.flatnonzero(np.diff(i)) + 1), strict=False):
+                for others in np.split(some, range(COMPARED, len(some), COMPARED)):
+                    others = others[groups.of(others) != groups.of(np.array([one]))]
+                    if len(others):
+                        for other in others[could_be_similar(shingles[one], [shingles[o] for o in others])]:
+                            first, second = groups.of(np.array([one, other]))
+                            if first != second and aligned_similarity(shingles[one], shingles[other]) >= SIMILARITY:
+                                groups.join(one, other)
+                                out.append((ids[one], ids[other]))
+    return pa.table(dict(zip(("centre", "id"), np.array(out, np.int64).reshape(-1, 2).T, strict=True)))
+
+
+def links_apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``centre`` and ``id`` of similar texts that share a bucket (``key``) but no ``group``: enough of them to join all such groups.
 
     In each bucket, the texts outside its largest group seek among all others, so one large group costs no more than its size.
+    Large buckets are cut into blocks by the length of their texts.
     """
-    sizes = members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).where("n > top.n")
-    blocks = lambda n: F.ceil(n / BLOCK_ROWS)
+    rows = members.join(signatures.select("id", (F.length("shingles") / 8 + SIGNATURE).alias("length")), "id")
+    sizes = rows.groupBy("key", "group").agg(F.sum("length").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).where("n > top.n")
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES)
     mixed_buckets = sizes.select("key", F.col("top.group").alias("top"), blocks(F.col("n")).alias("all_blocks"), blocks(F.col("n") - F.col("top.n")).alias("seeking_blocks"))
-    rows = stored(members.join(mixed_buckets, "key").withColumn("main", F.col("group") == F.col("top")), "apart")
-    bins = 1 + rows.count() // (2 * BLOCK_ROWS)
+    rows = stored(rows.join(mixed_buckets, "key").withColumn("main", F.col("group") == F.col("top")), "apart")
+    dealt = F.col("length") * (F.col("seeking_blocks") + F.when(F.col("main"), 0).otherwise(F.col("all_blocks")))
+    bins = 1 + int((rows.agg(F.sum(dealt)).first()[0] or 0) // (2 * BLOCK_SHINGLES))
     own = lambda n: F.pmod(F.xxhash64("id"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     seeking = rows.where("not main").withColumn("a", own(F.col("seeking_blocks"))).withColumn("b", each("all_blocks")).withColumn("seeks", F.lit(True))
     sought = rows.withColumn("b", own(F.col("all_blocks"))).withColumn("a", each("seeking_blocks")).withColumn("seeks", F.lit(False))
     cells = seeking.unionByName(sought).select(F.xxhash64("key", "a", "b").alias("cell"), "id", "group", "seeks", "main").join(signatures, "id")
-    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(_alike(most), "centre long, id long, more boolean")
+    return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(_links_in_cells, "centre long, id long")
 
 
 def _similar(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -237,20 +267,14 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
         groups = components(links, "centre", "id")
         apart = grouped(others.select("key", "id", "met"))
 
-    signatures = None
-    for most in (FIRST_PARTNERS, None):  # the likest partners first: what they join needs no further comparison
-        placed = stored(grouped(members.select("key", "id")), "placed")
-        if signatures is None:
-            several = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("key")
-            open_ids = placed.join(several, "key", "left_semi").select("id").distinct()
-            signatures = stored(texts.join(open_ids, "id", "left_semi").select("id", F.arrow_udf(_signatures, "binary")("text").alias("signature")), "signatures")
-        pairs = stored(pairs_apart(placed, signatures, most), "pairs")
-        found = similar(pairs.select("centre", "id").distinct())
-        if found.head(1):
-            links = found if links is None else links.union(found)
-            groups = components(links, "centre", "id")
-        if not pairs.where("more").head(1):
-            break
+    placed = stored(grouped(members.select("key", "id")), "placed")
+    several = placed.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("key")
+    open_ids = placed.join(several, "key", "left_semi").select("id").distinct()
+    signatures = stored(texts.join(open_ids, "id", "left_semi").select("id", F.arrow_udf(_signatures, "struct<signature: binary, shingles: binary>")("text").alias("s")).select("id", "s.*"), "signatures")
+    found = stored(links_apart(placed.join(several, "key", "left_semi"), signatures), "similar")
+    if found.head(1):
+        links = found if links is None else links.union(found)
+        groups = components(links, "centre", "id")
     rows = sketched.join(distinct.select("digest", "id"), "digest", "left")
     if links is not None:
         rows = rows.join(groups, F.col("id") == F.col("node"), "left").withColumn("id", F.coalesce("component", "id"))
