@@ -75,3 +75,21 @@ def test_log_moments(spark):
     times = ["31/May/2025:23:30:00 -0500", "31/Jun/2025:10:00:00 +0000", "01/May/2025:10:00:60 +0000", "01/may/2025:10:00:00 +0000", "01/May/2025:10:00:00\t+0000"]
     rows = spark.createDataFrame([(t,) for t in times], "t string").select(V.utc_day(V.log_moment(F.col("t"))).cast("string").alias("d"))
     assert [r.d for r in rows.collect()] == ["2025-06-01", None, None, None, None]
+
+
+def test_documents_are_written_in_order(spark, tmp_path):
+    from trawl.sources.files import write_documents
+
+    lines = [(f"/a b/{i % 3}.txt", i, f"é{i}") for i in range(5000)]
+    written = write_documents(spark.createDataFrame(lines, "path string, line_no long, line string").repartition(7), str(tmp_path))
+    assert {r.path: r.length for r in written.collect()} == {str(p): p.stat().st_size for p in (tmp_path / "a b").iterdir()}
+    assert (tmp_path / "a b" / "1.txt").read_text().splitlines() == [line for p, _, line in lines if p.endswith("1.txt")]
+
+
+def test_cell_jobs_leave_no_tables(spark, sf001):
+    from trawl.plans import cells
+
+    before = {t.name for t in spark.catalog.listTables()}
+    jobs = (cells.put_cells, cells.current_cells, cells.get_rows, cells.delete_rows, cells.wide_rows, cells.drop_cell_table)
+    assert all(job(spark, sf001).count() for job in jobs)
+    assert {t.name for t in spark.catalog.listTables()} == before

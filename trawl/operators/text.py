@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trawl.functions.text import single_space_tokens, utf16_length, whitespace_tokens
 
+PREVIEW_SLICES = 64
+
 TOKENIZERS = {"whitespace": whitespace_tokens, "single_space": single_space_tokens}
 
 
@@ -83,12 +85,14 @@ def preview(lines: DataFrame, doc_col: str, order_col: str, limit: int = 2000,
 
     Each kept line is followed by a newline; lengths are UTF-16 code units.
     Every kept line thus counts at least one, so a document keeps at most
-    ``limit`` lines; a rank filter cuts the others off before the running length is
-    taken, and a huge document costs a bounded number of rows.
+    ``limit`` lines.  Others are cut off before the running length is taken: first within hashed slices of
+    a document, so that several tasks share the sorting of a huge one, then within the whole document.
     """
-    first = Window.partitionBy(doc_col).orderBy(order_col)
-    head = (lines.select(doc_col, order_col, line_col, F.row_number().over(first).alias("_rn"))
-            .where(F.col("_rn") <= limit).drop("_rn"))
+    sliced = lines.select(doc_col, order_col, line_col, F.pmod(F.xxhash64(order_col), F.lit(PREVIEW_SLICES)).alias("_slice"))
+    head = sliced
+    for part in ([doc_col, "_slice"], [doc_col]):
+        first = Window.partitionBy(*part).orderBy(order_col)
+        head = head.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= limit).drop("_rn")
     gathered = _kept_lines(head, doc_col, order_col, limit, line_col).groupBy(doc_col).agg(
         F.sort_array(F.collect_list(F.struct(order_col, line_col))).alias("_lines"))
     text = F.concat_ws("", F.transform("_lines", lambda r: F.concat(r[line_col], F.lit("\n"))))

@@ -28,7 +28,7 @@ def local_session(app_name: str = "trawl", cores: int | str = "*", shuffle_parti
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", "2000")  # lines of a text preview
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", "2000")  # lines of a text preview: cuts them before the shuffle too
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

@@ -10,10 +10,12 @@ passes through the driver.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,6 +136,30 @@ def list_tree(spark: SparkSession, root: str, recursive: bool = True, parallelis
     return out
 
 
+def write_documents(lines: DataFrame, root: str, path: str = "path", order: str = "line_no", line: str = "line") -> DataFrame:
+    """Write the lines of every document to a file at its path below ``root``, in order; returns ``path`` and ``length`` of each.
+
+    Lines come sorted and go to the open file one by one, so a document may be larger than a task's memory.
+    """
+    checkpoint_dir(lines.sparkSession)
+    ship_code()
+    root = root.rstrip("/")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((p, v) for batch in batches for p, v in zip(batch.column("path").to_pylist(), batch.column("line").to_pylist(), strict=True))
+        for name, own in itertools.groupby(rows, key=lambda row: row[0]):
+            fs, inner = _fs(root + name)
+            fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+            length = 0
+            with fs.open_output_stream(inner) as file:
+                for _, text in own:
+                    length += file.write(text.encode() + b"\n")
+            yield pa.record_batch([pa.array([root + name]), pa.array([length])], ["path", "length"])
+
+    ordered = lines.select(F.col(path).alias("path"), F.col(order).alias("at"), F.col(line).alias("line")).repartition("path").sortWithinPartitions("path", "at")
+    return ordered.mapInArrow(write, "path string, length long").checkpoint(eager=True)
+
+
 BATCH_BYTES = 32 << 20  # file bodies handed to Spark at once
 
 
