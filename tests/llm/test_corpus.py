@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -189,6 +190,15 @@ def test_main_text_on_unseen_pages(spark):
     assert [r.text for r in main_text.extract_main_text(rows, model).collect()][:2] == ["One & two.", ""]
 
 
+def test_broken_markup_takes_linear_time():
+    texts = lambda page: [b.text for b in main_text.blocks(page)]
+    assert texts('<p>One</p><svg width="1"/><p>Two</p><svg><text>no</text></svg><p>Three') == ["One", "Two", "Three"]
+    start = time.monotonic()
+    for unit in ("<b ", "<b", "<!", "<p class='a' ", "<script ", "<svg/", '<a href="x">y'):
+        texts("<p>One</p>" + unit * (1_000_000 // len(unit)))
+    assert time.monotonic() - start < 20
+
+
 def test_near_vectors_against_all_pairs(spark):
     ship_code()
     r = np.random.default_rng(4)
@@ -200,6 +210,15 @@ def test_near_vectors_against_all_pairs(spark):
     assert [got[i] for i in range(205)] == [*((y @ y.T >= 0.95).sum(axis=1) - 1).tolist(), 0, 0, 0, 0]
 
 
+def test_near_vectors_of_several_lengths(spark):
+    r = np.random.default_rng(5)
+    x = [r.standard_normal(n) for n in (8, 8, 16)]
+    vectors = [x[i % 3] + 0.001 * i * np.eye(len(x[i % 3]))[0] for i in range(30)] + [r.standard_normal(24)]
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {v.vec_id: (v.n_links, v.component_id, v.kept) for v in near_vectors.link_vectors(docs).collect()}
+    assert got == {i: (9, i % 3, i < 3) for i in range(30)} | {30: (0, 30, True)}
+
+
 def test_pipeline_keeps_columns(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:4]:

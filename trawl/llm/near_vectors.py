@@ -132,28 +132,35 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
 
     ``n_links`` counts the other rows found with a cosine of at least ``least``, and ``component_id`` is the smallest id
     reachable over such links.  Vectors that are null, empty or zero, or have null or non-finite components, have no
-    links; vectors of unlike lengths are never linked.  Only the most frequent length goes through the trees; equal
-    vectors of any other length are still linked.
+    links; vectors of unlike lengths are never linked, and each length has a forest of its own.
     """
     x = F.col(embedding).cast("array<double>")
     valid = F.coalesce(F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0), F.lit(False))
     rows = stored(vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.when(valid, F.sha2(F.array_join(x, ","), 256)).alias("digest"), F.when(valid, x).alias("vector")), "vectors")
     distinct = stored(rows.where("digest is not null and vec_id is not null").groupBy("digest").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
-    sizes = distinct.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").first()
+    lengths = distinct.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).where("n > 1").orderBy("size").collect()
     out = rows.join(distinct.select("digest", "id", "copies"), "digest", "left")
-    if sizes is not None:
-        same = distinct.where(F.size("vector") == sizes["size"])
-        share = SAMPLE_ROWS / sizes["n"]
-        sample = same.where(F.pmod(F.xxhash64("digest"), F.lit(1_000_003)) <= int(min(1.0, share) * 1_000_003)).orderBy("digest").select("vector").toArrow()
-        forest = fit_forest(units(sample["vector"].combine_chunks()), sizes["n"])
-        shared = vectors.sparkSession.sparkContext.broadcast(vars(forest))
+    if lengths:
+        forests, leaves = {}, 0
+        for size, n in lengths:
+            picked = F.pmod(F.xxhash64("digest"), F.lit(1_000_003)) <= int(min(1.0, SAMPLE_ROWS / n) * 1_000_003)
+            sample = distinct.where((F.size("vector") == size) & picked).orderBy("digest").select("vector").toArrow()
+            forest = fit_forest(units(sample["vector"].combine_chunks()) if len(sample) else np.zeros((0, size)), n)
+            forests[size] = leaves, vars(forest)
+            leaves += TREES * (2 << forest.directions.shape[1])
+        shared = vectors.sparkSession.sparkContext.broadcast(forests)
 
         def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = Forest(**shared.value)
+            trees = {size: (first, Forest(**parts)) for size, (first, parts) in shared.value.items()}
             for batch in batches:
-                yield pa.array(trees.leaves(units(batch)) if len(batch) else [], pa.list_(pa.int64()))
-
-        placed = stored(same.withColumn("leaves", F.arrow_udf(find, "array<long>")("vector")), "placed").withColumn("leaf", F.explode("leaves"))
+                sizes, found = np.diff(np.asarray(batch.offsets)), [[]] * len(batch)
+                for size in trees.keys() & set(sizes.tolist()):
+                    own, (first, forest) = np.flatnonzero(sizes == size), trees[size]
+                    for i, numbers in zip(own, forest.leaves(units(batch.take(pa.array(own)))), strict=True):
+                        found[i] = numbers + first
+                yield pa.array(found, pa.list_(pa.int64()))
+
+        placed = stored(distinct.withColumn("leaves", F.arrow_udf(find, "array<long>")("vector")), "placed").withColumn("leaf", F.explode("leaves"))
         blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
         dealt = placed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))  # as many leaves as the forest has
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
