@@ -27,11 +27,12 @@ END = b""  # the token that ends every text; words are never empty
 OWN, POOLED = 47, 48
 CLASSES = 1 + OWN + POOLED
 HIDDEN = 24
-WINDOW = 32  # steps of truncated backpropagation
-STREAMS = 24  # at least
+WINDOW = 16  # steps of truncated backpropagation
+STREAMS = 48  # at least
 CHUNK_TOKENS = 2_000_000  # held by a task at once
 PART_TOKENS = 500_000  # dealt to one file
-PARTS, STEPS = 16, ((0, 1), (1, 4), (4, 16))  # parts of the texts learned from between two averages
+#: Parts of the texts learned from between two averages: first, last (exclusive), and how often they are gone through.
+PARTS, STEPS = 16, ((0, 1, 10), (1, 4, 3), (4, 16, 1))
 FREQUENT_SHARE = 1e-6
 MAX_COUNTED_WORDS = 300_000
 
@@ -85,48 +86,64 @@ class GatedNetwork:
         return logits[np.arange(len(h)), target] - np.log(np.exp(logits).sum(axis=1))
 
 
-def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01) -> None:
+def summed_by(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the ``rows`` of each class."""
+    order = np.argsort(classes, kind="stable")
+    present, first = np.unique(classes[order], return_index=True)
+    out = np.zeros((CLASSES, rows.shape[1]), np.float32)
+    out[present] = np.add.reduceat(rows[order], first)
+    return out
+
+
+def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01, passes: int = 1) -> None:
     """Fit ``net`` to class sequences by truncated backpropagation through time with Adam steps.
 
     Texts run through parallel streams; the state is carried from window to window and cleared after each text's end.
-    Few texts are gone through several times.
     """
     flow = np.concatenate([np.zeros(1, np.int32), *texts])
     size = len(flow) - 1
-    streams, epochs = min(size, max(STREAMS, size // 10_000)), max(1, min(12, 400_000 // size))
+    streams = min(size, max(STREAMS, size // 4_000))
     length = -(-size // streams)
     flow = np.resize(flow, streams * length + 1)  # the last stream is filled up from the beginning
-    given, target = (flow[i:i + streams * length].reshape(streams, length) for i in (0, 1))
+    given, target = (np.ascontiguousarray(flow[i:i + streams * length].reshape(streams, length).T) for i in (0, 1))
     values = [net.embed, net.recur, net.out, net.bias]
     first, second, at = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for epoch in range(epochs):
+    flat = lambda x: x.reshape(-1, x.shape[-1])
+    for epoch in range(passes):
         h = np.zeros((streams, HIDDEN), np.float32)
         for start in range(0, length, WINDOW):
-            slopes, kept = [np.zeros_like(v) for v in values], []
-            for t in range(start, min(start + WINDOW, length)):
-                h = h * (given[:, t] != 0)[:, None]
-                after, *parts = net.step(h, given[:, t])
-                kept.append((t, h, after, parts))
-                h = after
+            inputs, wanted = given[start:start + WINDOW], target[start:start + WINDOW].ravel()
+            goes_on = (inputs != 0).astype(np.float32)[:, :, None]
+            steps = len(inputs)
+            before, after = np.empty((2, steps, streams, HIDDEN), np.float32)
+            parts = []
+            for t in range(steps):
+                before[t] = h * goes_on[t]
+                h, *kept = net.step(before[t], inputs[t])
+                after[t] = h
+                parts.append(kept)
+            logits = flat(after) @ net.out + net.bias
+            miss = np.exp(logits - logits.max(axis=1, keepdims=True))
+            miss /= miss.sum(axis=1, keepdims=True)
+            miss[np.arange(len(miss)), wanted] -= 1
+            from_output = (miss @ net.out.T).reshape(after.shape)
+            into, past_slopes = np.empty((2, steps, streams, 3 * HIDDEN), np.float32)
             back = np.zeros_like(h)
-            for t, before, after, (update, reset, new, past) in reversed(kept):
-                logits = after @ net.out + net.bias
-                miss = np.exp(logits - logits.max(axis=1, keepdims=True))
-                miss /= miss.sum(axis=1, keepdims=True)
-                miss[np.arange(streams), target[:, t]] -= 1
-                slopes[2] += after.T @ miss
-                slopes[3] += miss.sum(axis=0)
-                back = back + miss @ net.out.T
-                to_new = back * update * (1 - new**2)
-                to_gates = np.concatenate([back * (new - before) * update * (1 - update), to_new * past * reset * (1 - reset)], axis=1)
-                np.add.at(slopes[0], given[:, t], np.concatenate([to_gates, to_new], axis=1))
-                to_past = np.concatenate([to_gates, to_new * reset], axis=1)
-                slopes[1] += before.T @ to_past
-                back = (back * (1 - update) + to_past @ net.recur.T) * (given[:, t] != 0)[:, None]
+            for t in range(steps - 1, -1, -1):
+                update, reset, new, past = parts[t]
+                back += from_output[t]
+                to_new = back * update * (1 - new * new)
+                into[t, :, :HIDDEN] = back * (new - before[t]) * update * (1 - update)
+                into[t, :, HIDDEN:2 * HIDDEN] = to_new * past * reset * (1 - reset)
+                into[t, :, 2 * HIDDEN:] = to_new
+                past_slopes[t] = into[t]
+                past_slopes[t, :, 2 * HIDDEN:] *= reset
+                back = (back * (1 - update) + past_slopes[t] @ net.recur.T) * goes_on[t]
+            slopes = [summed_by(inputs.ravel(), flat(into)), flat(before).T @ flat(past_slopes), flat(after).T @ miss, miss.sum(axis=0)]
             at += 1
-            pace = rate * (1 - 0.9 * (epoch * length + start) / (epochs * length))
+            pace = rate * (1 - 0.9 * (epoch * length + start) / (passes * length))
             for value, slope, mean, square in zip(values, slopes, first, second, strict=True):
-                slope /= streams * len(kept)
+                slope /= len(miss)
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 value -= pace * (mean / (1 - 0.9**at)) / (np.sqrt(square / (1 - 0.99**at)) + 1e-6)
@@ -135,13 +152,14 @@ def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01
 def fit_network(coded: DataFrame) -> GatedNetwork:
     """Train on every row of ``codes``, the classes of a text as bytes.
 
-    Each task goes on from the shared weights with its own texts; then the weights are averaged by the tokens learned from.
+    Each task goes on from the shared weights with its own texts; then the weights are averaged by the tokens learned
+    from.  The first texts are gone through several times, so that the averages of later ones start from a common ground.
     """
     net = GatedNetwork.new()
-    for step, (first, last) in enumerate(STEPS):
+    for step, (first, last, passes) in enumerate(STEPS):
         shared = coded.sparkSession.sparkContext.broadcast(vars(net))
 
-        def learn(batches: Iterator[pa.RecordBatch], first=first, last=last, rate=0.01 / (step + 1), shared=shared) -> Iterator[pa.RecordBatch]:
+        def learn(batches: Iterator[pa.RecordBatch], first=first, last=last, passes=passes, rate=0.01 / (step + 1), shared=shared) -> Iterator[pa.RecordBatch]:
             own = GatedNetwork(**{k: v.copy() for k, v in shared.value.items()})
             texts, held, learned, at = [], 0, 0, 0
             for batch in batches:
@@ -151,18 +169,20 @@ def fit_network(coded: DataFrame) -> GatedNetwork:
                         held += len(codes)
                     at += 1
                     if held >= CHUNK_TOKENS:
-                        train_network(own, texts, rate)
+                        train_network(own, texts, rate, passes)
                         texts, held, learned = [], 0, learned + held
             if held:
-                train_network(own, texts, rate)
+                train_network(own, texts, rate, passes)
             if learned + held:
-                yield pa.record_batch({"n": pa.array([learned + held], pa.int64())} | {k: pa.array([v.tobytes()], pa.binary()) for k, v in vars(own).items()})
-
-        found = coded.mapInArrow(learn, "n long, embed binary, recur binary, out binary, bias binary").collect()
-        if found:
-            shares = np.array([r.n for r in found]) / sum(r.n for r in found)
-            mean = lambda k, like: sum(w * np.frombuffer(r[k], np.float32) for w, r in zip(shares, found, strict=True)).astype(np.float32).reshape(like.shape)
-            net = GatedNetwork(**{k: mean(k, v) for k, v in vars(net).items()})
+                weights = np.concatenate([v.ravel() for v in vars(own).values()] + [np.ones(1)])
+                yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights * (learned + held))], ["at", "total"])
+
+        sums = coded.mapInArrow(learn, "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toPandas()
+        if len(sums):
+            total = sums.sort_values("at")["total"].to_numpy()
+            sizes = np.cumsum([v.size for v in vars(net).values()])
+            found = np.split((total[:-1] / total[-1]).astype(np.float32), sizes[:-1])
+            net = GatedNetwork(**{k: x.reshape(v.shape) for (k, v), x in zip(vars(net).items(), found, strict=True)})
     return net
 
 
