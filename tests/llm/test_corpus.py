@@ -226,6 +226,17 @@ def test_pipeline_keeps_columns(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
 
 
+def test_stages_keep_columns_with_any_name(spark, odd_docs):
+    # the credential is made up for this test
+    extra = {name: F.concat(F.lit(name), F.coalesce(F.col("doc_id"), F.lit(0)).cast("string")) for name in ("_key", "_row", "_hash", "_spans", "_position", "_source")}
+    docs = odd_docs.withColumn("text", F.concat("text", F.lit(" password = hunter2hunter2"))).withColumns(extra)
+    for stage in (secret_scan.redact_secrets, mixing.apply_mix, near_duplicates.drop_near_duplicates):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id or 0}" for r in rows for name in extra)
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     ranks = {bytes([i]): i for i in range(256)}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keeps_columns(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a ``job`` that returns the columns it is given: columns whose names begin with ``_`` can't clash with its own.
+
+    They have other names while it runs, save for those that the call names.
+    """
+    @functools.wraps(job)
+    def run(docs: DataFrame, *args, **named) -> DataFrame:
+        used = [a for a in (*args, *named.values()) if isinstance(a, str)]
+        apart = [f"column {i}" if c.startswith("_") and c not in used else c for i, c in enumerate(docs.columns)]
+        return job(docs.toDF(*apart), *args, **named).toDF(*docs.columns)
+
+    return run
+
+
 def fold(id_column: str, folds: int) -> Column:
     """Fold of a row: CRC-32 of the id written as text, modulo ``folds`` (null ids: fold 0)."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds, F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from trawl.llm.common import documents, stored
+from trawl.llm.common import documents, keeps_columns, stored
 
 MAX_PASSES = 3
 
@@ -102,6 +102,7 @@ def row_hash(docs: DataFrame) -> Column:
     return F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind])
 
 
+@keeps_columns
 def apply_mix(docs: DataFrame, weights=cycling_weights, text: str = "text", source: str = "source", most: int = MAX_PASSES) -> DataFrame:
     """The mixed documents in training order: each as often as the mix reads it, with the columns of ``docs``.
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.llm.common import documents, possibly_in, stored
+from trawl.llm.common import documents, keeps_columns, possibly_in, stored
 from trawl.llm.components import components
 
 WORDS = 5
@@ -281,6 +281,7 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     return rows.select("doc_id", "digest", F.col("id").alias("class_id"), F.col("doc_id").eqNullSafe(F.col("id")).alias("kept"))
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Keep one row of each class of equal or near-equal texts: the one with the smallest id, whole and unchanged."""
     key = lambda digest, i: F.concat_ws(":", digest, F.coalesce(i.cast("string"), F.lit("none"))).alias("_row")

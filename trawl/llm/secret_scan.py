@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trawl.llm.common import documents, stored
+from trawl.llm.common import documents, keeps_columns, stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -96,6 +96,7 @@ def judge_secrets(docs: DataFrame, text: str = "text", owner: str = "source", re
     return scanned, judged
 
 
+@keeps_columns
 def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "lang") -> DataFrame:
     """Replace every credential in ``text`` by ``[secret]``; copied examples and all other text stay.
 
