@@ -5,6 +5,8 @@ import pytest
 
 from trawl.plans import streams as S
 from trawl.plans import text, weblog
+from trawl.streaming.jobs import batch_word_count
+from trawl.tables import table
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +111,13 @@ def test_stream_event_and_ip_counts(spark, sf001):
 
 
 def test_line_source_word_count(spark, sf001):
-    got = S.custom_source_word_count(spark, sf001, batches=3).toPandas()
+    lines = [r.line.encode() + b"\n" for r in table(spark, sf001, "text_lines").select("line").collect()]
+
+    def connect(start, in_vain):  # every connection breaks off after a thousand bytes
+        yield b"".join(lines[start:])[:1000 * 2 ** in_vain]
+        raise ConnectionResetError
+
+    got = S.follow_feed(spark, connect, len(lines), batch_word_count, "word string, n bigint", batches=3).toPandas()
     assert got.batch_id.nunique() == 3
     truth = text.word_count_single_space(spark, sf001).toPandas().set_index("word").n.sort_index()
     pd.testing.assert_series_equal(_per_word(got), truth, check_names=False)

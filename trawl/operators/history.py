@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trawl.operators.cells import CELL_KEY, accepted_mutations
+from trawl.session import checkpoint_dir
 
 SLOT = 3_600_000  # versions in a slot; an hour if they are milliseconds
 
@@ -39,6 +40,8 @@ def cell_history(mutations: DataFrame, families: list[str], slot: int = SLOT) ->
     puts = log.where(F.col("op") == "put").groupBy(*CELL_KEY, "version").agg(F.max_by("value", "mutation_id").alias("value"))
     deletes = log.where(F.col("op") == "delete_row").select("row_key", "version", F.col("version").alias("deleted")).distinct()
     changes = puts.unionByName(deletes, allowMissingColumns=True).withColumn("slot", F.expr(f"version div {int(slot)}"))
+    checkpoint_dir(mutations.sparkSession)
+    changes = changes.checkpoint()  # read four times below
     erased = with_next(changes, ["row_key"], "deleted", "next_delete", own=True).where("deleted is null")
     periods = with_next(erased, CELL_KEY, "version", "next_put", own=False).where(~F.col("next_delete").eqNullSafe(F.col("version")))
     valid_to = F.least("next_delete", "next_put")  # skips nulls

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trawl.operators.ranking import with_position
 from trawl.operators.visits import log_moment, utc_hour
 from trawl.operators.weblog import filter_located, ip_field, locate_ips, parse_combined_log
 from trawl.sources.fs import path_exists
 from trawl.streaming import jobs as J
+from trawl.streaming.feed import Connect, feed_ranges, read_ranges
 from trawl.streaming.replay import Replay
 from trawl.streaming.sources import socket_lines
 from trawl.streaming.totals import keep_totals, latest_totals
@@ -30,6 +32,9 @@ TOPIC_KEY = ["topic", "partition"]
 # Offsets per sequence in one batch of a replayed log; Spark reads them with many tasks.
 MAX_OFFSETS_PER_TRIGGER = 10_000_000
 
+# Lines that one reader of a feed asks for.
+MAX_LINES_PER_READER = 100_000
+
 
 def kafka_decode_lines(spark: SparkSession, folder: str, topics: str = "weblog,chatter") -> DataFrame:
     """Distinct messages of the given comma-separated topics, decoded as UTF-8 lines."""
@@ -170,12 +175,26 @@ def province_hours(spark: SparkSession, target: str) -> DataFrame:
     return latest_totals(spark, target, "hour timestamp, province string, pv bigint")
 
 
-def custom_source_word_count(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """Single-space word counts per batch of the replayable line source over ``text_lines``."""
-    limit = _limit_for(table(spark, folder, "text_lines"), [], "line_id", batches)
-    base = scratch_path(spark, "custom_source_word_count")
-    _drain(_start(_lines(spark, folder, limit), J.batch_word_count, base))
-    return _result(spark, base, "word string, n bigint")
+def follow_feed(spark: SparkSession, connect: Connect, lines: int, transform, types: str, batches: int = 4) -> DataFrame:
+    """Follow a feed's first ``lines`` lines in at least ``batches`` batches, connecting again whenever it breaks off.
+
+    ``transform`` gets each batch's ``position``, ``line`` and ``connection``; its results, with columns of the given ``types``,
+    come back with their ``batch_id``.  Several readers share a batch.
+    """
+    base = scratch_path(spark, "follow_feed")
+    per_batch = max(1, min(MAX_OFFSETS_PER_TRIGGER, math.ceil(lines / batches)))
+    share = min(MAX_LINES_PER_READER, math.ceil(per_batch / 2))
+    _drain(J.run_per_batch(feed_ranges(spark, lines, per_batch), lambda ranges: transform(read_ranges(ranges, connect, share)),
+                           f"{base}/out", f"{base}/checkpoint"))
+    return _result(spark, base, types)
+
+
+def store_feed(spark: SparkSession, connect: Connect, lines: int) -> DataFrame:
+    """Every line of a feed with its ``position`` and the ``connection`` that delivered it, numbered from 1 over all readers."""
+    stored = follow_feed(spark, connect, lines, lambda batch: batch, "position bigint, line string, connection string")
+    first_lines = stored.groupBy("connection").agg(F.min("position").alias("first"))
+    numbers = with_position(first_lines, [F.col("first")], "number").select("connection", F.col("number").cast("int"))
+    return stored.join(numbers, "connection").select("position", "line", F.col("number").alias("connection"))
 
 
 def socket_word_count(spark: SparkSession, folder: str, host: str | None = None, port: int | None = None,
