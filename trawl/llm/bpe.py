@@ -126,10 +126,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
 
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that a list of token ids stands for; unknown ids raise an error, a null list gives null."""
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer_json(ranks))
+    shared = rows.sparkSession.sparkContext.broadcast(byte_table(Tokenizer.from_str(tokenizer_json(ranks))))
 
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = np.array(byte_table(Tokenizer.from_str(shared.value)), object)
+        table = np.array(shared.value, object)
         for batch in lists:
             found = (v.values for v in batch)
             yield pa.array([None if v is None else b"".join(table[v.to_numpy(zero_copy_only=False)].tolist()) for v in found], pa.binary())
@@ -138,14 +138,16 @@ def decode_ids(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into:
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document, decode the ids again, and return digests of both.
+    """Encode every document, decode the ids again, and return digests of both and of the tokens' places in the text.
 
-    One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.  The rank file is read from
+    One row per document: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``, and ``offsets_sha256`` over the first code points
+    of all tokens, then the code points past each token's last, joined by commas.  The rank file is read from
     ``tokenizer_dir``, by default the folder in the environment variable TOKENIZER_DIR.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    tokens = encode_texts(documents(spark, folder).select("doc_id", "text"), ranks, offsets=False).select("doc_id", F.col("tokens.ids").alias("ids"))
+    tokens = encode_texts(documents(spark, folder).select("doc_id", "text"), ranks).select("doc_id", "tokens.*")
+    digest = lambda *lists: F.sha2(F.concat_ws(",", *(F.col(c).cast("array<string>") for c in lists)), 256)
     return decode_ids(tokens, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), digest("starts", "ends").alias("offsets_sha256"),
     )

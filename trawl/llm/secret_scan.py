@@ -27,7 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 BARE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "bare")
-EXAMPLE_OWNERS = 4  # a value held by so many owners is a copied example
+EXAMPLE_OWNERS = 4  # a value held by so many owners is a copied example,
+EXAMPLE_REPOSITORIES = 8  # and so is one that several owners hold in so many repositories; a single owner's stays theirs
 LEAST_ENTROPY = 3.0  # bits a character, from which on a value looks random
 
 FOUND = "struct<base: string, n_assign: long, n_access: long, n_hex: long, values: array<struct<kind: string, start: int, end: int, value: string, random: boolean>>>"
@@ -87,7 +88,8 @@ def judge_secrets(docs: DataFrame, text: str = "text", owner: str = "source", re
         .distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    verdict = F.when(F.col("owners") >= EXAMPLE_OWNERS, "example").when(F.col("v.random"), "live").otherwise("weak")
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | ((F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES))
+    verdict = F.when(copied, "example").when(F.col("v.random"), "live").otherwise("weak")
     judged = (
         held.groupBy("text_key").agg(F.first("found.values").alias("values")).select("text_key", F.explode("values").alias("v"))
         .withColumn("value", F.col("v.value")).join(owned, "value")
