@@ -49,6 +49,15 @@ def test_token_digests_equal_the_public_encoder(spark, folder):
         assert tuple(rows[i]) == want
 
 
+def test_tokens_stay_with_their_rows(spark):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    docs = spark.range(0, 3 * bpe.SLICE + 7, 1, 1).selectExpr("id", "concat('row ', id, ' é') AS text")  # one batch, several slices
+    coded = bpe.encode_texts(docs, ranks).select("id", "text", "tokens.*")
+    rows = bpe.decode_ids(coded, ranks).collect()
+    assert len(rows) == 3 * bpe.SLICE + 7
+    assert all(r.text == f"row {r.id} é" == bytes(r.decoded).decode() and r.ends[-1] == len(r.text) for r in rows)
+
+
 def test_secret_spans_against_plain_patterns(spark, folder):
     kinds = [("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     rows = {r.doc_id: r for r in secret_scan.secret_spans(spark, folder).collect()}

@@ -25,6 +25,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Texts are split into these pieces, and no token crosses them: contractions, letters, digits, other marks, white space.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 MAX_CACHED_PIECES = 300_000
+MAX_CACHED_CHARACTERS = 8_000_000
+SLICE = 500  # texts whose tokens are held at a time
 
 
 def byte_characters() -> list[str]:
@@ -70,20 +72,30 @@ def byte_table(tokenizer: Tokenizer) -> list[bytes]:
     return tokens
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in short arrays, so that results don't pile up."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), SLICE):
+            yield batch.slice(at, SLICE)
+
+
 class PieceIds(dict):
     """Token ids of text pieces, as int32 bytes; the library encodes the pieces not met before."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.characters = 0
 
     def encode(self, text: str) -> np.ndarray:
         pieces = SPLIT.findall(text)
-        if len(self) > MAX_CACHED_PIECES:
+        if len(self) > MAX_CACHED_PIECES or self.characters > MAX_CACHED_CHARACTERS:
             self.clear()
+            self.characters = 0
         if new := [p for p in set(pieces) if p not in self]:
             for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 self[piece] = np.array(found.ids, np.int32).tobytes()
+                self.characters += len(piece)
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
@@ -110,7 +122,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(shared.value)
         pieces, sizes = PieceIds(tokenizer), np.array([len(t) for t in byte_table(tokenizer)])
-        for batch in texts:
+        for batch in slices(texts):
             values = [v or "" for v in batch.to_pylist()]
             ids = [pieces.encode(v) for v in values]
             columns = [ids]
@@ -130,7 +142,7 @@ def decode_ids(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into:
 
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.array(shared.value, object)
-        for batch in lists:
+        for batch in slices(lists):
             found = (v.values for v in batch)
             yield pa.array([None if v is None else b"".join(table[v.to_numpy(zero_copy_only=False)].tolist()) for v in found], pa.binary())
 
