@@ -38,6 +38,17 @@ def test_replayed_batches_read_each_record_once(spark, tmp_path):
     assert {r.batch_id for r in out} == {0, 1, 2}
 
 
+def test_gaps_between_offsets_make_no_batches(spark, tmp_path):
+    rows = [(part, i * step, f"{part}-{i}") for part, step in (("wide", 10), ("dense", 1)) for i in range(12)]
+    replay = Replay(spark.createDataFrame(rows, "part string, at long, line string"), ["part"], "at", 4)
+    query = jobs.run_per_batch(replay.ranges(), replay.records, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    out = jobs.read_batches(spark, f"{tmp_path}/out", "part string, at long, line string").collect()
+    assert sorted((r.part, r["at"], r.line) for r in out) == sorted(rows)
+    assert {r.batch_id for r in out} == {0, 1, 2}
+
+
 def test_invalid_bytes_do_not_stop_decoding(spark):
     messages = spark.createDataFrame([("t", 0, 1, b"ok"), ("t", 0, 2, b"a\xffb"), ("t", 0, 2, b"a\xffb")], "topic string, partition int, offset long, value binary")
     assert sorted(r.line for r in jobs.decode_messages(messages).collect()) == ["a�b", "ok"]

@@ -60,7 +60,7 @@ def _start(replay: Replay, transform, base: str, **options):
 
 def _limit_for(log: DataFrame, keys: list[str], offset: str, batches: int) -> int:
     """Offsets per trigger that give at least ``batches`` batches, within the usual limit."""
-    spans = log.groupBy(*keys).agg((F.max(offset) - F.min(offset) + 1).alias("span"))
+    spans = log.groupBy(*keys).agg(F.least(F.max(offset) - F.min(offset) + 1, F.count(offset)).alias("span"))  # gaps don't count
     longest = spans.agg(F.max("span")).first()[0] or 1
     return min(MAX_OFFSETS_PER_TRIGGER, math.ceil(longest / batches))
 

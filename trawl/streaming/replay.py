@@ -12,6 +12,7 @@ gets the same ranges from the query's checkpoint.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,17 +26,26 @@ SOURCE_NAME = "replay_log"
 
 
 class OffsetRangeReader(SimpleDataSourceStreamReader):
-    """Cuts each sequence into ranges of at most ``limit`` offsets; positions are ``{sequence: next offset}``."""
+    """Cuts each sequence into ranges of at most ``limit`` offsets, or at its ``cuts`` if it has any.
 
-    def __init__(self, starts: dict[str, int], ends: dict[str, int], limit: int):
-        self.starts, self.ends, self.limit = starts, ends, limit
+    Positions are ``{sequence: next offset}``.
+    """
+
+    def __init__(self, starts: dict[str, int], ends: dict[str, int], limit: int, cuts: dict[str, list[int]] | None = None):
+        self.starts, self.ends, self.limit, self.cuts = starts, ends, limit, cuts or {}
+
+    def _stop(self, key: str, at: int) -> int:
+        """End of the range that begins at an offset."""
+        if key in self.cuts:
+            return next((cut for cut in self.cuts[key] if cut > at), self.ends[key])
+        return at + self.limit
 
     def initialOffset(self) -> dict:
         return self.starts
 
     def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
         at = self.starts | start
-        end = at | {key: max(at[key], min(last, at[key] + self.limit)) for key, last in self.ends.items()}
+        end = at | {key: max(at[key], min(last, self._stop(key, at[key]))) for key, last in self.ends.items()}
         return self.readBetweenOffsets(start, end), end
 
     def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
@@ -55,12 +65,15 @@ class ReplayLogSource(DataSource):
 
     def simpleStreamReader(self, schema) -> OffsetRangeReader:
         return OffsetRangeReader(json.loads(self.options["starts"]), json.loads(self.options["ends"]),
-                                 int(self.options["limit"]))
+                                 int(self.options["limit"]), json.loads(self.options["cuts"]))
 
 
 @dataclass
 class Replay:
-    """A stored log replayed in micro-batches of at most ``limit`` offsets per sequence."""
+    """A stored log replayed in micro-batches of at most ``limit`` offsets per sequence.
+
+    Sequences with wide gaps between their offsets are cut into batches of about ``limit`` records instead, so gaps take no time.
+    """
 
     log: DataFrame
     keys: list[str]
@@ -73,12 +86,22 @@ class Replay:
         ship_code()
         spark.dataSource.register(ReplayLogSource)
         bounds = (self.log.where(F.col(self.offset).isNotNull()).groupBy(*self.keys)
-                  .agg(F.min(self.offset).alias("_first"), F.max(self.offset).alias("_last")).collect())
+                  .agg(F.min(self.offset).alias("_first"), F.max(self.offset).alias("_last"), F.count(F.lit(1)).alias("_n")).collect())
         named = {json.dumps([b[k] for k in self.keys]): b for b in bounds if b["_first"] is not None}
+        gappy = {key: math.ceil(b["_n"] / self.limit) for key, b in named.items() if b["_last"] - b["_first"] >= max(self.limit, 2 * b["_n"])}
         return (spark.readStream.format(SOURCE_NAME)
                 .option("starts", json.dumps({key: b["_first"] for key, b in named.items()}))
                 .option("ends", json.dumps({key: b["_last"] + 1 for key, b in named.items()}))
-                .option("limit", str(self.limit)).load())
+                .option("limit", str(self.limit)).option("cuts", json.dumps(self._cuts(gappy))).load())
+
+    def _cuts(self, parts: dict[str, int]) -> dict[str, list[int]]:
+        """Offsets that cut each sequence into so many parts of about the same number of records."""
+        most = max(parts.values(), default=1)
+        if most == 1:
+            return {key: [] for key in parts}
+        marks = F.percentile_approx(self.offset, [i / most for i in range(1, most)], max(10_000, 10 * most)).alias("_marks")
+        found = {json.dumps([r[k] for k in self.keys]): r["_marks"] for r in self.log.groupBy(*self.keys).agg(marks).collect()}
+        return {key: [found[key][most * i // n - 1] + 1 for i in range(1, n)] for key, n in parts.items()}
 
     def records(self, ranges: DataFrame) -> DataFrame:
         """The distinct records of a batch of ranges (one row per sequence)."""
