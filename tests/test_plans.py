@@ -84,3 +84,11 @@ def test_closure_known_pairs_are_not_reshuffled(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "Bucketed: true" in plan
     assert "Exchange" not in plan
+
+
+def test_filters_on_parsed_lines_do_not_parse_again(spark, sf001):
+    from trawl.operators.visits import dated_requests
+    from trawl.tables import table
+
+    dated = dated_requests(table(spark, sf001, "access_log"))
+    assert dated._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1

@@ -81,7 +81,9 @@ def with_regexp_groups(df: DataFrame, source: str, pattern: str, names: list[str
     result is always exact.  Groups are null when the text does not match.
 
     The rewrite is kept in its own column so the optimizer cannot inline it
-    into every group expression.
+    into every group expression.  The results come as the only row of an
+    inlined array, since the optimizer would copy the whole rewrite into every
+    later filter on them, once for each mention.
     """
     n = len(names)
     c = F.col(source)
@@ -100,5 +102,5 @@ def with_regexp_groups(df: DataFrame, source: str, pattern: str, names: list[str
         F.when(clean, F.get(F.col("_rx_parts"), i)).when(F.col("_rx_ok"), F.regexp_extract(c, pattern, i + 1)).alias(name)
         for i, name in enumerate(names)
     ]
-    keep = [x for x in df.columns]
-    return staged.select(*keep, F.col("_rx_ok").alias(matched_name), *groups)
+    found = F.struct(F.col("_rx_ok").alias(matched_name), *groups)
+    return staged.select(*df.columns, F.inline(F.array(found)))

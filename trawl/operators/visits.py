@@ -85,8 +85,9 @@ def page_transitions(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
     seams = paged.select("first", "last", F.lag("last").over(path).alias("before"), F.lead("first").over(path).alias("after"))
     ends = F.when(F.col("after").isNull(), F.struct(F.col("last").alias("page"), F.lit(None).cast("string").alias("next_page")))
     between = seams.select(F.explode(F.array_compact(F.array(F.struct(F.col("before").alias("page"), F.col("first").alias("next_page")), ends))).alias("s")).select("s.*")
-    order = Window.partitionBy("ip", "slot").orderBy("moment", "line_id")
-    within = slotted.where(F.col("page").isNotNull()).select("page", F.lead("page").over(order).alias("next_page")).where(F.col("next_page").isNotNull())
+    # requests without a page stand apart and are dropped afterwards, so that both uses of the requests share one shuffle
+    order = Window.partitionBy("ip", "slot", F.col("page").isNull()).orderBy("moment", "line_id")
+    within = slotted.select("page", F.lead("page").over(order).alias("next_page")).where(F.col("next_page").isNotNull())
     return within.unionByName(between).groupBy("page", "next_page").agg(F.count(F.lit(1)).alias("n"))
 
 
