@@ -25,6 +25,24 @@ def test_prefix_tables_on_random_texts():
         assert encoder.encode(library.normalize(text)).tolist() == library.encode(text), text
 
 
+def test_later_tasks_of_a_process_keep_the_encoder(spark):
+    shared = spark.sparkContext.broadcast({"model": model()})
+    encoder = piece_bpe.encoder_of(shared)
+    encoder.encode("▁remembered")
+    assert piece_bpe.encoder_of(shared) is encoder and "▁remembered" in encoder
+
+
+def test_stretches_in_use_are_not_forgotten(monkeypatch):
+    monkeypatch.setattr(piece_bpe, "MAX_CACHED", 20)
+    encoder, built = piece_bpe.PrefixEncoder(piece_bpe.PieceVocabulary(SentencePieceProcessor(model_proto=model()))), []
+    last_pieces = encoder.last_pieces
+    monkeypatch.setattr(encoder, "last_pieces", lambda stretch: built.append(stretch) or last_pieces(stretch))
+    for i in range(100):
+        encoder["▁often"], encoder[f"▁{i}"]
+        assert len(encoder) + len(encoder.older) <= 20
+    assert built.count("▁often") == 1
+
+
 def test_digests_of_odd_texts(spark, tmp_path):
     library = SentencePieceProcessor(model_proto=model())
     rows = [(i, text, "x") for i, text in enumerate(ODD_TEXTS)]

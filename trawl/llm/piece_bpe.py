@@ -7,7 +7,7 @@ of the prefix before it: merging the two from their characters gives the same tw
 entries back from the end of the text gives the ids.
 
 Merges never join characters that no piece holds side by side, so the table is built for one stretch between
-such places at a time, and short stretches are remembered.
+such places at a time, and short stretches are remembered.  A worker process keeps what it remembers for its later tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -100,6 +101,7 @@ class PrefixEncoder(dict):
     def __init__(self, vocabulary: PieceVocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}  # stretches remembered before the latest ones; those that come up again move back
         self.joined = np.zeros(1 << PAIR_BITS, bool)  # characters that stand next to each other in a piece
         self.fitting: dict[int, bool] = {}  # by the number of a pair
         self.lengths = {i: len(piece) for piece, i in vocabulary.ids.items()}
@@ -136,6 +138,17 @@ class PrefixEncoder(dict):
         return table
 
     def __missing__(self, stretch: str) -> bytes:
+        value = self.older.get(stretch)
+        if value is None:
+            value = self.pieces_of(stretch)
+        if len(stretch) <= MAX_CACHED_LENGTH:
+            if len(self) >= MAX_CACHED // 2:
+                self.older = dict(self)
+                self.clear()
+            self[stretch] = value
+        return value
+
+    def pieces_of(self, stretch: str) -> bytes:
         table, lengths, at, found = self.last_pieces(stretch), self.lengths, len(stretch), []
         while at:
             piece = table[at]
@@ -146,12 +159,7 @@ class PrefixEncoder(dict):
                 at -= 1
                 found += [self.vocabulary.bytes[b] for b in reversed(stretch[at].encode())]
         found.reverse()
-        value = array("i", found).tobytes()
-        if len(stretch) <= MAX_CACHED_LENGTH:
-            if len(self) > MAX_CACHED:
-                self.clear()
-            self[stretch] = value
-        return value
+        return array("i", found).tobytes()
 
     def encode(self, normalized: str) -> np.ndarray:
         """Piece ids of a text in which spaces are written as in pieces.
@@ -169,16 +177,34 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def library_of(shared: Broadcast) -> SentencePieceProcessor:
+    """The library's processor for a broadcast ``{"model": bytes}``.
+
+    A broadcast value stays in a worker process from task to task, so what is built from it is kept there too.
+    """
+    held = shared.value
+    if "library" not in held:
+        held["library"] = SentencePieceProcessor(model_proto=held["model"])
+    return held["library"]
+
+
+def encoder_of(shared: Broadcast) -> PrefixEncoder:
+    """The encoder for a broadcast model, with all that it remembers from earlier tasks of this process."""
+    held = shared.value
+    if "encoder" not in held:
+        held["encoder"] = PrefixEncoder(PieceVocabulary(library_of(shared)))
+    return held["encoder"]
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the piece ids of every whole text, without begin or end ids.
 
     Null texts count as empty and give an empty list.  An existing column named ``into`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = SentencePieceProcessor(model_proto=shared.value)
-        encoder = PrefixEncoder(PieceVocabulary(library))
+        library, encoder = library_of(shared), encoder_of(shared)
         for batch in texts:
             ids = [encoder.encode(library.normalize(v)) if v else np.zeros(0, np.int32) for v in (x.as_py() for x in batch)]
             bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
@@ -189,10 +215,10 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
 
 def decode_pieces(rows: DataFrame, model: bytes, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the text that a list of piece ids stands for; unknown ids raise an error, a null list gives null."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast({"model": model})
 
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = SentencePieceProcessor(model_proto=shared.value)
+        library = library_of(shared)
         for batch in lists:
             found = (v.values for v in batch)  # one text at a time, as a list of numbers takes much memory
             yield pa.array([None if v is None else library.decode(v.to_numpy(zero_copy_only=False).tolist()) for v in found], pa.string())
