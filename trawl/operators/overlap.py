@@ -2,38 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trawl.operators.ranking import top_k_per_group
-from trawl.session import checkpoint_dir
-
-BLOCK = 200  # items of a member that are paired in one go
-PREVIEW_SHARE = 8  # one in so many members is looked at first
-
-
-def _pairs(rows: DataFrame, worthwhile: Column) -> DataFrame:
-    """``item``, ``related`` (the larger one) and ``common``, their members in common, for pairs that are ``worthwhile``.
-
-    The items of a very active member are split into blocks, and each two blocks are joined apart from the others.
-    """
-    block = F.pmod(F.xxhash64("item"), "blocks")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    cells = rows.withColumn("block", block).withColumn("_other", other).withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")}).drop("_other")
-    a, b = cells.alias("a"), cells.alias("b")
-    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("member", "low", "high")]
-    once = (F.col("a.item") < F.col("b.item")) & ((F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block")))
-    met = a.join(b, same_cell[0] & same_cell[1] & same_cell[2] & once & worthwhile)
-    return met.groupBy(F.col("a.item").alias("item"), F.col("b.item").alias("related")).agg(
-        F.count(F.lit(1)).alias("common"), F.first(F.col("a.n") + F.col("b.n")).alias("both"))
-
-
-def _best(pairs: DataFrame, k: int, least_common: int) -> DataFrame:
-    """The ``k`` most similar partners of every item, seen from either side of a pair."""
-    similar = pairs.where(F.col("common") >= least_common).withColumn("similarity", F.col("common") / (F.col("both") - F.col("common")))
-    sides = F.array(F.struct("item", "related"), F.struct(F.col("related").alias("item"), F.col("item").alias("related")))
-    either = similar.select(F.explode(sides).alias("s"), "common", "similarity").select("s.*", "common", "similarity")
-    return top_k_per_group(either, ["item"], [F.desc("similarity"), F.asc("related")], k)
+from trawl.session import checkpoint_dir, ship_code
+
+LEAST_BLOCKS, BLOCK_ROWS = 4, 1_000_000  # items are dealt into at least so many blocks, and one more for so many members of items
+LIST_LENGTH = 100_000  # members of an item in one row, about
+
+
+def _flat(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All members of a block's rows, with the row of each."""
+    lists = block["members"].combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    return lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+
+
+def best_of_block(block: pa.Table, others: pa.Table, k: int, least_common: int) -> Iterator[tuple]:
+    """For every item of ``block`` its ``k`` most similar ``others``: ``item``, ``related``, ``common`` and ``similarity``."""
+    names = sorted(set(others["item"].to_pylist()))  # equal similarities go by name
+    place = {name: i for i, name in enumerate(names)}
+    places = np.array([place[name] for name in others["item"].to_pylist()])
+    sizes = np.zeros(len(names), np.int64)
+    sizes[places] = others["n"].to_numpy()
+
+    members, rows = _flat(others)
+    order = np.argsort(members, kind="stable")
+    items = places[rows[order]]  # of the first member, then of the next
+    known, first, many = np.unique(members[order], return_index=True, return_counts=True)
+
+    own, rows = _flat(block)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    at, rows = at[known[at] == own], rows[known[at] == own]
+    own_names, own_sizes = block["item"].to_pylist(), block["n"].to_pylist()
+    by_name = sorted(range(len(own_names)), key=own_names.__getitem__)  # an item with very many members has several rows
+    bounds, i = np.searchsorted(rows, np.arange(len(own_names) + 1)), 0
+    while i < len(by_name):
+        name, size, common = own_names[by_name[i]], own_sizes[by_name[i]], np.zeros(len(names), np.int64)
+        while i < len(by_name) and own_names[by_name[i]] == name:
+            shared = at[bounds[by_name[i]]:bounds[by_name[i] + 1]]
+            lengths = many[shared]
+            ends = np.cumsum(lengths)
+            common += np.bincount(items[np.repeat(first[shared] - ends + lengths, lengths) + np.arange(lengths.sum())], minlength=len(names))
+            i += 1
+        if name in place:
+            common[place[name]] = 0
+        found = np.flatnonzero(common >= max(1, least_common))
+        similarity = common[found] / (size + sizes[found] - common[found])
+        for j in np.argsort(-similarity, kind="stable")[:k].tolist():
+            yield name, names[found[j]], int(common[found[j]]), float(similarity[j])
 
 
 def related_items(members: DataFrame, item: str, member: str, k: int = 10, least_common: int = 2) -> DataFrame:
@@ -42,21 +64,32 @@ def related_items(members: DataFrame, item: str, member: str, k: int = 10, least
     ``members`` has one row for each item and member.  Returns the item, ``rank``, ``related``, ``common`` and ``similarity``; equal
     similarities go by ``related``.  Pairs with fewer than ``least_common`` common members don't count.
 
-    Pairs that can't be among the best are dropped before they are counted.  Counts over some of the members give each
-    item ``k`` partners of at least a certain similarity.  Two items are never more similar than their
-    sizes allow, so a pair whose sizes differ too much for both items is left out.
+    Items are dealt into blocks, and each two blocks meet in a group of their own.  It counts the common members of all their
+    pairs and hands on only the best of them, so pairs are never shuffled, however many items a member has.
     """
     checkpoint_dir(members.sparkSession)
+    ship_code()
     links = members.select(F.col(item).alias("item"), F.col(member).alias("member"))
     sizes = links.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_common)
-    shared = links.join(sizes, "item")
-    activity = shared.groupBy("member").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    rows = shared.join(activity, "member").checkpoint()
-    some = rows.where(F.pmod(F.xxhash64("member"), F.lit(PREVIEW_SHARE)) == 0)
-    known = _best(_pairs(some, F.lit(True)), k, least_common).where(F.col("rank") == k).select("item", F.col("similarity").alias("reached"))
-    rows = rows.join(known, "item", "left").withColumn("reached", F.coalesce("reached", F.lit(0.0))).checkpoint()
-    most = F.least("a.n", "b.n") / F.greatest("a.n", "b.n")
-    best = _best(_pairs(rows, most >= F.least("a.reached", "b.reached")), k, least_common)
+    numbers = links.select("member").distinct().withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    part = F.pmod("number", F.ceil(F.col("n") / LIST_LENGTH))
+    lists = links.join(sizes, "item").join(numbers, "member").groupBy("item", "n", part.alias("part")).agg(F.collect_list("number").alias("members")).checkpoint()
+    blocks = LEAST_BLOCKS + (lists.agg(F.sum(F.size("members"))).first()[0] or 0) // BLOCK_ROWS
+
+    own, other = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int")))
+    left = lists.select("item", "n", "members", own.alias("a"), other.alias("b"))
+    again = lists.toDF(*(f"{c}_" for c in lists.columns)).toDF(*lists.columns)  # the two sides of a group must not share columns
+    right = again.select("item", "n", "members", other.alias("a"), own.alias("b"))
+    kind = dict(links.dtypes)["item"]
+
+    def meet(block: pa.Table, others: pa.Table) -> pa.Table:
+        found = list(best_of_block(block, others, k, least_common)) if len(block) and len(others) else []
+        item_type = block.schema.field("item").type
+        types = [item_type, item_type, pa.int64(), pa.float64()]
+        return pa.table({name: pa.array([row[i] for row in found], types[i]) for i, name in enumerate(("item", "related", "common", "similarity"))})
+
+    pairs = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(meet, f"item {kind}, related {kind}, common long, similarity double")
+    best = top_k_per_group(pairs, ["item"], [F.desc("similarity"), F.asc("related")], k)
     return best.select(F.col("item").alias(item), "rank", "related", "common", "similarity")
 
 
