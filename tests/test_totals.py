@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from trawl.plans import streams as S
+from trawl.streaming.totals import keep_totals, latest_totals
 from trawl.tables import SCHEMAS
 
 
@@ -25,6 +26,26 @@ def test_province_hours_with_late_and_redelivered_lines(spark, tmp_path):
     assert seen == [{("12 10", "West"): 2}, {("12 10", "West"): 2, ("12 11", "West"): 1}, {("12 10", "West"): 2, ("12 11", "West"): 1, ("10 11", "West"): 1}]
 
 
+def test_counted_ids_lie_on_disk_and_a_stream_with_an_interval_stops_between_batches(spark, tmp_path):
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    log = spark.range(40).selectExpr("id % 30 as id", "'a' as kind")
+    log.repartition(4).write.parquet(f"{tmp_path}/log")
+    records = spark.readStream.schema("id long, kind string").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/log")
+    start = lambda **options: keep_totals(records, "id", ["kind"], "n", f"{tmp_path}/totals", f"{tmp_path}/checkpoint", **options)
+    query = start(trigger="1000 days")
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(1)
+    query.stop()
+    assert query.exception() is None and query.lastProgress.batchId == 0
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert not (tmp_path / "checkpoint" / "offsets" / "1").exists()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    assert [tuple(r) for r in latest_totals(spark, f"{tmp_path}/totals", "kind string, n bigint").collect()] == [("a", 30)]
+
+
 def test_ledger_of_offsets_over_a_restart(spark, sf001):
     ledger = S.kafka_stream_restart_events(spark, sf001).toPandas().sort_values("batch_id")
     messages = S.table(spark, sf001, "kafka_records").select("topic", "partition", "offset").distinct()

@@ -158,7 +158,7 @@ def kafka_stream_restart_events(spark: SparkSession, folder: str, batches: int =
     return _result(spark, base, "topic string, partition int, n bigint, first_offset bigint, last_offset bigint")
 
 
-def start_province_hours(lines: DataFrame, ranges: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def start_province_hours(lines: DataFrame, ranges: DataFrame, target: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep a table of requests per hour and province of a stream of access lines (``line_id``, ``line``).
 
     A line counts in the hour that it was logged, however late it arrives, and once, however often.  Only dated lines with a valid
@@ -167,7 +167,7 @@ def start_province_hours(lines: DataFrame, ranges: DataFrame, target: str, check
     parsed = parse_combined_log(lines.select("line_id", "line")).where("matched")
     dated = parsed.select("line_id", ip_field("line", trim=True).alias("ip"), utc_hour(log_moment(F.col("time"))).alias("hour")).where("hour is not null")
     located = filter_located(locate_ips(dated, ranges, fields=["cncode", "province"]))
-    return keep_totals(located, "line_id", ["hour", "province"], "pv", target, checkpoint)
+    return keep_totals(located, "line_id", ["hour", "province"], "pv", target, checkpoint, trigger)
 
 
 def province_hours(spark: SparkSession, target: str) -> DataFrame:
