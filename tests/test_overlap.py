@@ -1,6 +1,7 @@
 """Related items against a count of all pairs."""
 
 import random
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
 import pytest
@@ -38,3 +39,23 @@ def test_pairs_are_not_shuffled(spark):
     assert got.where("rank = 1").count() == 300
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "CoGroups" in plan and "Join" not in plan
+
+
+def test_recommendations_are_exact_and_join_only_the_related_items(spark):
+    r = random.Random(5)
+    members = sorted({(f"item {r.randrange(40)}", f"member {r.randrange(12)}") for _ in range(150)})
+    related = [(f"item {i}", f"item {j}", r.random()) for i in range(40) for j in r.sample([j for j in range(40) if j != i], 10)]
+    kept = spark.createDataFrame(related, "item string, related string, similarity double")
+    got = overlap.recommend(spark.createDataFrame(members, "item string, member string"), kept, "item", "member", k=7)
+    exact = {(i, j): Decimal(s).quantize(Decimal(10) ** -18, ROUND_HALF_UP) for i, j, s in related}
+    wanted = []
+    for member in {m for _, m in members}:
+        own = {i for i, m in members if m == member}
+        sums = {}
+        for (i, j), s in exact.items():
+            if i in own and j not in own:
+                sums[j] = sums.get(j, 0) + s
+        best = sorted((-s.quantize(Decimal(10) ** -9, ROUND_HALF_UP), j) for j, s in sums.items())[:7]
+        wanted += [(member, rank, j, float(-s)) for rank, (s, j) in enumerate(best, 1)]
+    assert sorted(map(tuple, got.collect())) == sorted(wanted)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1

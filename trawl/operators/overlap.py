@@ -96,11 +96,14 @@ def related_items(members: DataFrame, item: str, member: str, k: int = 10, least
 def recommend(members: DataFrame, related: DataFrame, item: str, member: str, k: int = 10) -> DataFrame:
     """For each member the ``k`` items not yet theirs with the highest sum of similarities to their own items.
 
-    ``related`` comes from :func:`related_items`.  Scores are added up as decimals, so they don't depend on the order, and
-    rounded to nine places; equal ones go by item.
+    ``related`` comes from :func:`related_items`.  Scores are exact sums of similarities to 18 places, so they don't depend on the
+    order, rounded to nine places; equal ones go by item.
     """
-    similar = related.select(item, F.col("related").alias("_new"), F.col("similarity").cast("decimal(20,18)").alias("_similarity"))
-    scores = members.select(member, item).join(similar, item).groupBy(member, F.col("_new").alias(item)).agg(
-        F.round(F.sum("_similarity"), 9).cast("double").alias("score"))
-    unread = scores.join(members.select(member, item), [member, item], "left_anti")
-    return top_k_per_group(unread, [member], [F.desc("score"), F.asc(item)], k).select(member, "rank", item, "score")
+    billionths = F.col("similarity").cast("decimal(20,18)") * F.lit(10**9)
+    whole = F.floor(billionths).cast("long")  # two whole numbers are much faster to add up than a long decimal
+    similar = related.select(item, F.col("related").alias("_new"), whole.alias("_whole"), ((billionths - whole) * F.lit(10**9)).cast("long").alias("_rest"))
+    new = members.select(member, item).join(similar, item).select(member, F.col("_new").alias(item), "_whole", "_rest", F.lit(False).alias("_own"))
+    own = members.where(F.col(member).isNotNull()).select(member, item, F.lit(0).alias("_whole"), F.lit(0).alias("_rest"), F.lit(True).alias("_own"))
+    sums = new.unionByName(own).groupBy(member, item).agg(F.sum("_whole").alias("_whole"), F.sum("_rest").alias("_rest"), F.max("_own").alias("_own"))
+    score = (F.col("_whole") + F.expr(f"(_rest + {5 * 10**8}) div {10**9}")) / F.lit(1e9)
+    return top_k_per_group(sums.where(~F.col("_own")).select(member, item, score.alias("score")), [member], [F.desc("score"), F.asc(item)], k).select(member, "rank", item, "score")
