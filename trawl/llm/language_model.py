@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -108,42 +109,60 @@ def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01
     given, target = (np.ascontiguousarray(flow[i:i + streams * length].reshape(streams, length).T) for i in (0, 1))
     values = [net.embed, net.recur, net.out, net.bias]
     first, second, at = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    flat = lambda x: x.reshape(-1, x.shape[-1])
+    by_row = lambda x: x.transpose(0, 2, 1)
+    # streams lie along the last axis, so that gates are whole blocks of memory
     for epoch in range(passes):
-        h = np.zeros((streams, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, streams), np.float32)
         for start in range(0, length, WINDOW):
-            inputs, wanted = given[start:start + WINDOW], target[start:start + WINDOW].ravel()
-            goes_on = (inputs != 0).astype(np.float32)[:, :, None]
-            steps = len(inputs)
-            before, after = np.empty((2, steps, streams, HIDDEN), np.float32)
-            parts = []
+            inputs, wanted = given[start:start + WINDOW], target[start:start + WINDOW]
+            goes_on = (inputs != 0).astype(np.float32)[:, None]
+            steps, recur = len(inputs), np.ascontiguousarray(net.recur.T)
+            into = np.ascontiguousarray(by_row(net.embed[inputs]))
+            before, new, after = np.empty((3, steps, HIDDEN, streams), np.float32)
+            past = np.empty_like(into)
+            gates = into[:, :2 * HIDDEN]
             for t in range(steps):
-                before[t] = h * goes_on[t]
-                h, *kept = net.step(before[t], inputs[t])
-                after[t] = h
-                parts.append(kept)
-            logits = flat(after) @ net.out + net.bias
-            miss = np.exp(logits - logits.max(axis=1, keepdims=True))
+                np.multiply(h, goes_on[t], out=before[t])
+                np.matmul(recur, before[t], out=past[t])
+                gate = gates[t]
+                gate += past[t, :2 * HIDDEN]
+                np.negative(gate, out=gate)
+                np.exp(gate, out=gate)
+                gate += 1
+                np.reciprocal(gate, out=gate)
+                np.multiply(gate[HIDDEN:], past[t, 2 * HIDDEN:], out=new[t])
+                new[t] += into[t, 2 * HIDDEN:]
+                np.tanh(new[t], out=new[t])
+                h = np.subtract(new[t], before[t], out=after[t])
+                h *= gate[:HIDDEN]
+                h += before[t]
+            miss = net.out.T @ after
+            miss += net.bias[:, None]
+            miss -= miss.max(axis=1, keepdims=True)
+            np.exp(miss, out=miss)
             miss /= miss.sum(axis=1, keepdims=True)
-            miss[np.arange(len(miss)), wanted] -= 1
-            from_output = (miss @ net.out.T).reshape(after.shape)
-            into, past_slopes = np.empty((2, steps, streams, 3 * HIDDEN), np.float32)
+            miss[np.arange(steps)[:, None], wanted, np.arange(streams)] -= 1
+            from_output = net.out @ miss
+            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+            stays, to_new = 1 - update, update * (1 - new * new)
+            # slopes of the three parts of ``past`` for each unit that comes back
+            factors = np.stack([(new - before) * update * stays, to_new * past[:, 2 * HIDDEN:] * reset * (1 - reset), to_new * reset], axis=1)
             back = np.zeros_like(h)
             for t in range(steps - 1, -1, -1):
-                update, reset, new, past = parts[t]
-                back += from_output[t]
-                to_new = back * update * (1 - new * new)
-                into[t, :, :HIDDEN] = back * (new - before[t]) * update * (1 - update)
-                into[t, :, HIDDEN:2 * HIDDEN] = to_new * past * reset * (1 - reset)
-                into[t, :, 2 * HIDDEN:] = to_new
-                past_slopes[t] = into[t]
-                past_slopes[t, :, 2 * HIDDEN:] *= reset
-                back = (back * (1 - update) + past_slopes[t] @ net.recur.T) * goes_on[t]
-            slopes = [summed_by(inputs.ravel(), flat(into)), flat(before).T @ flat(past_slopes), flat(after).T @ miss, miss.sum(axis=0)]
+                from_output[t] += back
+                factors[t] *= from_output[t]
+                np.matmul(net.recur, factors[t].reshape(3 * HIDDEN, streams), out=back)
+                stays[t] *= from_output[t]
+                back += stays[t]
+                back *= goes_on[t]
+            past_slopes = factors.reshape(into.shape)
+            recur_slope = (before @ by_row(past_slopes)).sum(axis=0)
+            past_slopes[:, 2 * HIDDEN:] = to_new * from_output  # now those of ``into``
+            slopes = [summed_by(inputs.ravel(), by_row(past_slopes).reshape(-1, 3 * HIDDEN)), recur_slope, (after @ by_row(miss)).sum(axis=0), miss.sum(axis=(0, 2))]
             at += 1
             pace = rate * (1 - 0.9 * (epoch * length + start) / (passes * length))
             for value, slope, mean, square in zip(values, slopes, first, second, strict=True):
-                slope /= len(miss)
+                slope /= inputs.size
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 value -= pace * (mean / (1 - 0.9**at)) / (np.sqrt(square / (1 - 0.99**at)) + 1e-6)
@@ -274,27 +293,30 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own, frequent, masses, weights = shared.value
         net, known = GatedNetwork(**weights), WordClasses(own)
-        logs = {w: float(np.log10(n + 1)) for w, n in frequent.items()}
+        place = {w: i for i, w in enumerate(frequent)}
+        logs, class_of = np.array([*(np.log10(n + 1) for n in frequent.values()), 0.0]), np.array([*map(known.__getitem__, frequent), 0], np.int32)
         # what a token of each class adds besides the log of its count: nothing left to tell where a class is one word
-        within = np.where(np.arange(CLASSES) > OWN, -np.log10(masses), 0.0)
-        single = np.array([-logs.get(w, 0.0) for w in [END, *own]] + [0.0] * (CLASSES - 1 - len(own)))
+        adds = np.where(np.arange(CLASSES) > OWN, -np.log10(masses), 0.0)
+        adds[:1 + len(own)] -= logs[[place.get(w, -1) for w in [END, *own]]]
         for batch in texts:
             parts = [pa.array([], SCORED_ARROW)]
             for slice_ in slices(batch.cast(pa.binary())):
                 found = [[*tokens(t or b""), END] for t in slice_.to_pylist()]
-                ids = [np.fromiter(map(known.__getitem__, words), np.int32, len(words)) for words in found]
-                natural = score_classes(net, ids) / np.log(10) + np.array([(within + single)[c].sum() for c in ids])
-                sums, rare_words, rare_times, bounds, n_known = [], [], [], [0], []
-                for words in found:
-                    values = list(map(logs.get, words))
-                    rare = Counter(w for w, v in zip(words, values, strict=True) if v is None) if None in values else {}
-                    rare_words += rare
-                    rare_times += rare.values()
-                    bounds.append(len(rare_words))
-                    n_known.append(len(words) - values.count(None))
-                    sums.append(sum(filter(None, values)))
-                rare_list = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_times, pa.int32())], fields=list(RARE_ARROW)))
-                columns = [pa.array(list(map(len, found)), pa.int64()), pa.array(n_known, pa.int64()), pa.array(sums, pa.float64()), pa.array(natural, pa.float64()), rare_list]
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                ends = np.cumsum(sizes)
+                starts = ends - sizes
+                places = np.fromiter(map(place.get, chain.from_iterable(found), repeat(-1)), np.int32, ends[-1])
+                ids, rare_at = class_of[places], np.flatnonzero(places < 0)
+                owners, rare = np.searchsorted(ends, rare_at, side="right"), Counter()
+                for at, row, k in zip(rare_at.tolist(), owners.tolist(), (rare_at - starts[owners]).tolist(), strict=True):
+                    word = found[row][k]
+                    ids[at] = known[word]
+                    rare[row, word] += 1
+                natural = score_classes(net, np.split(ids, ends[:-1])) / np.log(10) + np.add.reduceat(adds[ids], starts)
+                bounds = np.searchsorted(np.array([row for row, _ in rare], np.int64), np.arange(len(found) + 1))
+                rare_items = pa.StructArray.from_arrays([pa.array([w for _, w in rare], pa.binary()), pa.array(list(rare.values()), pa.int32())], fields=list(RARE_ARROW))
+                n_known = sizes - np.bincount(owners, minlength=len(found))
+                columns = [pa.array(sizes), pa.array(n_known), pa.array(np.add.reduceat(logs[places], starts)), pa.array(natural), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rare_items)]
                 parts.append(pa.StructArray.from_arrays(columns, fields=list(SCORED_ARROW)))
             yield pa.concat_arrays(parts)
 
