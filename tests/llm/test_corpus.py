@@ -1,10 +1,14 @@
 """Corpus operators on small tables made up for these tests, and held-out accuracy on the given ones."""
 
+import itertools
+import math
 import os
 import random
 import time
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +173,32 @@ def test_language_model(spark, odd_docs):
     assert len(got) == 7 and all(r.score < 0.001 and r.n_known == r.n_tokens and r.train_tokens == got[0].train_tokens for r in got)
 
 
+def test_tokens_of_many_texts_at_once():
+    # made up for this test: blanks of all kinds, separators that are no blanks, bytes that are not valid UTF-8
+    texts = [None, b"", b" \t ", b"\x1c A\x1d", b"\x0b\x0cA\r\nb ", b"\xff\xfe A", b"\xc2\xa0x\xc2\x85 Y", b"a\x00B", "É Ä".encode(), b"A  b"]
+    want = [[*(t or b"").lower().split(), b""] for t in texts]
+    for start in (0, 3):
+        words, bounds = language_model.tokens(pa.array(texts, pa.binary())[start:])
+        assert [words[a:b].to_pylist() for a, b in itertools.pairwise(bounds.tolist())] == want[start:]
+
+
+def test_language_model_counts_rare_words_as_frequent_ones(spark, monkeypatch):
+    ship_code()
+    r = random.Random(4)
+    texts = [" ".join(r.choice(["the", "The", "of", f"w{r.randrange(30)}", f"É{r.randrange(9)}"]) for _ in range(r.randrange(40))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None])), "doc_id long, text string")
+    tokens = {i: [*(t or "").encode().lower().split(), b""] for i, t in enumerate([*texts, None])}
+    counts = Counter(w for i in range(200) for w in tokens[i])
+    unit = math.log10(counts.total() + len(counts) + 1)
+    for share in (0.0, 0.05):  # all words are frequent; few are
+        monkeypatch.setattr(language_model, "FREQUENT_SHARE", share)
+        rows = {x.doc_id: x for x in language_model.score_texts(docs, docs.where("doc_id < 200")).collect()}
+        assert rows.keys() == tokens.keys()
+        for i, words in tokens.items():
+            assert (rows[i].n_tokens, rows[i].n_known) == (len(words), sum(w in counts for w in words))
+            assert math.isclose(rows[i].base_score, sum(math.log10(counts[w] + 1) - unit for w in words), abs_tol=1e-6)
+
+
 def test_language_model_learns_order_from_every_text(spark):
     ship_code()
     r = random.Random(8)

@@ -12,9 +12,7 @@ million, of which there are never more than a million.  Counts of rarer words ar
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,38 +26,49 @@ END = b""  # the token that ends every text; words are never empty
 OWN, POOLED = 47, 48
 CLASSES = 1 + OWN + POOLED
 HIDDEN = 24
+#: Both gates are worked out from their inputs with the sign turned: 1 / (1 + exp(-x)).
+TURNED = np.repeat(np.array([-1, 1], np.float32), [2 * HIDDEN, HIDDEN])
 WINDOW = 16  # steps of truncated backpropagation
 STREAMS = 48  # at least
+SOFTMAX_TOKENS = 400  # whose class probabilities fit a core's cache
 CHUNK_TOKENS = 2_000_000  # held by a task at once
 PART_TOKENS = 500_000  # dealt to one file
 #: Parts of the texts learned from between two averages: first, last (exclusive), and how often they are gone through.
 PARTS, STEPS = 16, ((0, 1, 10), (1, 4, 3), (4, 16, 1))
 FREQUENT_SHARE = 1e-6
-MAX_COUNTED_WORDS = 300_000
-
+SLICE_BYTES = 6_000_000  # text held as separate words at once
+COUNTED_BYTES = 16_000_000  # the same, where words are only counted
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case."""
-    return text.lower().split()
 
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut an array of texts into runs of about ``size`` bytes, or single texts where those are longer."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    start = 0
+    while start < len(texts):
+        limit = (ends[start - 1] if start else 0) + size
+        end = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
+        yield texts.slice(start, end - start)
+        start = end
 
-class WordClasses(dict):
-    """Class of each word: 0 for the end of a text, then frequent words, then pools by the last two bytes."""
 
-    def __init__(self, own: list[bytes]):
-        super().__init__({END: 0} | {w: i + 1 for i, w in enumerate(own[:OWN])})
-        self.own = dict(self)
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Tokens of all texts, one after another, and the bounds of each text among them.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > MAX_COUNTED_WORDS:
-            self.clear()
-            self.update(self.own)
-        self[word] = value = 1 + OWN + zlib.crc32(word[-2:]) % POOLED
-        return value
+    Tokens are the words between ASCII white space, with A-Z in lower case, then ``END``.  Null texts count as empty.
+    """
+    # no function used here looks at other than ASCII bytes, so the text need not be valid
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+    # the empty string after a last blank is the end
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " ")))
+    return found.flatten().view(pa.binary()), np.asarray(found.offsets)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def word_classes(words: pa.Array, own: list[bytes]) -> np.ndarray:
+    """Class of each word: 0 for the end of a text, then the words of ``own``, then pools by the last two bytes."""
+    tails = pc.binary_slice(words, -2).dictionary_encode()
+    pools = np.array([1 + OWN + zlib.crc32(tail) % POOLED for tail in tails.dictionary.to_pylist()], np.int32)
+    found = np.asarray(pc.fill_null(pc.index_in(words, value_set=pa.array([END, *own], pa.binary())), -1))
+    return np.where(found < 0, pools[np.asarray(tails.indices)], found)
 
 
 class GatedNetwork:
@@ -74,25 +83,36 @@ class GatedNetwork:
         draw = lambda *shape: (r.standard_normal(shape) * 0.15).astype(np.float32)
         return cls(draw(CLASSES, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), draw(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32))
 
-    def step(self, h: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Next state after input classes ``given``, with what backpropagation needs."""
-        into, past = self.embed[given], h @ self.recur
-        gates = _sigmoid(into[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(into[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
-        return h + update * (new - h), update, reset, new, past[:, 2 * HIDDEN:]
+    def inward(self) -> tuple[np.ndarray, np.ndarray]:
+        """``embed`` and ``recur`` as ``advance`` takes them."""
+        return self.embed * TURNED, np.ascontiguousarray((self.recur * TURNED).T)
 
-    def log_probability(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
-        logits = h @ self.out + self.bias
-        return logits[np.arange(len(h)), target] - np.log(np.exp(logits).sum(axis=1))
+
+def advance(recur: np.ndarray, before: np.ndarray, into: np.ndarray, past: np.ndarray, new: np.ndarray, change: np.ndarray, after: np.ndarray) -> None:
+    """One step of the recurrent layer for texts side by side, one a column.
+
+    From the state ``before`` and the inputs ``into`` it fills the others; the first two thirds of ``into`` become the gates.
+    """
+    np.matmul(recur, before, out=past)
+    gates = into[:2 * HIDDEN]
+    gates += past[:2 * HIDDEN]
+    np.exp(gates, out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    np.multiply(gates[HIDDEN:], past[2 * HIDDEN:], out=new)
+    new += into[2 * HIDDEN:]
+    np.tanh(new, out=new)
+    np.subtract(new, before, out=change)
+    np.multiply(change, gates[:HIDDEN], out=after)
+    after += before
 
 
 def summed_by(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of the ``rows`` of each class."""
-    order = np.argsort(classes, kind="stable")
-    present, first = np.unique(classes[order], return_index=True)
+    sizes = np.bincount(classes, minlength=CLASSES)
+    present = np.flatnonzero(sizes)
     out = np.zeros((CLASSES, rows.shape[1]), np.float32)
-    out[present] = np.add.reduceat(rows[order], first)
+    out[present] = np.add.reduceat(rows[np.argsort(classes.astype(np.uint8), kind="stable")], (np.cumsum(sizes) - sizes)[present])
     return out
 
 
@@ -107,65 +127,78 @@ def train_network(net: GatedNetwork, texts: list[np.ndarray], rate: float = 0.01
     length = -(-size // streams)
     flow = np.resize(flow, streams * length + 1)  # the last stream is filled up from the beginning
     given, target = (np.ascontiguousarray(flow[i:i + streams * length].reshape(streams, length).T) for i in (0, 1))
-    values = [net.embed, net.recur, net.out, net.bias]
-    first, second, at = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
+    # all weights lie in one array, the bias as a last row of ``out``; so do their slopes
+    shapes = [v.shape for v in vars(net).values()]
+    weights = np.concatenate([v.ravel() for v in vars(net).values()])
+    slopes, first, second = np.zeros((3, len(weights)), np.float32)
+    cuts = np.cumsum([np.prod(shape) for shape in shapes])
+    net.embed, net.recur, net.out, net.bias = (v.reshape(shape) for v, shape in zip(np.split(weights, cuts[:-1]), shapes, strict=True))
+    embed_slope, recur_slope, top_slope = (v.reshape(-1, n) for v, n in zip(np.split(slopes, cuts[:2]), (3 * HIDDEN, 3 * HIDDEN, CLASSES), strict=True))
+    top, at = weights[cuts[1]:].reshape(HIDDEN + 1, CLASSES), 0
     by_row = lambda x: x.transpose(0, 2, 1)
-    # streams lie along the last axis, so that gates are whole blocks of memory
+    # streams lie along the last axis, so that gates are whole blocks of memory; every window uses the same memory
+    block = lambda *shape: np.empty((min(WINDOW, length), *shape, streams), np.float32)
+    space = [block(3 * HIDDEN), block(3 * HIDDEN), block(HIDDEN), block(HIDDEN), block(HIDDEN + 1), block(3, HIDDEN), block(HIDDEN), block(HIDDEN), block(HIDDEN)]
+    space[4][:, HIDDEN] = 1  # what the bias is multiplied by
+    few, column, ones = max(1, SOFTMAX_TOKENS // streams), np.arange(streams), np.ones(CLASSES, np.float32)
     for epoch in range(passes):
         h = np.zeros((HIDDEN, streams), np.float32)
         for start in range(0, length, WINDOW):
             inputs, wanted = given[start:start + WINDOW], target[start:start + WINDOW]
-            goes_on = (inputs != 0).astype(np.float32)[:, None]
-            steps, recur = len(inputs), np.ascontiguousarray(net.recur.T)
-            into = np.ascontiguousarray(by_row(net.embed[inputs]))
-            before, new, after = np.empty((3, steps, HIDDEN, streams), np.float32)
-            past = np.empty_like(into)
-            gates = into[:, :2 * HIDDEN]
+            goes_on, steps = (inputs != 0).astype(np.float32)[:, None], len(inputs)
+            into, past, before, new, after, factors, stays, to_new, from_output = (x[:steps] for x in space)
+            embed, recur = net.inward()
+            into[:] = by_row(embed[inputs])
             for t in range(steps):
                 np.multiply(h, goes_on[t], out=before[t])
-                np.matmul(recur, before[t], out=past[t])
-                gate = gates[t]
-                gate += past[t, :2 * HIDDEN]
-                np.negative(gate, out=gate)
-                np.exp(gate, out=gate)
-                gate += 1
-                np.reciprocal(gate, out=gate)
-                np.multiply(gate[HIDDEN:], past[t, 2 * HIDDEN:], out=new[t])
-                new[t] += into[t, 2 * HIDDEN:]
-                np.tanh(new[t], out=new[t])
-                h = np.subtract(new[t], before[t], out=after[t])
-                h *= gate[:HIDDEN]
-                h += before[t]
-            miss = net.out.T @ after
-            miss += net.bias[:, None]
-            miss -= miss.max(axis=1, keepdims=True)
-            np.exp(miss, out=miss)
-            miss /= miss.sum(axis=1, keepdims=True)
-            miss[np.arange(steps)[:, None], wanted, np.arange(streams)] -= 1
-            from_output = net.out @ miss
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            stays, to_new = 1 - update, update * (1 - new * new)
-            # slopes of the three parts of ``past`` for each unit that comes back
-            factors = np.stack([(new - before) * update * stays, to_new * past[:, 2 * HIDDEN:] * reset * (1 - reset), to_new * reset], axis=1)
+                h = after[t, :HIDDEN]
+                advance(recur, before[t], into[t], past[t], new[t], factors[t, 0], h)
+            h = h.copy()
+            overflows = np.abs(top).sum(axis=0).max() > 80  # states lie between -1 and 1
+            top_slope[:] = 0
+            for t in range(0, steps, few):
+                states, hit = after[t:t + few], wanted[t:t + few]
+                miss = top.T @ states
+                if overflows:
+                    miss -= miss.max(axis=1, keepdims=True)
+                np.exp(miss, out=miss)
+                total = ones @ miss
+                miss[np.arange(len(hit))[:, None], hit, column] -= total
+                share = (1 / total)[:, None]  # applied to the states, which are smaller
+                np.matmul(net.out, miss, out=from_output[t:t + few])
+                from_output[t:t + few] *= share
+                top_slope += ((states * share) @ by_row(miss)).sum(axis=0)
+            update, reset = into[:, :HIDDEN], into[:, HIDDEN:2 * HIDDEN]
+            np.subtract(1, update, out=stays)
+            np.multiply(new, new, out=to_new)
+            np.subtract(1, to_new, out=to_new)
+            to_new *= update
+            # slopes of the three parts of ``past`` for each unit that comes back; the first holds the change of state
+            factors[:, 0] *= update
+            factors[:, 0] *= stays
+            np.multiply(to_new, reset, out=factors[:, 2])
+            np.subtract(1, reset, out=factors[:, 1])
+            factors[:, 1] *= past[:, 2 * HIDDEN:]
+            factors[:, 1] *= factors[:, 2]
             back = np.zeros_like(h)
             for t in range(steps - 1, -1, -1):
-                from_output[t] += back
-                factors[t] *= from_output[t]
+                unit = from_output[t]
+                unit += back
+                factors[t] *= unit
                 np.matmul(net.recur, factors[t].reshape(3 * HIDDEN, streams), out=back)
-                stays[t] *= from_output[t]
+                stays[t] *= unit
                 back += stays[t]
                 back *= goes_on[t]
             past_slopes = factors.reshape(into.shape)
-            recur_slope = (before @ by_row(past_slopes)).sum(axis=0)
-            past_slopes[:, 2 * HIDDEN:] = to_new * from_output  # now those of ``into``
-            slopes = [summed_by(inputs.ravel(), by_row(past_slopes).reshape(-1, 3 * HIDDEN)), recur_slope, (after @ by_row(miss)).sum(axis=0), miss.sum(axis=(0, 2))]
+            np.sum(before @ by_row(past_slopes), axis=0, out=recur_slope)
+            np.multiply(to_new, from_output, out=factors[:, 2])  # now the slopes of ``into``
+            embed_slope[:] = summed_by(inputs.ravel(), by_row(past_slopes).reshape(-1, 3 * HIDDEN))
             at += 1
             pace = rate * (1 - 0.9 * (epoch * length + start) / (passes * length))
-            for value, slope, mean, square in zip(values, slopes, first, second, strict=True):
-                slope /= inputs.size
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                value -= pace * (mean / (1 - 0.9**at)) / (np.sqrt(square / (1 - 0.99**at)) + 1e-6)
+            slopes /= inputs.size
+            first += 0.1 * (slopes - first)
+            second += 0.01 * (slopes * slopes - second)
+            weights -= pace * (first / (1 - 0.9**at)) / (np.sqrt(second / (1 - 0.99**at)) + 1e-6)
 
 
 def fit_network(coded: DataFrame) -> GatedNetwork:
@@ -211,31 +244,31 @@ def score_classes(net: GatedNetwork, texts: list[np.ndarray], at_once: int = 512
     Texts of like length run side by side, each with its own state all the way through.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
-    total, order = np.zeros(len(texts)), np.argsort(-sizes, kind="stable")
+    total, order, (embed, recur) = np.zeros(len(texts)), np.argsort(-sizes, kind="stable"), net.inward()
+    ones, out, bias = np.ones(CLASSES, np.float32), np.ascontiguousarray(net.out.T), net.bias[:, None]
     for start in range(0, len(order), at_once):
         own = order[start:start + at_once]
         flow, begins = np.concatenate([texts[i] for i in own]), np.cumsum(sizes[own]) - sizes[own]
-        h, given, scores = np.zeros((len(own), HIDDEN), np.float32), np.zeros(len(own), np.int32), np.zeros(len(own))
+        h, given, scores = np.zeros((HIDDEN, len(own)), np.float32), np.zeros(len(own), np.int32), np.zeros(len(own))
         running = np.searchsorted(-sizes[own], -np.arange(sizes[own[0]]), side="left")  # texts longer than t
         for t, n in enumerate(running.tolist()):
-            h = net.step(h[:n], given[:n])[0]
-            given = flow[begins[:n] + t]
-            scores[:n] += net.log_probability(h, given)
+            if n < h.shape[1] or not t:
+                h = np.ascontiguousarray(h[:, :n])
+                past, (new, change), column = np.empty((3 * HIDDEN, n), np.float32), np.empty((2, HIDDEN, n), np.float32), np.arange(n)
+            advance(recur, h, np.ascontiguousarray(embed[given[:n]].T), past, new, change, after := np.empty_like(h))
+            h, given = after, flow[begins[:n] + t]
+            logits = out @ h
+            logits += bias
+            scores[:n] += logits[given, column]
+            scores[:n] -= np.log(ones @ np.exp(logits, out=logits))
         total[own] = scores
     return total
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    table = lambda: pa.record_batch({"word": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
     for batch in batches:
-        for text in batch.column("text").cast(pa.binary()).to_pylist():
-            counts.update(tokens(text or b""))
-            counts[END] += 1
-            if len(counts) > MAX_COUNTED_WORDS:
-                yield table()
-                counts.clear()
-    yield table()
+        for texts in slices(batch.column("text").cast(pa.binary()), COUNTED_BYTES):
+            yield pa.record_batch(tokens(texts)[0].value_counts().flatten(), ["word", "n"])
 
 
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -246,18 +279,6 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 SCORED = "struct<n_tokens: long, n_known: long, counts_log: double, model_log: double, rare: array<struct<word: binary, times: int>>>"
 RARE_ARROW = pa.struct([("word", pa.binary()), ("times", pa.int32())])
 SCORED_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts_log", pa.float64()), ("model_log", pa.float64()), ("rare", pa.list_(RARE_ARROW))])
-SLICE_BYTES = 6_000_000  # text held as separate words at once
-
-
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array of texts into runs of about ``SLICE_BYTES``, or single texts where those are longer."""
-    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
-    start = 0
-    while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
-        end = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
-        yield texts.slice(start, end - start)
-        start = end
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -272,18 +293,21 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
     own = sorted((w for w in frequent if w != END), key=lambda w: (-frequent[w], w))[:OWN]
 
     def classes(words: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordClasses(own)
         for batch in words:
-            yield pa.array([known[w] for w in batch.to_pylist()], pa.int32())
+            yield pa.array(word_classes(batch.cast(pa.binary()), own), pa.int32())
 
     masses = np.ones(CLASSES)
     for r in counts.groupBy(F.arrow_udf(classes, "int")("word").alias("class")).agg((F.sum("n") + F.count("*")).alias("mass")).collect():
         masses[r["class"]] += r.mass
 
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordClasses(own)
         for batch in texts:
-            yield pa.array([bytes([*map(known.__getitem__, tokens(t or b"")), 0]) for t in batch.cast(pa.binary()).to_pylist()], pa.binary())
+            parts = [pa.array([], pa.binary())]
+            for slice_ in slices(batch.cast(pa.binary())):
+                words, bounds = tokens(slice_)
+                codes = word_classes(words, own).astype(np.uint8)
+                parts.append(pa.Array.from_buffers(pa.binary(), len(slice_), [None, pa.py_buffer(bounds), pa.py_buffer(codes)]))
+            yield pa.concat_arrays(parts)
 
     # dealt evenly, so that every task learns from all kinds of text and the averaged weights fit together
     codes = training.select(F.arrow_udf(coded, "binary")(F.col(text)).alias("codes")).repartition(1 + total["n"] // PART_TOKENS)
@@ -292,31 +316,28 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", doc_id
 
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own, frequent, masses, weights = shared.value
-        net, known = GatedNetwork(**weights), WordClasses(own)
-        place = {w: i for i, w in enumerate(frequent)}
-        logs, class_of = np.array([*(np.log10(n + 1) for n in frequent.values()), 0.0]), np.array([*map(known.__getitem__, frequent), 0], np.int32)
+        net, known = GatedNetwork(**weights), pa.array(list(frequent), pa.binary())
+        logs, class_of = np.array([*(np.log10(n + 1) for n in frequent.values()), 0.0]), np.array([*word_classes(known, own), 0], np.int32)
         # what a token of each class adds besides the log of its count: nothing left to tell where a class is one word
-        adds = np.where(np.arange(CLASSES) > OWN, -np.log10(masses), 0.0)
+        adds, place = np.where(np.arange(CLASSES) > OWN, -np.log10(masses), 0.0), {w: i for i, w in enumerate(frequent)}
         adds[:1 + len(own)] -= logs[[place.get(w, -1) for w in [END, *own]]]
         for batch in texts:
             parts = [pa.array([], SCORED_ARROW)]
             for slice_ in slices(batch.cast(pa.binary())):
-                found = [[*tokens(t or b""), END] for t in slice_.to_pylist()]
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                ends = np.cumsum(sizes)
-                starts = ends - sizes
-                places = np.fromiter(map(place.get, chain.from_iterable(found), repeat(-1)), np.int32, ends[-1])
+                words, bounds = tokens(slice_)
+                starts, sizes = bounds[:-1], np.diff(bounds).astype(np.int64)
+                places = np.asarray(pc.fill_null(pc.index_in(words, value_set=known), -1))
                 ids, rare_at = class_of[places], np.flatnonzero(places < 0)
-                owners, rare = np.searchsorted(ends, rare_at, side="right"), Counter()
-                for at, row, k in zip(rare_at.tolist(), owners.tolist(), (rare_at - starts[owners]).tolist(), strict=True):
-                    word = found[row][k]
-                    ids[at] = known[word]
-                    rare[row, word] += 1
-                natural = score_classes(net, np.split(ids, ends[:-1])) / np.log(10) + np.add.reduceat(adds[ids], starts)
-                bounds = np.searchsorted(np.array([row for row, _ in rare], np.int64), np.arange(len(found) + 1))
-                rare_items = pa.StructArray.from_arrays([pa.array([w for _, w in rare], pa.binary()), pa.array(list(rare.values()), pa.int32())], fields=list(RARE_ARROW))
-                n_known = sizes - np.bincount(owners, minlength=len(found))
-                columns = [pa.array(sizes), pa.array(n_known), pa.array(np.add.reduceat(logs[places], starts)), pa.array(natural), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rare_items)]
+                rare = words.take(pa.array(rare_at)).dictionary_encode()
+                kinds, kind = max(1, len(rare.dictionary)), np.asarray(rare.indices)
+                ids[rare_at] = word_classes(rare.dictionary, own)[kind]
+                owners = np.repeat(np.arange(len(sizes)), sizes)[rare_at]
+                pairs, times = np.unique(owners * kinds + kind, return_counts=True)
+                natural = score_classes(net, np.split(ids, starts[1:])) / np.log(10) + np.add.reduceat(adds[ids], starts)
+                items = pa.StructArray.from_arrays([rare.dictionary.take(pa.array(pairs % kinds)), pa.array(times, pa.int32())], fields=list(RARE_ARROW))
+                item_bounds = np.searchsorted(pairs, np.arange(len(sizes) + 1) * kinds)
+                n_known = sizes - np.bincount(owners, minlength=len(sizes))
+                columns = [pa.array(sizes), pa.array(n_known), pa.array(np.add.reduceat(logs[places], starts)), pa.array(natural), pa.ListArray.from_arrays(pa.array(item_bounds, pa.int32()), items)]
                 parts.append(pa.StructArray.from_arrays(columns, fields=list(SCORED_ARROW)))
             yield pa.concat_arrays(parts)
 
