@@ -1,6 +1,6 @@
 """Physical-plan properties that matter at scale."""
 
-from trawl.plans import graph, text, weblog
+from trawl.plans import graph, text, visits, weblog
 
 
 def _plan(df):
@@ -92,3 +92,8 @@ def test_filters_on_parsed_lines_do_not_parse_again(spark, sf001):
 
     dated = dated_requests(table(spark, sf001, "access_log"))
     assert dated._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
+
+
+def test_sessions_shuffle_requests_once_and_their_sums_once(spark, sf001):
+    plan = _plan(visits.visitor_sessions(spark, sf001))
+    assert plan.count("Exchange") == 2

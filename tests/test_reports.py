@@ -71,6 +71,18 @@ def test_sessions_with_seams_zones_and_copies(spark, tmp_path):
     assert flow == {(None, "/0"): 1, ("/0", "/1"): 1, ("/1", "/2"): 1, ("/2", None): 1, (None, "/3"): 1, ("/3", None): 1, (None, "/5"): 1, ("/5", None): 1}
 
 
+def test_sessions_of_odd_lines(spark, tmp_path):
+    at = "12/May/2025:10:04:59 +0000"
+    rows = [(3, log_line("1.1.1.1", at, "GET /b")), (3, log_line("1.1.1.1", at, "GET /a")), (None, log_line("1.1.1.1", at, "GET /n")),  # an id with two texts, and none
+            (None, log_line("1.1.1.1", at, "GET /n")), (4, None), (5, ""), (6, log_line("1.1.1.1", "12/May/2025:10:34:59 +0000", "GET /c")), (7, log_line("01.1.1.1", at))]
+    for name, some in (("odd", rows), ("none", [])):
+        lines = spark.createDataFrame(some, "line_id long, line string").selectExpr("line_id", "'f' AS log_file", "timestamp'2025-05-12' AS received", "line")
+        lines.repartition(3).write.parquet(f"{tmp_path}/{name}/access_log.parquet")
+    got = sorted((r.ip, r.session_no, r.hits, r.bytes, r.entry, r.exit) for r in visits.visitor_sessions(spark, f"{tmp_path}/odd").collect())
+    assert got == [("01.1.1.1", 1, 1, 5, "GET /a?x=1 HTTP/1.1", "GET /a?x=1 HTTP/1.1"), ("1.1.1.1", 1, 4, 20, "GET /n", "GET /c")]
+    assert visits.visitor_sessions(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_log_moments(spark):
     times = ["31/May/2025:23:30:00 -0500", "31/Jun/2025:10:00:00 +0000", "01/May/2025:10:00:60 +0000", "01/may/2025:10:00:00 +0000", "01/May/2025:10:00:00\t+0000"]
     rows = spark.createDataFrame([(t,) for t in times], "t string").select(V.utc_day(V.log_moment(F.col("t"))).cast("string").alias("d"))

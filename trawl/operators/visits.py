visitor_sessions: lay requests out by visitor and half hour before copies are dropped

Symptom: the job shuffled 190 MB for a 57 MB log, since dropping copies, summing up half hours and numbering sessions each had a shuffle of their own.
Evidence: the plan had three exchanges, of 59, 75 and 56 MB; the second one moved 1,081,441 partial sums of 1,289,536 requests, so partial sums saved next to nothing.
Fix: requests are shuffled by visitor and half hour once, and both copies and sums are settled there. Only the half hours' sums are shuffled again, by visitor, without line ids and repeated times. One task gets at most a half hour of a visitor's requests together, as in page_flow.
Effect: at 1 GB of input CPU 512 -> 522 s, shuffle 1.95 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 1798 -> 1934 s, shuffle 12.19 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 504 -> 462 s, shuffle 1.95 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 369 -> 503 MB.

@@ -2,7 +2,7 @@
 
 A visitor who makes a large share of all requests must not end up in one task.  So time is cut into slots as long
 as the longest pause within a session: the requests of one visitor and slot always belong together.  Slots are
-summed up with partial aggregates, and only their summaries, a few dozen a visitor and day at most, are put in order.
+summed up first, and only their summaries, a few dozen a visitor and day at most, are put in order.
 """
 
 from __future__ import annotations
@@ -37,10 +37,15 @@ def requested_page(request: Column) -> Column:
     return F.nullif(F.substring_index(F.get(F.split(request, " ", -1), 1), "?", 1), F.lit(""))
 
 
-def dated_requests(access_log: DataFrame, **derived: Column) -> DataFrame:
-    """Distinct lines in combined log format that carry a real moment: ``line_id``, ``ip``, ``moment`` and the derived columns."""
+def dated_requests(access_log: DataFrame, slot_seconds: int | None = None, **derived: Column) -> DataFrame:
+    """Distinct lines in combined log format that carry a real moment: ``line_id``, ``ip``, ``moment`` and the derived columns.
+
+    With ``slot_seconds`` they also have their ``slot`` of time, and those of one ``ip`` and slot lie together: copies are
+    dropped there, and grouping by both columns needs no further shuffle.
+    """
     parsed = parse_combined_log(access_log).where("matched").withColumn("moment", log_moment(F.col("time")))
-    return parsed.where("moment is not null").select("line_id", "ip", "moment", *[c.alias(n) for n, c in derived.items()]).distinct()
+    requests = parsed.where("moment is not null").select("line_id", "ip", "moment", *[c.alias(n) for n, c in derived.items()])
+    return (with_slot(requests, slot_seconds).repartition("ip", "slot") if slot_seconds else requests).distinct()
 
 
 def with_slot(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
@@ -57,16 +62,18 @@ def number_sessions(slots: DataFrame, pause: int = PAUSE) -> DataFrame:
 
 
 def sessions(requests: DataFrame, pause: int = PAUSE) -> DataFrame:
-    """One row per visitor and session of requests with ``line_id``, ``ip``, ``moment``, ``request`` and ``bytes``."""
+    """One row per visitor and session of requests with ``line_id``, ``ip``, ``moment``, ``slot``, ``request`` and ``bytes``.
+
+    Slots may not be longer than ``pause``.  Their summaries are shuffled by visitor once, for numbers and sums alike.
+    """
     line = F.struct("moment", "line_id", "request")
-    slots = with_slot(requests, pause).groupBy("ip", "slot").agg(
-        F.min("moment").alias("started"), F.max("moment").alias("ended"), F.count(F.lit(1)).alias("hits"),
-        F.sum("bytes").alias("bytes"), F.min(line).alias("first"), F.max(line).alias("last"))
+    slots = requests.groupBy("ip", "slot").agg(
+        F.count(F.lit(1)).alias("hits"), F.sum("bytes").alias("bytes"), F.min(line).alias("first"), F.max(line).alias("last"),
+    ).select("ip", "slot", F.col("first.moment").alias("started"), F.col("last.moment").alias("ended"), "hits", "bytes",
+             F.col("first.request").alias("entry"), F.col("last.request").alias("exit"))
     return number_sessions(slots, pause).groupBy("ip", "session_no").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("hits").alias("hits"),
-        F.sum("bytes").alias("bytes"), F.min("first").alias("first"), F.max("last").alias("last"),
-    ).select("ip", "session_no", "started", "ended", "hits", "bytes",
-             F.col("first.request").alias("entry"), F.col("last.request").alias("exit"))
+        F.sum("bytes").alias("bytes"), F.min_by("entry", "slot").alias("entry"), F.max_by("exit", "slot").alias("exit"))
 
 
 def page_transitions(requests: DataFrame, pause: int = PAUSE) -> DataFrame:

@@ -17,7 +17,7 @@ from trawl.tables import table
 def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of every address: a visit ends after thirty minutes without a request."""
     log = table(spark, folder, "access_log")
-    return V.sessions(V.dated_requests(log, request=F.col("request"), bytes=F.col("bytes")))
+    return V.sessions(V.dated_requests(log, V.PAUSE, request=F.col("request"), bytes=F.col("bytes")))
 
 
 def _visitor_lines(spark: SparkSession, folder: str) -> DataFrame:
