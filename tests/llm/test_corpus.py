@@ -240,6 +240,23 @@ def test_near_vectors_against_all_pairs(spark):
     assert [got[i] for i in range(205)] == [*((y @ y.T >= 0.95).sum(axis=1) - 1).tolist(), 0, 0, 0, 0]
 
 
+def test_leaves_are_cut_only_beyond_what_two_blocks_hold(spark):
+    sizes = spark.createDataFrame([(1,), (2_001,), (4_000,), (4_001,)], "n long")
+    assert [r.blocks for r in sizes.select(near_vectors.leaf_blocks(F.col("n")).alias("blocks")).collect()] == [1, 1, 1, 3]
+
+
+def test_near_vectors_are_the_same_in_blocks(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    rows = [(i, v.tolist()) for i, v in enumerate(r.normal(size=(9, 8))[r.integers(0, 9, 150)] + r.normal(size=(150, 8)) * 0.2)]
+    rows += rows[:20] + [(None, rows[0][1]), (900, rows[1][1]), (901, None), (902, []), (903, [0.0] * 8), (904, [None] * 8), (905, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    linked = lambda: sorted(map(str, near_vectors.link_vectors(vectors).collect()))
+    whole = linked()
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 12)  # some pairs of blocks are empty or have no links
+    assert linked() == whole
+    assert sum("n_links=0," in row for row in whole) < 100
+
+
 def test_near_vectors_of_several_lengths(spark):
     r = np.random.default_rng(5)
     x = [r.standard_normal(n) for n in (8, 8, 16)]

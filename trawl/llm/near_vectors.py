op10_near_vectors: compare each leaf once and send only what is compared

Symptom: CPU seconds grew as the input to the power 1.36; five times the vectors made 12.5 times the rows to compare.
Evidence: leaves overlap, so deeper forests have leaves a little above 2,000 vectors. Those were cut into two blocks and compared in three groups, the third of which held the whole leaf anyway. Each row also carried its text digest through the shuffle, and half of a comparison's time went into lists of leaves of vectors without any link.
Fix: a leaf is cut only if it is larger than two blocks, which is what one comparison held before. Pairs of blocks are multiplied with each other only, the shuffle gets only the columns compared, and lists of leaves are read for linked vectors only. Trees, leaves and compared pairs are unchanged.
Effect: at 0.6 GB of input CPU 305 -> 233 s, shuffle 1.27 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 2505 -> 1370 s, shuffle 22.28 -> 16.33 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.42 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 277 -> 210 MB; with hot keys, at 0.6 GB of input CPU 588 -> 566 s, shuffle 0.97 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 138 -> 69 MB.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trawl.llm.common import documents, stored
@@ -24,7 +24,7 @@ LEAF_ROWS = 2_000
 SPILL = 0.06  # share of a node's vectors on either side of its cut that go to both sides
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE = 32  # sample vectors that a node must have to be cut
-BLOCK_ROWS = 2_000  # larger leaves are compared in pairs of blocks
+BLOCK_ROWS = 2_000  # leaves of more than two blocks are compared in pairs of blocks
 
 
 @dataclass
@@ -77,16 +77,16 @@ def units(vectors: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def links_in_leaf(x: np.ndarray, part: np.ndarray, least: float, cross: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers ``i < j`` of all pairs with a cosine of at least ``least``; with ``cross``, between the two parts only."""
-    left, right = [], []
-    for start in range(0, len(x), 1000):
-        i, j = np.nonzero(x[start:start + 1000] @ x[start:].T >= least)
+def near_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in ``a`` and in ``b`` of all pairs with a cosine of at least ``least``; within one array, each pair once."""
+    same, left, right = a is b, [], []
+    for start in range(0, max(1, len(a)), 1000):
+        first = start if same else 0
+        i, j = np.nonzero(a[start:start + 1000] @ b[first:].T >= least)
         left.append(i + start)
-        right.append(j + start)
+        right.append(j + first)
     i, j = np.concatenate(left), np.concatenate(right)
-    keep = (i < j) & ((part[i] != part[j]) | (not cross))
-    return i[keep], j[keep]
+    return (i[i < j], j[i < j]) if same else (i, j)
 
 
 def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -102,14 +102,27 @@ def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         first = new
 
 
+def leaf_blocks(rows: Column) -> Column:
+    """Number of blocks for a leaf: one while it is no larger than the two blocks that a task compares at a time anyway."""
+    return F.when(rows <= 2 * BLOCK_ROWS, F.lit(1).cast("long")).otherwise(F.ceil(rows / BLOCK_ROWS))
+
+
 def _compare(least: float):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        ids, copies = (table[c].to_numpy() for c in ("id", "copies"))
-        x, part, leaf = units(table["vector"].combine_chunks()), table["block"].to_numpy(), table["leaf"][0].as_py()
-        i, j = links_in_leaf(x, part, least, table["one"][0].as_py() != table["other"][0].as_py())
-        lists = table["leaves"].to_pylist()
-        width = max(map(len, lists))
+        x, part = units(table["vector"].combine_chunks()), table["block"].to_numpy()
+        leaf, one, other = (table[c][0].as_py() for c in ("leaf", "one", "other"))
+        if one == other:
+            i, j = near_pairs(x, x, least)
+        else:
+            rows, others = np.flatnonzero(part == one), np.flatnonzero(part == other)
+            i, j = near_pairs(x[rows], x[others], least)
+            i, j = rows[i], others[j]
+        linked, numbers = np.unique(np.r_[i, j], return_inverse=True)  # most vectors of a leaf have no links
+        i, j = np.split(numbers, 2)
+        table = table.select(["id", "copies", "leaves"]).take(pa.array(linked))
+        ids, copies, lists = table["id"].to_numpy(), table["copies"].to_numpy(), table["leaves"].to_pylist()
+        width = max(map(len, lists), default=0)
         leaves = np.array([v + [-1] * (width - len(v)) for v in lists], np.int64)
         counts = np.zeros(len(ids), np.int64)
         earlier = np.where((leaves >= 0) & (leaves < leaf), leaves, -1)
@@ -121,8 +134,7 @@ def _compare(least: float):
                 met |= (value >= 0) & (earlier[b] == value[:, None]).any(axis=1)
             np.add.at(counts, a[~met], copies[b[~met]])
             np.add.at(counts, b[~met], copies[a[~met]])
-        linked = np.unique(np.r_[i, j])
-        return pa.table({"id": ids[linked], "n": counts[linked], "first": ids[smallest_reachable(len(ids), i, j)][linked]})
+        return pa.table({"id": ids, "n": counts, "first": ids[smallest_reachable(len(ids), i, j)]})
 
     return compare
 
@@ -161,10 +173,11 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
                 yield pa.array(found, pa.list_(pa.int64()))
 
         placed = stored(distinct.withColumn("leaves", F.arrow_udf(find, "array<long>")("vector")), "placed").withColumn("leaf", F.explode("leaves"))
-        blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+        blocks = placed.groupBy("leaf").agg(leaf_blocks(F.count("*")).alias("blocks"))
         dealt = placed.join(F.broadcast(blocks), "leaf").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))  # as many leaves as the forest has
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
         paired = dealt.withColumn("with", other).withColumns({"one": F.least("block", "with"), "other": F.greatest("block", "with")})
+        paired = paired.select("id", "copies", "vector", "leaves", "leaf", "block", "one", "other")  # the grouping sends all columns it is given
         met = stored(paired.groupBy("leaf", "one", "other").applyInArrow(_compare(least), "id long, n long, first long"), "met")
         groups = components(met, "id", "first")
         linked = met.groupBy("id").agg(F.sum("n").alias("n"))
