@@ -240,6 +240,34 @@ def test_near_vectors_against_all_pairs(spark):
     assert [got[i] for i in range(205)] == [*((y @ y.T >= 0.95).sum(axis=1) - 1).tolist(), 0, 0, 0, 0]
 
 
+def apart(spark, texts, members):
+    """Links between groups of texts; members are ``key``, ``id`` and ``group``."""
+    ship_code()
+    shingles = {i: near_duplicates.labelled_shingles(near_duplicates.WordHashes().of(t)) for i, t in texts.items()}
+    signs = [(i, bytearray(near_duplicates.signature(s)), bytearray(s.tobytes())) for i, s in shingles.items()]
+    found = near_duplicates.links_apart(spark.createDataFrame(members, "key long, id long, group long"), spark.createDataFrame(signs, "id long, signature binary, shingles binary"))
+    return [tuple(r) for r in found.collect()]
+
+
+def test_buckets_with_the_same_texts_are_searched_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2_000)  # spreads the buckets over several tasks
+    texts = {i: " ".join([*(f"w{n}" for n in range(300)), f"end{i}"]) for i in range(3)}
+    links = apart(spark, texts, [(key, i, i) for key in range(14) for i in range(3)])
+    assert len(links) == 2 and {i for link in links for i in link} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("size", [700, 3_000, 500_000])
+def test_blocks_of_a_bucket_miss_no_link(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", size)
+    texts = {i: " ".join([*(f"{i % 4} {n}" for n in range(100)), f"end{i}"]) for i in range(16)}  # four families
+    members = [(key, i, 0 if i in (0, 4, 8) else i) for key, some in ((1, range(16)), (2, range(8)), (3, (0, 4)), (4, (0, 1))) for i in some]
+    group = {i: 0 if i in (0, 4, 8) else i for i in texts}
+    for a, b in apart(spark, texts, members):
+        assert a % 4 == b % 4
+        group = {i: group[a] if g == group[b] else g for i, g in group.items()}
+    assert len(set(group.values())) == 4
+
+
 def test_leaves_are_cut_only_beyond_what_two_blocks_hold(spark):
     sizes = spark.createDataFrame([(1,), (2_001,), (4_000,), (4_001,)], "n long")
     assert [r.blocks for r in sizes.select(near_vectors.leaf_blocks(F.col("n")).alias("blocks")).collect()] == [1, 1, 1, 3]

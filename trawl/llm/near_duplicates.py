@@ -163,16 +163,16 @@ def could_be_similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 
 def _links_in_cells(table: pa.Table) -> pa.Table:
-    """Links between similar texts of different groups, of the ``seeks`` rows with the others of their cell.
+    """Links between similar texts of different groups, of the ``seeks`` rows with the ``sought`` rows of their cell.
 
     Once a link joins two groups, no further one between them is sought, so there are fewer links than texts.
     """
     table = table.sort_by("cell")
-    cell, ids, labels, seeks, main = (table[c].to_numpy() for c in ("cell", "id", "group", "seeks", "main"))
+    cell, ids, labels, seeks, sought, main = (table[c].to_numpy() for c in ("cell", "id", "group", "seeks", "sought", "main"))
     signs = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE)
     shingles, groups, out = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]], Groups(labels), []
     for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(cell)) + 1):
-        right = rows[~seeks[rows]]
+        right = rows[sought[rows]]
         glance = np.ascontiguousarray(signs[right, :GLANCE].T)
         every = rows[seeks[rows]]
         for left in np.split(every, range(100, len(every), 100)):
@@ -200,20 +200,24 @@ def links_apart(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """``centre`` and ``id`` of similar texts that share a bucket (``key``) but no ``group``: enough of them to join all such groups.
 
     In each bucket, the texts outside its largest group seek among all others, so one large group costs no more than its size.
-    Large buckets are cut into blocks by the length of their texts.
+    Large buckets are cut into blocks by the length of their texts.  Texts that agree on several bands share several buckets;
+    of buckets with the same texts, one is searched.
     """
     rows = members.join(signatures.select("id", (F.length("shingles") / 8 + SIGNATURE).alias("length")), "id")
-    sizes = rows.groupBy("key", "group").agg(F.sum("length").alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top")).where("n > top.n")
+    texts = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("texts")  # the same for the same texts in any order
+    sizes = rows.groupBy("key", "group").agg(F.sum("length").alias("n"), texts).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("top"), F.sum("texts").alias("texts"))
+    sizes = sizes.where("n > top.n").groupBy("texts", "n", "top").agg(F.min("key").alias("key"))
     blocks = lambda n: F.ceil(n / BLOCK_SHINGLES)
     mixed_buckets = sizes.select("key", F.col("top.group").alias("top"), blocks(F.col("n")).alias("all_blocks"), blocks(F.col("n") - F.col("top.n")).alias("seeking_blocks"))
     rows = stored(rows.join(mixed_buckets, "key").withColumn("main", F.col("group") == F.col("top")), "apart")
-    dealt = F.col("length") * (F.col("seeking_blocks") + F.when(F.col("main"), 0).otherwise(F.col("all_blocks")))
+    dealt = F.col("length") * (F.col("seeking_blocks") + F.when(F.col("main"), 0).otherwise(F.col("all_blocks") - 1))
     bins = 1 + int((rows.agg(F.sum(dealt)).first()[0] or 0) // (2 * BLOCK_SHINGLES))
     own = lambda n: F.pmod(F.xxhash64("id"), n)
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    seeking = rows.where("not main").withColumn("a", own(F.col("seeking_blocks"))).withColumn("b", each("all_blocks")).withColumn("seeks", F.lit(True))
-    sought = rows.withColumn("b", own(F.col("all_blocks"))).withColumn("a", each("seeking_blocks")).withColumn("seeks", F.lit(False))
-    cells = seeking.unionByName(sought).select(F.xxhash64("key", "a", "b").alias("cell"), "id", "group", "seeks", "main").join(signatures, "id")
+    # a text that seeks and is sought in the same cell goes there once
+    sought = rows.withColumn("b", own(F.col("all_blocks"))).withColumn("a", each("seeking_blocks")).withColumns({"seeks": ~F.col("main") & (F.col("a") == own(F.col("seeking_blocks"))), "sought": F.lit(True)})
+    seeking = rows.where("not main").withColumn("a", own(F.col("seeking_blocks"))).withColumn("b", each("all_blocks")).where(F.col("b") != own(F.col("all_blocks"))).withColumns({"seeks": F.lit(True), "sought": F.lit(False)})
+    cells = seeking.unionByName(sought).select(F.xxhash64("key", "a", "b").alias("cell"), "id", "group", "seeks", "sought", "main").join(signatures, "id")
     return cells.groupBy(F.pmod("cell", F.lit(bins)).alias("bin")).applyInArrow(_links_in_cells, "centre long, id long")
 
 
@@ -248,7 +252,9 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     texts = possibly_in(docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text")), members, "id").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidates")
     def similar(pairs: DataFrame) -> DataFrame:
-        compared = pairs.join(texts, "id").join(texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")), "centre")
+        # few texts are centres, so the others are left out before texts are shuffled to meet them
+        centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text")).join(pairs.select("centre").distinct(), "centre", "left_semi")
+        compared = pairs.join(texts, "id").join(centres, "centre")
         return stored(compared.where(F.arrow_udf(_similar, "boolean")("centre_text", "text")).select("centre", "id"), "similar")
 
     def grouped(rows: DataFrame) -> DataFrame:
