@@ -243,8 +243,8 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
     sketched = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.sha2(body, 256).alias("digest"), F.arrow_udf(_band_keys, "array<long>")(body).alias("keys")), "sketches")
     distinct = stored(sketched.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")).where("id is not null"), "texts")
     met = distinct.select("id", F.explode("keys").alias("key"))
-    sizes = met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = met.join(sizes, "key")
+    sizes = stored(met.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+    shared = possibly_in(met, sizes, "key").join(sizes, "key")  # most keys belong to one text only and needn't be shuffled again
     popular = shared.groupBy("id").agg(F.sum("n").alias("met"))
     members = stored(shared.join(popular, "id").select("key", "id", "met"), "members")
 
